@@ -58,9 +58,16 @@ class FileTopic:
         self.name = name or self.path.rsplit("/", 1)[-1].removesuffix(".parquet")
         self.partitions = partitions
 
+    def _data_path(self, spark: SparkSession) -> str:
+        # A topic fed by the stream sink is read through the sink's log, which lists only
+        # files of committed batches.
+        sink = f"{self.path}/stream"
+        return sink if fs.exists(spark, f"{sink}/_spark_metadata") else self.path
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything now in the topic, as a bounded table of records."""
-        df = spark.read.schema(RECORD_SCHEMA).option("ignoreMissingFiles", "true").parquet(self.path)
+        df = (spark.read.schema(RECORD_SCHEMA).option("ignoreMissingFiles", "true")
+              .parquet(self._data_path(spark)))
         return spread(df.select(*RECORD_SCHEMA.fieldNames()))
 
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -69,7 +76,8 @@ class FileTopic:
                   .option("ignoreMissingFiles", "true"))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(fs.stream_source_path(spark, self.path)).select(*RECORD_SCHEMA.fieldNames())
+        path = fs.stream_source_path(spark, self._data_path(spark))
+        return reader.parquet(path).select(*RECORD_SCHEMA.fieldNames())
 
     def write(self, df: DataFrame) -> None:
         """Append a batch of messages (a ``value`` column, optionally ``key``/``partition``)."""
