@@ -38,15 +38,17 @@ def decimal_text(c: Column | str) -> Column:
     """A double as plain decimal text that reads back as the same double; NaN as 'NaN'.
 
     Spark prints the shortest exact digits, switching to E notation for small and large
-    magnitudes; such values are re-rendered without an exponent when that fits.
+    magnitudes; such values are re-rendered without an exponent when that reads back
+    exactly (magnitudes below 10 with few enough digits), else keep the E form.
     """
     v = F.col(c) if isinstance(c, str) else c
     shortest = v.cast("string")
     plain = F.regexp_replace(
         F.regexp_replace(shortest.try_cast("decimal(38,37)").cast("string"), "0+$", ""),
         r"\.$", ".0")
+    exact = plain.try_cast("double") == v
     return (F.when(F.isnan(v), F.lit("NaN"))
-            .when(F.instr(shortest, "E") > 0, F.coalesce(plain, shortest))
+            .when((F.instr(shortest, "E") > 0) & F.coalesce(exact, F.lit(False)), plain)
             .otherwise(shortest))
 
 
