@@ -6,6 +6,8 @@ jobs joined by topics.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from contrail.functions.text import clean
 from contrail.operators.scoring import score_and_label
@@ -14,7 +16,7 @@ from contrail.schemas import RAW_FIELDS, SCORED_FIELDS, TEXT, TRANSFORMED_FIELDS
 from contrail.sources.tables import Lexicon
 
 
-def transform_reviews(raw: DataFrame, backend, codes: DataFrame, memory: DataFrame | None = None) -> DataFrame:
+def transform_reviews(raw: DataFrame, backend, codes: Mapping[str, str], memory: DataFrame | None = None) -> DataFrame:
     """Clean the review text in place and add ``text_translated``; other columns pass."""
     extra = [c for c in raw.columns if c not in RAW_FIELDS]
     cleaned = raw.withColumn(TEXT, clean(TEXT))

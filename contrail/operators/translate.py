@@ -8,10 +8,10 @@ NULL when it fails. English passes through; everything else ends as 'Not transla
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,17 +48,23 @@ class GlossaryBackend:
         entries = self.literal.entries
         if not entries:
             return pairs.withColumn("translation", F.lit(None).cast("string"))
-        keys = [f"{lang}{_SEP}{term}" for (lang, term) in entries]
-        targets = F.create_map(*[x for (lang, term), target in entries.items()
-                                 for x in (F.lit(f"{lang}{_SEP}{term}"), F.lit(target))])
-        lang = F.col("language")
-
-        def key(t):
-            return F.concat(lang, F.lit(_SEP), t)
+        # language -> (term -> target): a row picks its language's small map once per
+        # lookup instead of scanning every entry of every language.
+        by_language: dict[str, dict[str, str]] = {}
+        for (lang, term), target in entries.items():
+            by_language.setdefault(lang, {})[term] = target
+        nested = F.create_map(*[x for lang in sorted(by_language) for x in (
+            F.lit(lang),
+            F.create_map(*[y for term in sorted(by_language[lang]) for y in (F.lit(term), F.lit(by_language[lang][term]))]))])
+        terms = sorted({term for (_, term) in entries})
+        inner = F.try_element_at(nested, F.col("language"))
+
+        def target(t):
+            return F.when(t.isin(terms), F.try_element_at(inner, t))
 
         toks = tokens("text", TOKEN_PATTERN)
-        rendered = F.transform(toks, lambda t: F.when(key(t).isin(keys), F.try_element_at(targets, key(t))).otherwise(t))
-        any_hit = F.exists(toks, lambda t: key(t).isin(keys))
+        rendered = F.transform(toks, lambda t: F.coalesce(target(t), t))
+        any_hit = F.exists(toks, lambda t: target(t).isNotNull())
         return pairs.withColumn("translation", F.when(any_hit, F.array_join(rendered, " ")))
 
     def _translate_join(self, pairs: DataFrame) -> DataFrame:
@@ -115,33 +121,46 @@ def resolve_translation(language, text, code, translation):
             .otherwise(F.lit(NOT_TRANSLATED)))
 
 
-def with_route(df: DataFrame, codes: DataFrame, language_col: str = "language") -> DataFrame:
+def language_code(language: Column, codes: Mapping[str, str]) -> Column:
+    """The translator code of a language name (exact match), NULL when unsupported."""
+    if not codes:
+        return F.lit(None).cast("string")
+    names = sorted(codes)
+    table = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(codes[n]))])
+    return F.when(language.isin(names), F.try_element_at(table, language))
+
+
+def with_route(df: DataFrame, codes: Mapping[str, str], language_col: str = "language") -> DataFrame:
     """Add ``language_code`` (NULL when unsupported) and ``route``."""
-    lookup = sized_broadcast(codes.select(F.col("language").alias("_lang"), F.col("code").alias("language_code")))
-    out = df.join(lookup, F.col(language_col) == F.col("_lang"), "left").drop("_lang")
+    out = df.withColumn("language_code", language_code(F.col(language_col), codes))
     return out.withColumn("route", route(F.col(language_col), F.col("language_code")))
 
 
-def translate(df: DataFrame, backend, codes: DataFrame, memory: DataFrame | None = None,
+def translate(df: DataFrame, backend, codes: Mapping[str, str], memory: DataFrame | None = None,
               text_col: str = "text", language_col: str = "language",
               out_col: str = "text_translated") -> DataFrame:
-    """Add ``out_col``: the English text of each row (see the module notes)."""
-    routed = with_route(df, codes, language_col)
-    pairs = (routed.where(F.col("language_code").isNotNull() & F.col(text_col).isNotNull())
-             .select(F.col(language_col).alias("language"), "language_code",
-                     F.col(text_col).alias("text"))
+    """Add ``out_col``: the English text of each row (see the module notes).
+
+    The distinct (language, text) pairs that the memory lacks go to the backend once.
+    Rows then join the memory and the fresh translations on the same keys, so the second
+    join reuses the first one's partitioning; adaptive execution splits a key that holds
+    a large share of the rows (a stock phrase) and broadcasts a side found to be small.
+    """
+    lang, text = F.col(language_col), F.col(text_col)
+    routed = df.withColumn("_code", language_code(lang, codes))
+    pairs = (routed.where(F.col("_code").isNotNull() & text.isNotNull())
+             .select(lang.alias("language"), F.col("_code").alias("language_code"), text.alias("text"))
              .dropDuplicates(["language", "text"]))
     if memory is not None:
-        known = pairs.join(memory.select("language", "text", F.col("translation").alias("_memo")),
-                           ["language", "text"], "left")
-        hits = known.where(F.col("_memo").isNotNull()).select("language", "text", F.col("_memo").alias("translation"))
-        misses = known.where(F.col("_memo").isNull()).drop("_memo")
-        resolved = hits.unionByName(backend.translate(misses).select("language", "text", "translation"))
-    else:
-        resolved = backend.translate(pairs).select("language", "text", "translation")
-    resolved = resolved.select(F.col("language").alias("_rl"), F.col("text").alias("_rt"),
-                               F.col("translation").alias("_tr"))
-    joined = routed.join(resolved, (F.col(language_col) == F.col("_rl")) & (F.col(text_col) == F.col("_rt")), "left")
-    out = joined.withColumn(out_col, resolve_translation(F.col(language_col), F.col(text_col),
-                                                         F.col("language_code"), F.col("_tr")))
-    return out.drop("_rl", "_rt", "_tr", "language_code", "route")
+        pairs = pairs.join(memory.select("language", "text"), ["language", "text"], "left_anti")
+    fresh = backend.translate(pairs).select(F.col("language").alias("_fl"), F.col("text").alias("_ft"),
+                                            F.col("translation").alias("_fresh"))
+    joined = routed
+    found = F.col("_fresh")
+    if memory is not None:
+        memo = memory.select(F.col("language").alias("_ml"), F.col("text").alias("_mt"), F.col("translation").alias("_memo"))
+        joined = joined.join(memo, (lang == F.col("_ml")) & (text == F.col("_mt")), "left")
+        found = F.coalesce(F.col("_memo"), found)
+    joined = joined.join(fresh, (lang == F.col("_fl")) & (text == F.col("_ft")), "left")
+    out = joined.withColumn(out_col, resolve_translation(lang, text, F.col("_code"), found))
+    return out.drop("_code", "_ml", "_mt", "_memo", "_fl", "_ft", "_fresh")

@@ -95,17 +95,19 @@ class Glossary:
         return cls({(r.language, r.term): r.target for r in rows})
 
 
-def language_codes_table(codes: DataFrame) -> DataFrame:
-    """(language, code) with one row per language name."""
-    return (codes.where(F.col("language").isNotNull() & F.col("code").isNotNull())
-            .select("language", "code").dropDuplicates(["language"]))
+def language_codes_map(codes: DataFrame, max_rows: int = MAX_LITERAL_ROWS) -> dict[str, str]:
+    """Language name -> translator code, from a (language, code) table of checked size."""
+    rows = bounded_collect(codes.where(F.col("language").isNotNull() & F.col("code").isNotNull())
+                           .select("language", "code"), max_rows, "language codes", ("language",))
+    return {r.language: r.code for r in rows}
 
 
 def memory_table(memory: DataFrame) -> DataFrame:
-    """(language, text, translation) with one row per (language, text)."""
+    """(language, text, translation) with one row per (language, text); repeated entries
+    of a key are copies, so exact duplicates are dropped."""
     return (memory.where(F.col("language").isNotNull() & F.col("text").isNotNull()
                          & F.col("translation").isNotNull())
-            .select("language", "text", "translation").dropDuplicates(["language", "text"]))
+            .select("language", "text", "translation").distinct())
 
 
 @dataclass
@@ -127,8 +129,8 @@ class ReviewTables:
     def glossary(self) -> Glossary:
         return Glossary.from_table(self.table("glossary"))
 
-    def language_codes(self) -> DataFrame:
-        return language_codes_table(self.table("language_codes"))
+    def language_codes(self) -> dict[str, str]:
+        return language_codes_map(self.table("language_codes"))
 
     def translation_memory(self) -> DataFrame:
         return memory_table(self.table("translation_memory"))

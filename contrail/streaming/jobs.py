@@ -10,7 +10,7 @@ or a restart adds nothing. Every job requires a checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def run_topic_copy(spark: SparkSession, src, path: str, checkpoint: str, trigger
             .option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
 
-def run_transform(spark: SparkSession, src, dst, backend, codes: DataFrame, memory: DataFrame | None,
+def run_transform(spark: SparkSession, src, dst, backend, codes: Mapping[str, str], memory: DataFrame | None,
                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Raw topic -> cleaned and translated seven-field messages on ``dst``."""
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -66,7 +66,7 @@ def run_sentiment(spark: SparkSession, src, dst, lex: Lexicon, checkpoint: str,
     return dst.write_stream(encoded, checkpoint, trigger)
 
 
-def run_raw_to_sentiment(spark: SparkSession, src, dst, backend, codes: DataFrame, memory: DataFrame | None,
+def run_raw_to_sentiment(spark: SparkSession, src, dst, backend, codes: Mapping[str, str], memory: DataFrame | None,
                          lex: Lexicon, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Raw topic -> scored messages in one job: decode, clean, translate, score, label."""
     def batch(df: DataFrame, batch_id: int) -> None:

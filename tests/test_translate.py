@@ -11,7 +11,7 @@ GLOSSARY = [("spanish", "bueno", "good"), ("spanish", "no", "not"), ("spanish",
 
 
 def _frames(spark):
-    codes = spark.createDataFrame(CODES, "language string, code string")
+    codes = dict(CODES)
     glossary = spark.createDataFrame(GLOSSARY, "language string, term string, target string")
     return codes, glossary
 
