@@ -15,9 +15,13 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(c: Column | str, lg_nom_entries: int = THETA_LG_NOM_ENTRIES) -> Column:
-    """Estimated number of distinct non-NULL values, exact for small counts."""
+    """Estimated number of distinct non-NULL strings, exact for small counts.
+
+    The sketch skips empty strings, so values are fed with a one-character prefix (an
+    injective change) to count the empty string like any other value.
+    """
     v = F.col(c) if isinstance(c, str) else c
-    return F.theta_sketch_estimate(F.theta_sketch_agg(v, lg_nom_entries))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("#"), v.cast("string")), lg_nom_entries))
 
 
 def approx_quantiles(c: Column | str, probabilities: Sequence[float], accuracy: int = QUANTILE_ACCURACY) -> Column:
