@@ -20,6 +20,13 @@ CSV_OPTIONS = {
 }
 
 
+# An unquoted empty cell is NULL and a quoted empty cell ("") is the empty string. The
+# parser reports an unquoted empty cell as the null marker, so the marker must differ
+# from the empty string for the two to stay apart; a lone NUL character never occurs as
+# a whole review cell.
+_READ_NULL_MARKER = "\u0000"
+
+
 def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
     """The six raw columns, picked by header name, all as text exactly as written.
 
@@ -27,6 +34,7 @@ def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
     export should be split into many files to read in parallel.
     """
     df = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+          .option("nullValue", _READ_NULL_MARKER).option("emptyValue", "")
           .option("inferSchema", "false").option("mode", "PERMISSIVE").csv(path))
     missing = [c for c in RAW_FIELDS if c not in df.columns]
     if missing:

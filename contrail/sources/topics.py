@@ -53,10 +53,12 @@ class FileTopic:
     write one folder per batch id, published by rename so a replay adds nothing.
     """
 
-    def __init__(self, path: str, name: str | None = None, partitions: int = 8):
+    def __init__(self, path: str, name: str | None = None, partitions: int = 8,
+                 max_files_per_trigger: int | None = None):
         self.path = path.rstrip("/")
         self.name = name or self.path.rsplit("/", 1)[-1].removesuffix(".parquet")
         self.partitions = partitions
+        self.max_files_per_trigger = max_files_per_trigger
 
     def _data_path(self, spark: SparkSession) -> str:
         # A topic fed by the stream sink is read through the sink's log, which lists only
@@ -74,8 +76,9 @@ class FileTopic:
         """The topic as a stream from its first file; files that vanish are skipped."""
         reader = (spark.readStream.schema(RECORD_SCHEMA)
                   .option("ignoreMissingFiles", "true"))
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        limit = max_files_per_trigger or self.max_files_per_trigger
+        if limit:
+            reader = reader.option("maxFilesPerTrigger", limit)
         path = fs.stream_source_path(spark, self._data_path(spark))
         return reader.parquet(path).select(*RECORD_SCHEMA.fieldNames())
 
