@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +12,18 @@ from contrail.functions.text import WORD_PATTERN, words
 
 
 def sentiment_classifier(text_col: str = "text", label_col: str = "label", features: int = 1 << 18,
-                         max_iter: int = 60, reg: float = 0.001) -> Pipeline:
-    """Words and word pairs, hashed and IDF-weighted, into multinomial logistic regression.
-    Word pairs let it learn negation ('not good') and intensity ('very bad')."""
+                         smoothing: float = 0.5) -> Pipeline:
+    """Word and word-pair counts, hashed, into multinomial naive Bayes. Word pairs carry
+    negation ('not good') and intensity ('very bad'). Training is one aggregation over
+    the data, however large, and the model is a fixed-size matrix."""
     tok = RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=WORD_PATTERN, gaps=False, toLowercase=True)
     pairs = NGram(n=2, inputCol="_words", outputCol="_pairs")
     grams = SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _grams FROM __THIS__")
-    tf = HashingTF(inputCol="_grams", outputCol="_tf", numFeatures=features)
-    idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=2)
+    tf = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=features)
     index = StringIndexer(inputCol=label_col, outputCol="_label", handleInvalid="skip")
-    lr = LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
-                            maxIter=max_iter, regParam=reg, family="multinomial")
-    return Pipeline(stages=[tok, pairs, grams, tf, idf, index, lr])
+    nb = NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
+                    smoothing=smoothing, modelType="multinomial")
+    return Pipeline(stages=[tok, pairs, grams, tf, index, nb])
 
 
 def predict_labels(model: PipelineModel, df: DataFrame, out_col: str = "predicted") -> DataFrame:
@@ -31,7 +31,7 @@ def predict_labels(model: PipelineModel, df: DataFrame, out_col: str = "predicte
     labels = model.stages[-2].labels
     to_label = IndexToString(inputCol="_prediction", outputCol=out_col, labels=labels)
     scored = to_label.transform(model.transform(df))
-    return scored.drop("_words", "_pairs", "_grams", "_tf", "_features", "_label", "rawPrediction",
+    return scored.drop("_words", "_pairs", "_grams", "_features", "_label", "rawPrediction",
                        "probability", "_prediction")
 
 
