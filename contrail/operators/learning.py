@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
+from pyspark.ml.feature import (HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer,
+                                StringIndexerModel)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +28,12 @@ def sentiment_classifier(text_col: str = "text", label_col: str = "label", featu
 
 
 def predict_labels(model: PipelineModel, df: DataFrame, out_col: str = "predicted") -> DataFrame:
-    """Apply a trained classifier; adds the predicted label as text."""
-    labels = model.stages[-2].labels
-    to_label = IndexToString(inputCol="_prediction", outputCol=out_col, labels=labels)
-    scored = to_label.transform(model.transform(df))
+    """Apply a trained classifier to records with or without labels; adds the predicted
+    label as text."""
+    indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))
+    scorer = PipelineModel(stages=[s for s in model.stages if s is not indexer])
+    to_label = IndexToString(inputCol="_prediction", outputCol=out_col, labels=indexer.labels)
+    scored = to_label.transform(scorer.transform(df))
     return scored.drop("_words", "_pairs", "_grams", "_features", "_label", "rawPrediction",
                        "probability", "_prediction")
 
@@ -42,14 +45,13 @@ def term_polarity(labelled: DataFrame, text_col: str, label_col: str, positive:
     per_doc = labelled.select(F.col(label_col).alias("_y"),
                               (F.col(polarity_col) if polarity_col else F.lit(None).cast("double")).alias("_p"),
                               F.array_distinct(words(text_col)).alias("_w"))
-    totals = per_doc.agg(F.count_if(F.col("_y") == positive).alias("P"), F.count_if(F.col("_y") == negative).alias("N"))
+    totals = per_doc.agg(F.count_if(F.col("_y") == positive).alias("P"), F.count_if(F.col("_y") == negative).alias("N")).first()
     per_term = (per_doc.select("_y", "_p", F.explode("_w").alias("term"))
                 .groupBy("term").agg(F.count(F.lit(1)).alias("reviews"),
                                      F.count_if(F.col("_y") == positive).alias("positive"),
                                      F.count_if(F.col("_y") == negative).alias("negative"),
                                      F.avg(F.when(~F.isnan("_p"), F.col("_p"))).alias("mean_polarity"))
                 .where(F.col("reviews") >= min_reviews))
-    # Totals are one row; joining on a constant keeps the plan a broadcast of that row.
-    joined = per_term.withColumn("_k", F.lit(1)).join(F.broadcast(totals.withColumn("_k", F.lit(1))), "_k")
-    weight = (F.log((F.col("positive") + 0.5) / (F.col("P") + 1.0)) - F.log((F.col("negative") + 0.5) / (F.col("N") + 1.0)))
-    return joined.select("term", "reviews", "positive", "negative", weight.alias("log_odds"), "mean_polarity")
+    p_total, n_total = float(totals.P), float(totals.N)
+    weight = (F.log((F.col("positive") + 0.5) / F.lit(p_total + 1.0)) - F.log((F.col("negative") + 0.5) / F.lit(n_total + 1.0)))
+    return per_term.select("term", "reviews", "positive", "negative", weight.alias("log_odds"), "mean_polarity")

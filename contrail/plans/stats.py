@@ -114,7 +114,9 @@ def review_processing_latency(spark: SparkSession, base: str) -> DataFrame:
 def unscored_review_backlog(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     translated = translated_reviews(t).where(F.col("col_index").isNotNull())
-    scored = scored_reviews(t, typed=False).where(F.col("col_index").isNotNull()).select("col_index")
+    # Distinct first: partial aggregation collapses a hot col_index map-side, so the
+    # anti join's right side holds one row per key.
+    scored = scored_reviews(t, typed=False).where(F.col("col_index").isNotNull()).select("col_index").distinct()
     backlog = translated.join(scored, "col_index", "left_anti")
     return backlog.groupBy("col_index").agg(F.count(F.lit(1)).alias("records"))
 
@@ -124,7 +126,7 @@ def unpublished_export_reviews(spark: SparkSession, base: str) -> DataFrame:
     export = (t.table("review_export").select(whole_number("col_index").alias("col_index"))
               .where(F.col("col_index").isNotNull()))
     published = (raw_reviews(t).select(whole_number("col_index").alias("col_index"))
-                 .where(F.col("col_index").isNotNull()))
+                 .where(F.col("col_index").isNotNull()).distinct())
     missing = export.join(published, "col_index", "left_anti")
     return missing.groupBy("col_index").agg(F.count(F.lit(1)).alias("rows"))
 
