@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.sentiment import label
-from contrail.functions.text import TOKEN_PATTERN, lowercase, tokens
+from contrail.functions import literals as lit
+from contrail.functions.text import TOKEN_PATTERN
 from contrail.sources.tables import Lexicon
 
 CLAMP = 100_000
@@ -31,46 +32,36 @@ NEGATED, PLAIN = -50, 100
 POLARITY_SCALE, SUBJECTIVITY_SCALE = 10_000_000, 100_000
 
 
-def _member(c: Column, values) -> Column:
-    values = sorted(values)
-    return F.coalesce(c.isin(values), F.lit(False)) if values else F.lit(False)
-
-
-def _lookup(pairs: dict, value_type: str) -> Column | None:
-    if not pairs:
-        return None
-    return F.create_map(*[x for k, v in sorted(pairs.items()) for x in (F.lit(k), F.lit(v).cast(value_type))])
-
-
-def score_accumulator(text: Column, lex: Lexicon) -> Column:
-    """struct(n, pol, subj): lexicon hits and exact integer sums over the tokens of text."""
-    toks = tokens(lowercase(text), TOKEN_PATTERN)
-    pol = _lookup({t: v[0] for t, v in lex.terms.items()}, "int")
-    subj = _lookup({t: v[1] for t, v in lex.terms.items()}, "int")
-    intens = _lookup(lex.intensifiers, "int")
-    init = F.struct(F.lit(None).cast("string").alias("p1"), F.lit(None).cast("string").alias("p2"),
-                    F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("pol"),
-                    F.lit(0).cast("long").alias("subj"))
-    if pol is None:
-        return F.when(toks.isNotNull(), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("pol"),
-                                                 F.lit(0).cast("long").alias("subj")))
-
-    def step(acc, t):
-        hit = _member(t, lex.terms)
-        prev_int = _member(acc["p1"], lex.intensifiers)
-        m = (F.when(prev_int, F.try_element_at(intens, acc["p1"])).otherwise(F.lit(100))
-             if intens is not None else F.lit(100))
-        negated = _member(acc["p1"], lex.negators) | (prev_int & _member(acc["p2"], lex.negators))
-        p = F.least(F.greatest(F.try_element_at(pol, t) * m, F.lit(-CLAMP)), F.lit(CLAMP)).cast("long") \
-            * F.when(negated, F.lit(NEGATED)).otherwise(F.lit(PLAIN))
-        s = F.least(F.try_element_at(subj, t) * m, F.lit(CLAMP)).cast("long")
-        return F.struct(t.alias("p1"), acc["p1"].alias("p2"),
-                        (acc["n"] + F.when(hit, 1).otherwise(0)).cast("long").alias("n"),
-                        (acc["pol"] + F.when(hit, p).otherwise(F.lit(0).cast("long"))).alias("pol"),
-                        (acc["subj"] + F.when(hit, s).otherwise(F.lit(0).cast("long"))).alias("subj"))
-
-    return F.aggregate(toks, init, step,
-                       lambda acc: F.struct(acc["n"].alias("n"), acc["pol"].alias("pol"), acc["subj"].alias("subj")))
+def score_accumulator_sql(text_sql: str, lex: Lexicon) -> str:
+    """SQL for struct(n, pol, subj): lexicon hits and exact integer sums over the tokens.
+
+    One ``aggregate`` pass carries the two previous tokens, so shifters are looked up
+    without indexing back into the array.
+    """
+    toks = f"regexp_extract_all(lower({text_sql}), {lit.string(TOKEN_PATTERN)}, 0)"
+    zero = "named_struct('n', 0L, 'pol', 0L, 'subj', 0L)"
+    if not lex.terms:
+        return f"IF({toks} IS NULL, NULL, {zero})"
+    hit = lit.member("_t", lex.terms)
+    pol = lit.int_map({t: v[0] for t, v in lex.terms.items()})
+    subj = lit.int_map({t: v[1] for t, v in lex.terms.items()})
+    prev_int = lit.member("_a.p1", lex.intensifiers)
+    m = f"IF({prev_int}, try_element_at({lit.int_map(lex.intensifiers)}, _a.p1), 100)" if lex.intensifiers else "100"
+    negated = f"({lit.member('_a.p1', lex.negators)} OR ({prev_int} AND {lit.member('_a.p2', lex.negators)}))"
+    p = f"CAST(least(greatest(try_element_at({pol}, _t) * {m}, -{CLAMP}), {CLAMP}) AS BIGINT) * IF({negated}, {NEGATED}L, {PLAIN}L)"
+    s_ = f"CAST(least(try_element_at({subj}, _t) * {m}, {CLAMP}) AS BIGINT)"
+    init = "named_struct('p1', CAST(NULL AS STRING), 'p2', CAST(NULL AS STRING), 'n', 0L, 'pol', 0L, 'subj', 0L)"
+    step = (f"(_a, _t) -> named_struct('p1', _t, 'p2', _a.p1, "
+            f"'n', _a.n + IF({hit}, 1L, 0L), "
+            f"'pol', _a.pol + IF({hit}, {p}, 0L), "
+            f"'subj', _a.subj + IF({hit}, {s_}, 0L))")
+    finish = "_a -> named_struct('n', _a.n, 'pol', _a.pol, 'subj', _a.subj)"
+    return f"aggregate({toks}, {init}, {step}, {finish})"
+
+
+def score_accumulator(text: str, lex: Lexicon) -> Column:
+    """struct(n, pol, subj) for the text column named ``text``."""
+    return F.expr(score_accumulator_sql(lit.ident(text), lex))
 
 
 def _ratio(total: Column, n: Column, scale: int) -> Column:
@@ -80,7 +71,7 @@ def _ratio(total: Column, n: Column, scale: int) -> Column:
 def score(df: DataFrame, lex: Lexicon, text_col: str = "text_translated",
           polarity_col: str = "polarity", subjectivity_col: str = "subjectivity") -> DataFrame:
     """Add polarity and subjectivity (doubles) computed from ``text_col``."""
-    acc = score_accumulator(F.col(text_col), lex)
+    acc = score_accumulator(text_col, lex)
     staged = df.select("*", F.inline(F.array(F.struct(acc.alias("_score")))))
     s = F.col("_score")
     return staged.select(

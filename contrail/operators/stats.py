@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.text import words
+from contrail.functions import literals as lit
+from contrail.functions.text import WORD_PATTERN
 from contrail.functions.time import month_start, week_start
 from contrail.schemas import NEGATIVE, NEUTRAL, NOT_TRANSLATED, POSITIVE
 from contrail.sources.tables import Lexicon
@@ -92,7 +93,8 @@ def top_terms(df: DataFrame, lex: Lexicon, group: str, text_col: str, n: int = 5
     chosen = sorted(t for t, (p, _) in lex.terms.items() if (p < 0 if negative_only else True))
     if not chosen:
         return df.sparkSession.createDataFrame([], f"{group} string, rank int, term string, reviews bigint")
-    found = F.array_distinct(F.filter(words(text_col), lambda w: w.isin(chosen)))
+    found = F.expr(f"array_distinct(filter(regexp_extract_all(lower({lit.ident(text_col)}), "
+                   f"{lit.string(WORD_PATTERN)}, 0), _w -> {lit.member('_w', chosen)}))")
     per_term = (df.select(group, F.explode(found).alias("term"))
                 .groupBy(group, "term").agg(F.count(F.lit(1)).alias("reviews")))
     w = Window.partitionBy(group).orderBy(F.col("reviews").desc(), F.col("term").asc())

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.functions import literals as lit
 from contrail.functions.language import ENGLISH, route
 from contrail.functions.text import TOKEN_PATTERN, tokens
 from contrail.schemas import NOT_TRANSLATED
@@ -48,24 +49,11 @@ class GlossaryBackend:
         entries = self.literal.entries
         if not entries:
             return pairs.withColumn("translation", F.lit(None).cast("string"))
-        # language -> (term -> target): a row picks its language's small map once per
-        # lookup instead of scanning every entry of every language.
-        by_language: dict[str, dict[str, str]] = {}
-        for (lang, term), target in entries.items():
-            by_language.setdefault(lang, {})[term] = target
-        nested = F.create_map(*[x for lang in sorted(by_language) for x in (
-            F.lit(lang),
-            F.create_map(*[y for term in sorted(by_language[lang]) for y in (F.lit(term), F.lit(by_language[lang][term]))]))])
-        terms = sorted({term for (_, term) in entries})
-        inner = F.try_element_at(nested, F.col("language"))
-
-        def target(t):
-            return F.when(t.isin(terms), F.try_element_at(inner, t))
-
-        toks = tokens("text", TOKEN_PATTERN)
-        rendered = F.transform(toks, lambda t: F.coalesce(target(t), t))
-        any_hit = F.exists(toks, lambda t: target(t).isNotNull())
-        return pairs.withColumn("translation", F.when(any_hit, F.array_join(rendered, " ")))
+        toks = pairs.withColumn("_toks", tokens("text", TOKEN_PATTERN))
+        words = toks.withColumn("_hits", F.expr(f"transform(_toks, _t -> {glossary_target_sql(entries, '_t')})"))
+        rendered = F.expr("IF(exists(_hits, _h -> _h IS NOT NULL), "
+                          "array_join(zip_with(_hits, _toks, (_h, _t) -> coalesce(_h, _t)), ' '), NULL)")
+        return words.withColumn("translation", rendered).drop("_toks", "_hits")
 
     def _translate_join(self, pairs: DataFrame) -> DataFrame:
         glossary = sized_broadcast(
@@ -121,18 +109,28 @@ def resolve_translation(language, text, code, translation):
             .otherwise(F.lit(NOT_TRANSLATED)))
 
 
-def language_code(language: Column, codes: Mapping[str, str]) -> Column:
-    """The translator code of a language name (exact match), NULL when unsupported."""
+def glossary_target_sql(entries: Mapping[tuple[str, str], str], token: str, language: str = "`language`") -> str:
+    """SQL for the glossary target of ``token`` in the row's language, NULL without one.
+    Entries are grouped by language, so a lookup scans one language's terms only."""
+    by_language: dict[str, dict[str, str]] = {}
+    for (lang, term), target in entries.items():
+        by_language.setdefault(lang, {})[term] = target
+    terms = {term for (_, term) in entries}
+    return (f"IF({lit.member(token, terms)}, "
+            f"try_element_at(try_element_at({lit.nested_string_map(by_language)}, {language}), {token}), NULL)")
+
+
+def language_code(language: str, codes: Mapping[str, str]) -> Column:
+    """The translator code of the language column (exact match), NULL when unsupported."""
     if not codes:
         return F.lit(None).cast("string")
-    names = sorted(codes)
-    table = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(codes[n]))])
-    return F.when(language.isin(names), F.try_element_at(table, language))
+    x = lit.ident(language)
+    return F.expr(f"IF({lit.member(x, codes)}, try_element_at({lit.string_map(codes)}, {x}), NULL)")
 
 
 def with_route(df: DataFrame, codes: Mapping[str, str], language_col: str = "language") -> DataFrame:
     """Add ``language_code`` (NULL when unsupported) and ``route``."""
-    out = df.withColumn("language_code", language_code(F.col(language_col), codes))
+    out = df.withColumn("language_code", language_code(language_col, codes))
     return out.withColumn("route", route(F.col(language_col), F.col("language_code")))
 
 
@@ -147,7 +145,7 @@ def translate(df: DataFrame, backend, codes: Mapping[str, str], memory: DataFram
     a large share of the rows (a stock phrase) and broadcasts a side found to be small.
     """
     lang, text = F.col(language_col), F.col(text_col)
-    routed = df.withColumn("_code", language_code(lang, codes))
+    routed = df.withColumn("_code", language_code(language_col, codes))
     pairs = (routed.where(F.col("_code").isNotNull() & text.isNotNull())
              .select(lang.alias("language"), F.col("_code").alias("language_code"), text.alias("text"))
              .dropDuplicates(["language", "text"]))

@@ -134,13 +134,13 @@ def unpublished_export_reviews(spark: SparkSession, base: str) -> DataFrame:
 def lexicon_coverage_by_airline(spark: SparkSession, base: str) -> DataFrame:
     """Per airline of the sentiment topic: English word tokens, how many the lexicon
     knows, and that share; a low share means 'Neutral' often stands for 'not scored'."""
-    from contrail.functions.text import words
+    from contrail.functions import literals as lit
+    from contrail.functions.text import WORD_PATTERN
     t = tables(spark, base)
     lex = Lexicon.from_tables(t.table("lexicon"))
-    terms = sorted(lex.terms)
     scored = scored_reviews(t).where(F.col("text_translated") != F.lit(NOT_TRANSLATED))
-    w = F.coalesce(words("text_translated"), F.array().cast("array<string>"))
-    per_row = scored.select("airline", F.size(w).alias("n"),
-                            F.size(F.filter(w, lambda x: x.isin(terms))).alias("k"))
+    w = f"coalesce(regexp_extract_all(lower(`text_translated`), {lit.string(WORD_PATTERN)}, 0), array())"
+    per_row = scored.select("airline", F.expr(f"size({w})").alias("n"),
+                            F.expr(f"size(filter({w}, _x -> {lit.member('_x', lex.terms)}))").alias("k"))
     out = per_row.groupBy("airline").agg(F.sum("n").cast("long").alias("tokens"), F.sum("k").cast("long").alias("lexicon_tokens"))
     return out.withColumn("coverage", F.when(F.col("tokens") > 0, F.col("lexicon_tokens") / F.col("tokens")))
