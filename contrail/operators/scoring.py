@@ -80,7 +80,62 @@ def score(df: DataFrame, lex: Lexicon, text_col: str = "text_translated",
         _ratio(s["subj"], s["n"], SUBJECTIVITY_SCALE).alias(subjectivity_col))
 
 
+def score_join(df: DataFrame, lexicon: DataFrame, shifters: DataFrame | None = None,
+               text_col: str = "text_translated", polarity_col: str = "polarity",
+               subjectivity_col: str = "subjectivity") -> DataFrame:
+    """The same scores with the lexicon as a table, for lexicons too large to embed.
+
+    Each distinct text is scored once: its tokens are exploded with their two
+    predecessors, joined to the lexicon and shifters (broadcast when their size is
+    checked small, shuffled otherwise), and summed back per text. Rows then join the
+    scores on the text's hash key, which adaptive execution splits when one text is very
+    frequent.
+    """
+    from contrail.sources.tables import sized_broadcast
+    key = F.sha2(F.col(text_col), 256)
+    texts = df.where(F.col(text_col).isNotNull()).select(key.alias("_k"), F.col(text_col).alias("_text")).dropDuplicates(["_k"])
+    toks = texts.select("_k", F.posexplode(F.regexp_extract_all(F.lower("_text"), F.lit(TOKEN_PATTERN), 0)).alias("_i", "_t"))
+    ctx = texts.select("_k", F.regexp_extract_all(F.lower("_text"), F.lit(TOKEN_PATTERN), 0).alias("_a"))
+    lex = sized_broadcast(lexicon.select(F.col("term").alias("_t"), "polarity_milli", "subjectivity_milli").dropDuplicates(["_t"]), 1_000_000)
+    hits = toks.join(lex, "_t").join(ctx, "_k").select(
+        "_k", "polarity_milli", "subjectivity_milli",
+        F.get(F.col("_a"), F.col("_i") - 1).alias("_p1"), F.get(F.col("_a"), F.col("_i") - 2).alias("_p2"))
+    if shifters is not None:
+        ints = sized_broadcast(shifters.where(F.col("kind") == "intensifier").select(F.col("term").alias("_p1"), F.col("percent").alias("_m")).dropDuplicates(["_p1"]), 1_000_000)
+        negs = shifters.where(F.col("kind") == "negator").select("term").dropDuplicates(["term"])
+        neg1 = sized_broadcast(negs.select(F.col("term").alias("_p1"), F.lit(True).alias("_n1")), 1_000_000)
+        neg2 = sized_broadcast(negs.select(F.col("term").alias("_p2"), F.lit(True).alias("_n2")), 1_000_000)
+        hits = hits.join(ints, "_p1", "left").join(neg1, "_p1", "left").join(neg2, "_p2", "left")
+    else:
+        hits = hits.select("*", F.lit(None).cast("int").alias("_m"), F.lit(None).cast("boolean").alias("_n1"),
+                           F.lit(None).cast("boolean").alias("_n2"))
+    m = F.coalesce(F.col("_m"), F.lit(100))
+    negated = F.coalesce(F.col("_n1"), F.lit(False)) | (F.col("_m").isNotNull() & F.coalesce(F.col("_n2"), F.lit(False)))
+    p = F.least(F.greatest(F.col("polarity_milli") * m, F.lit(-CLAMP)), F.lit(CLAMP)).cast("long") * F.when(negated, F.lit(NEGATED)).otherwise(F.lit(PLAIN))
+    s_ = F.least(F.col("subjectivity_milli") * m, F.lit(CLAMP)).cast("long")
+    sums = hits.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"), F.sum(p).alias("_pol"), F.sum(s_).alias("_subj"))
+    joined = df.withColumn("_k", key).join(sums, "_k", "left")
+    n = F.coalesce(F.col("_n"), F.lit(0))
+    text_null = F.col(text_col).isNull()
+    return joined.select(
+        *[F.col(c) for c in df.columns if c not in (polarity_col, subjectivity_col)],
+        F.when(text_null, F.lit(None).cast("double")).otherwise(_ratio(F.coalesce(F.col("_pol"), F.lit(0)), n, POLARITY_SCALE)).alias(polarity_col),
+        F.when(text_null, F.lit(None).cast("double")).otherwise(_ratio(F.coalesce(F.col("_subj"), F.lit(0)), n, SUBJECTIVITY_SCALE)).alias(subjectivity_col))
+
+
 def score_and_label(df: DataFrame, lex: Lexicon, text_col: str = "text_translated") -> DataFrame:
     """Add polarity, subjectivity and sentiment_result."""
     scored = score(df, lex, text_col)
     return scored.withColumn("sentiment_result", label("polarity"))
+
+
+def score_with_tables(df: DataFrame, lexicon: DataFrame, shifters: DataFrame | None = None,
+                      text_col: str = "text_translated") -> DataFrame:
+    """Score with the embedded form when the lexicon's size is checked small enough,
+    otherwise with the join form."""
+    from contrail.sources.tables import LookupTooLarge
+    try:
+        lex = Lexicon.from_tables(lexicon, shifters)
+    except LookupTooLarge:
+        return score_join(df, lexicon, shifters, text_col)
+    return score(df, lex, text_col)

@@ -58,3 +58,12 @@ def test_plan_has_one_tokenizer_and_no_python(spark, base):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_join_form_agrees_with_embedded_form(spark, base):
+    from contrail.operators.scoring import score_join
+    t = tables(spark, base)
+    df = translated_reviews(t)
+    a = sorted(tuple(r) for r in score(df, t.lexicon()).select("partition", "offset", "polarity", "subjectivity").collect())
+    b = sorted(tuple(r) for r in score_join(df, t.table("lexicon"), t.table("shifters")).select("partition", "offset", "polarity", "subjectivity").collect())
+    assert a == b
