@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.text import WORD_PATTERN, tokens
+from contrail.functions import literals as lit
+from contrail.functions.text import WORD_PATTERN
 from contrail.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 100
@@ -42,15 +43,23 @@ def connected_components(memberships: DataFrame, node: str = "node", key: str =
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
-def minhash_signature(text: Column, num_hashes: int = 32, shingle: int = 3) -> Column:
-    """MinHash signature over the word shingles of text (array of ``num_hashes`` longs);
-    NULL when the text has fewer words than a shingle."""
-    w = tokens(text, WORD_PATTERN)
-    n = F.size(w)
-    shingles = F.when(n >= shingle, F.transform(
-        F.sequence(F.lit(0), n - shingle), lambda i: F.array_join(F.slice(w, i + 1, shingle), " ")))
-    return F.transform(F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-                       lambda s: F.array_min(F.transform(shingles, lambda g: F.xxhash64(g, s))))
+def with_minhash(df: DataFrame, text_col: str, num_hashes: int = 32, shingle: int = 3,
+                 out_col: str = "sig") -> DataFrame:
+    """Add a MinHash signature over the word shingles of ``text_col`` (array of
+    ``num_hashes`` longs; NULL when the text has fewer words than a shingle).
+
+    Each shingle is hashed once from the word array; each signature value is the least
+    re-hash of those longs under one seed. Generators between the steps keep the word and
+    shingle arrays computed once per row rather than once per seed.
+    """
+    words = df.select("*", F.inline(F.array(F.struct(
+        F.expr(f"regexp_extract_all({lit.ident(text_col)}, {lit.string(WORD_PATTERN)}, 0)").alias("_w")))))
+    parts = ", ".join(f"_w[_i + {j}]" for j in range(shingle))
+    hashed = words.select("*", F.inline(F.array(F.struct(
+        F.expr(f"IF(size(_w) >= {shingle}, transform(sequence(0, size(_w) - {shingle}), _i -> xxhash64({parts})), NULL)")
+        .alias("_sh"))))).drop("_w")
+    sig = F.expr(f"IF(_sh IS NULL, NULL, transform(sequence(0, {num_hashes - 1}), _s -> array_min(transform(_sh, _h -> xxhash64(_h, _s)))))")
+    return hashed.withColumn(out_col, sig).drop("_sh")
 
 
 def band_keys(signature: Column, bands: int, rows: int) -> Column:

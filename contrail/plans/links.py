@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.text import clean
-from contrail.operators.links import band_keys, connected_components, minhash_signature
+from contrail.operators.links import band_keys, connected_components, with_minhash
 from contrail.plans.common import raw_reviews, tables
 from contrail.schemas import TEXT
 
@@ -36,7 +36,7 @@ def near_duplicate_reviews(spark: SparkSession, base: str, bands: int = 8, rows:
     smallest (partition, offset), its size and the record's cleaned text."""
     raw = raw_reviews(tables(spark, base)).withColumn("text", F.trim(clean(TEXT)))
     node = F.struct("partition", "offset")
-    sig = raw.select(node.alias("node"), "text", minhash_signature(F.col("text"), bands * rows, shingle).alias("sig"))
+    sig = with_minhash(raw.select(node.alias("node"), "text"), "text", bands * rows, shingle)
     keyed = sig.where(F.col("sig").isNotNull()).select("node", F.explode(band_keys(F.col("sig"), bands, rows)).alias("key"))
     labels = connected_components(keyed)
     grouped = labels.join(sig.select("node", "text"), "node")
