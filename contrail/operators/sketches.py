@@ -41,9 +41,20 @@ def frequent_items(df: DataFrame, item: str, support: float, k: int = 1000,
             .select(F.col("_t.item").alias(item), F.col("_t.count").cast("long").alias("estimated_records")))
 
 
-def stratified_sample(df: DataFrame, column: str, rates: Mapping[str, float], seed: int = 7) -> DataFrame:
-    """Each row kept independently with its stratum's rate; other strata never sampled."""
-    return df.sampleBy(column, dict(rates), seed)
+def stratified_sample(df: DataFrame, column: str, rates: Mapping[str, float], seed: int = 7,
+                      key: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """Each row kept independently with its stratum's rate; other strata never sampled.
+
+    A row's draw is a seeded hash of its record key mapped to [0, 1), so the sample is
+    the same for a seed whatever the partitioning, row order or task retries.
+    """
+    if not rates:
+        return df.where(F.lit(False))
+    draw = F.pmod(F.xxhash64(*[F.col(k) for k in key], F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    rate = F.lit(None).cast("double")
+    for stratum, r in sorted(rates.items()):
+        rate = F.when(F.col(column) == F.lit(stratum), F.lit(float(r))).otherwise(rate)
+    return df.where(F.coalesce(draw < rate, F.lit(False)))
 
 
 def lower_median(df: DataFrame, column: str, accuracy: int = QUANTILE_ACCURACY) -> int | None:

@@ -162,3 +162,11 @@ def translate(df: DataFrame, backend, codes: Mapping[str, str], memory: DataFram
     joined = joined.join(fresh, (lang == F.col("_fl")) & (text == F.col("_ft")), "left")
     out = joined.withColumn(out_col, resolve_translation(lang, text, F.col("_code"), found))
     return out.drop("_code", "_ml", "_mt", "_memo", "_fl", "_ft", "_fresh")
+
+
+def merge_translation_memory(memory: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The memory plus fresh (language, text, translation) entries for keys it lacks;
+    an existing entry is never replaced, so merging the same entries again changes nothing."""
+    fresh = fresh.select("language", "text", "translation").dropDuplicates(["language", "text"])
+    return memory.select("language", "text", "translation").unionByName(
+        fresh.join(memory.select("language", "text"), ["language", "text"], "left_anti"))

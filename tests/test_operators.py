@@ -86,3 +86,26 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(pairs, "node long, key string")
     got = {r.node: r.label for r in connected_components(df).collect()}
     assert got == expected
+
+
+def test_stratified_sample_rates_and_repeatability(spark):
+    from contrail.operators.sketches import stratified_sample
+    df = spark.range(0, 60000).select((F.col("id") % 3).cast("int").alias("partition"), F.col("id").alias("offset"),
+                                      F.when(F.col("id") % 4 == 0, "Negative").when(F.col("id") % 4 == 1, "Neutral")
+                                      .when(F.col("id") % 4 == 2, "Positive").otherwise(None).alias("label"))
+    rates = {"Negative": 0.2, "Neutral": 0.05, "Positive": 0.05}
+    a = stratified_sample(df, "label", rates, 11)
+    counts = {r.label: r["count"] for r in a.groupBy("label").count().collect()}
+    for lab, rate in rates.items():
+        n = 15000
+        assert abs(counts[lab] - rate * n) <= 4 * (n * rate * (1 - rate)) ** 0.5
+    assert None not in counts
+    b = stratified_sample(df.repartition(7), "label", rates, 11)
+    assert sorted(r.offset for r in a.collect()) == sorted(r.offset for r in b.collect())
+
+
+def test_memory_refresh_twice_is_stable(spark, base):
+    from contrail.plans import translation
+    once = translation.refresh_translation_memory(spark, base)
+    keys = once.groupBy("language", "text").count().where("count > 1").count()
+    assert keys == 0

@@ -68,3 +68,14 @@ def test_failing_backend_falls_back(spark):
     out = {r.id: r.text_translated for r in translate(_reviews(spark), FailingBackend(), codes).collect()}
     assert out[3] == "fine" and out[10] == "Not translated"
     assert all(v == "Not translated" for k, v in out.items() if k != 3)
+
+
+def test_memory_merge_keeps_existing_and_is_idempotent(spark):
+    from contrail.operators.translate import merge_translation_memory
+    memory = spark.createDataFrame([("spanish", "hola", "hello")], "language string, text string, translation string")
+    fresh = spark.createDataFrame([("spanish", "hola", "hi"), ("spanish", "malo", "bad"), ("spanish", "malo", "bad")],
+                                  "language string, text string, translation string")
+    once = merge_translation_memory(memory, fresh)
+    twice = merge_translation_memory(once, fresh)
+    assert sorted(tuple(r) for r in once.collect()) == [("spanish", "hola", "hello"), ("spanish", "malo", "bad")]
+    assert sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in once.collect())
