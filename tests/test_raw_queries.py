@@ -306,3 +306,69 @@ def test_copy_clusters(spark, scale):
         members[find(n)].append(n)
     least = {root: min(ms) for root, ms in members.items()}
     assert got == {n: least[find(n)] for n in parent}
+
+
+def whole(v):
+    if v is None:
+        return None
+    t = v.strip(" ")
+    if re.fullmatch(r"[+-]?[0-9]+", t) and -2**63 <= int(t) < 2**63:
+        return int(t)
+    return None
+
+
+def test_unpublished_export(spark, scale):
+    base = base_path(scale)
+    published = {whole(py_decode(r["value"])["col_index"]) for r in records(base)}
+    export = Counter(whole(r["col_index"]) for r in records(base, "review_export"))
+    expected = {k: n for k, n in export.items() if k is not None and k not in published}
+    got = {r.col_index: r.rows for r in stats.unpublished_export_reviews(spark, base).collect()}
+    assert got == expected
+
+
+def test_glossary_coverage(spark, scale):
+    base = base_path(scale)
+    codes, glossary, *_ = lookups(base)
+    import regex
+    word = regex.compile(r"[\p{L}\p{M}\p{N}]+(?:'\p{L}+)?")
+    tokens, covered = Counter(), Counter()
+    for r in records(base):
+        f = py_decode(r["value"])
+        if f["language"] not in codes:
+            continue
+        t = py_clean(f["customer_review_original_language"])
+        ws = word.findall(t) if t is not None else []
+        tokens[f["language"]] += len(ws)
+        covered[f["language"]] += sum((f["language"], w) in glossary for w in ws)
+    got = {r.language: (r.tokens, r.covered) for r in translation.glossary_coverage_by_language(spark, base).collect()}
+    assert got == {k: (tokens[k], covered[k]) for k in tokens}
+
+
+def test_quantiles_and_frequent_cities(spark, scale):
+    base = base_path(scale)
+    scored = [py_decode(r["value"], ["airline", "departure_city", "polarity", "sentiment_result"]) for r in records(base, "scored_messages")]
+    by_airline = defaultdict(list)
+    for f in scored:
+        try:
+            p = float(f["polarity"]) if f["polarity"] is not None else None
+        except ValueError:
+            p = None
+        if f["airline"] is not None and p is not None and p == p:
+            by_airline[f["airline"]].append(p)
+    for r in sketches.approx_polarity_quantiles_by_airline(spark, base).collect():
+        xs = sorted(by_airline[r.airline])
+        assert r.n == len(xs)
+        for q, v in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75), (0.9, r.q90)):
+            ranks = [i + 1 for i, x in enumerate(xs) if x == v]
+            assert ranks and min(abs(k / len(xs) - q) for k in ranks) <= 0.01 + 1 / len(xs)
+    negative = [f["departure_city"] for f in scored if f["sentiment_result"] == "Negative"]
+    n = len(negative)
+    true = Counter(c for c in negative if c is not None)
+    got = {r.departure_city: r.estimated_records for r in sketches.approx_frequent_negative_cities(spark, base).collect()}
+    for city, c in true.items():
+        if c >= 0.02 * n:
+            assert city in got
+        if c < 0.005 * n:
+            assert city not in got
+    for city, est in got.items():
+        assert abs(est - true[city]) <= 0.005 * n
