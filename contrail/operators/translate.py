@@ -33,12 +33,15 @@ class GlossaryBackend:
     one is joined after exploding the tokens.
     """
 
-    def __init__(self, glossary: DataFrame, max_literal_rows: int = MAX_LITERAL_ROWS):
+    def __init__(self, glossary: DataFrame, max_literal_rows: int = MAX_LITERAL_ROWS,
+                 literal: Glossary | None = None):
         self.table = glossary
-        try:
-            self.literal: Glossary | None = Glossary.from_table(glossary, max_literal_rows)
-        except LookupTooLarge:
-            self.literal = None
+        self.literal: Glossary | None = literal
+        if literal is None:
+            try:
+                self.literal = Glossary.from_table(glossary, max_literal_rows)
+            except LookupTooLarge:
+                self.literal = None
 
     def translate(self, pairs: DataFrame) -> DataFrame:
         if self.literal is not None:

@@ -34,7 +34,12 @@ def scored_reviews(t: ReviewTables, keep=("partition", "offset"), typed: bool =
 
 
 def glossary_backend(t: ReviewTables) -> GlossaryBackend:
-    return GlossaryBackend(t.table("glossary"))
+    from contrail.sources.tables import LookupTooLarge
+    try:
+        literal = t.glossary()
+    except LookupTooLarge:
+        return GlossaryBackend(t.table("glossary"), max_literal_rows=0)
+    return GlossaryBackend(t.table("glossary"), literal=literal)
 
 
 def transform_raw(t: ReviewTables, raw: DataFrame) -> DataFrame:

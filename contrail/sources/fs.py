@@ -49,3 +49,18 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
         head, last = path[:-1], path[-1]
         return f"{head}[{last}]"
     return path
+
+
+def modification_time(spark: SparkSession, path: str) -> int:
+    """Latest modification time (ms) of a file or of the files under a folder; -1 if absent."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return -1
+    status = fs.getFileStatus(p)
+    if status.isFile():
+        return int(status.getModificationTime())
+    latest = int(status.getModificationTime())
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        latest = max(latest, int(files.next().getModificationTime()))
+    return latest

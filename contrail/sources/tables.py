@@ -110,6 +110,11 @@ def memory_table(memory: DataFrame) -> DataFrame:
             .select("language", "text", "translation").distinct())
 
 
+# Small lookups already collected in this process, keyed by session, table files and their
+# modification times, so a job does not re-collect them and a changed table is re-read.
+_LOOKUPS: dict = {}
+
+
 @dataclass
 class ReviewTables:
     """The tables of one folder, read lazily by name."""
@@ -123,14 +128,22 @@ class ReviewTables:
     def path(self, name: str) -> str:
         return f"{self.base.rstrip('/')}/{name}.parquet"
 
+    def _lookup(self, names: tuple[str, ...], build):
+        from contrail.sources.fs import modification_time
+        key = (id(self.spark), self.base, names, tuple(modification_time(self.spark, self.path(n)) for n in names))
+        if key not in _LOOKUPS:
+            _LOOKUPS[key] = build()
+        return _LOOKUPS[key]
+
     def lexicon(self) -> Lexicon:
-        return Lexicon.from_tables(self.table("lexicon"), self.table("shifters"))
+        return self._lookup(("lexicon", "shifters"),
+                            lambda: Lexicon.from_tables(self.table("lexicon"), self.table("shifters")))
 
     def glossary(self) -> Glossary:
-        return Glossary.from_table(self.table("glossary"))
+        return self._lookup(("glossary",), lambda: Glossary.from_table(self.table("glossary")))
 
     def language_codes(self) -> dict[str, str]:
-        return language_codes_map(self.table("language_codes"))
+        return self._lookup(("language_codes",), lambda: language_codes_map(self.table("language_codes")))
 
     def translation_memory(self) -> DataFrame:
         return memory_table(self.table("translation_memory"))
