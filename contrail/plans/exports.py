@@ -10,7 +10,7 @@ from contrail.operators.filters import index_range, whole_number
 from contrail.operators.sketches import lower_median
 from contrail.plans.common import tables, topic
 from contrail.schemas import RAW_FIELDS, SCORED_FIELDS, typed_schema
-from contrail.session import run_dir
+from contrail.session import run_dir, shared_dir
 from contrail.sources.stores import write_snapshot
 from contrail.sources.topics import FileTopic
 
@@ -22,9 +22,15 @@ def run_export(spark: SparkSession, source: FileTopic, path: str, single_file: b
     return spark.read.schema(typed_schema("scored")).parquet(path)
 
 
+def snapshot_path(spark: SparkSession, base: str) -> str:
+    """The snapshot location for a source folder: stable, so each export replaces the last."""
+    import hashlib
+    return f"{shared_dir(spark)}/contrail/scored_snapshot/{hashlib.sha1(base.encode()).hexdigest()[:16]}"
+
+
 def export_scored_snapshot(spark: SparkSession, base: str, single_file: bool = False) -> DataFrame:
-    path = run_dir(spark, "scored_snapshot")
-    return run_export(spark, topic(tables(spark, base), "scored_messages"), path, single_file)
+    """Replace the snapshot of the sentiment topic with its decoded records, read back."""
+    return run_export(spark, topic(tables(spark, base), "scored_messages"), snapshot_path(spark, base), single_file)
 
 
 def publish_reviews(reviews: DataFrame, target) -> None:

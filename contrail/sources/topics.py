@@ -132,7 +132,11 @@ class KafkaTopic:
                 .option("endingOffsets", "latest").load())
 
     def read_stream(self, spark: SparkSession, max_offsets_per_trigger: int | None = None) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.read_options())
+        """The topic as a stream. Offset ranges are split over at least as many tasks as
+        the cluster has cores (``minPartitions``), so a topic with few partitions still
+        spreads the text work without a shuffle."""
+        reader = (spark.readStream.format("kafka").options(**self.read_options())
+                  .option("minPartitions", str(spark.sparkContext.defaultParallelism)))
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         return reader.load()

@@ -24,7 +24,7 @@ from contrail.operators.stages import sentiment_reviews, transform_reviews
 from contrail.schemas import SCORED_FIELDS, TRANSFORMED_FIELDS
 from contrail.sources.stores import DocumentStore, KeyedTable
 from contrail.sources.tables import Lexicon
-from contrail.sources.topics import value_text
+from contrail.sources.topics import spread, value_text
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -50,7 +50,7 @@ def run_transform(spark: SparkSession, src, dst, backend, codes: Mapping[str, st
                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Raw topic -> cleaned and translated seven-field messages on ``dst``."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        raw = decode(df, "raw", keep=("partition",))
+        raw = decode(spread(df), "raw", keep=("partition",))
         out = transform_reviews(raw, backend, codes, memory)
         dst.write_batch(out.select("partition", encode_message(TRANSFORMED_FIELDS).alias("value")), batch_id)
     return _for_each_batch(src.read_stream(spark), batch, checkpoint, trigger)
@@ -70,7 +70,7 @@ def run_raw_to_sentiment(spark: SparkSession, src, dst, backend, codes: Mapping[
                          lex: Lexicon, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Raw topic -> scored messages in one job: decode, clean, translate, score, label."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        raw = decode(df, "raw", keep=("partition",))
+        raw = decode(spread(df), "raw", keep=("partition",))
         scored = sentiment_reviews(transform_reviews(raw, backend, codes, memory), lex)
         encoded = scored.select("partition", *wire_columns("scored")).select(
             "partition", encode_message(SCORED_FIELDS).alias("value"))
@@ -165,6 +165,18 @@ def _has_batches(spark: SparkSession, path: str) -> bool:
     return any(d.startswith("batch=") for d in fs.list_dirs(spark, path))
 
 
+def tap(stream: DataFrame, format: str = "console", query_name: str | None = None, num_rows: int = 20,
+        trigger: dict | None = None) -> StreamingQuery:
+    """Show each micro-batch of any stage: ``console`` prints rows with long cells
+    truncated; ``memory`` keeps them in a table named ``query_name`` for inspection."""
+    writer = stream.writeStream.format(format).outputMode("append").trigger(**(trigger or DEFAULT_TRIGGER))
+    if format == "console":
+        writer = writer.option("truncate", "true").option("numRows", str(num_rows))
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.start()
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for queries to finish and raise the first failure."""
     for q in queries:

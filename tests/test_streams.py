@@ -1,5 +1,6 @@
 """Streaming jobs: results equal the batch jobs, restarts and replays add nothing."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -88,3 +89,22 @@ def test_serving_table_is_partitioned_and_viewable(spark, base):
     pruned = served.where(F.col("flight_month") == "2024-01")
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(flight_month" in plan
+
+
+def test_snapshot_replaces_and_single_file(spark, base):
+    from contrail.plans import exports
+    from contrail.sources import fs
+    first = exports.export_scored_snapshot(spark, base).count()
+    second = exports.export_scored_snapshot(spark, base, single_file=True)
+    assert second.count() == first
+    path = exports.snapshot_path(spark, base)
+    files = [f for f in os.listdir(path.replace("file:", "")) if f.endswith(".parquet")]
+    assert len(files) == 1
+
+
+def test_memory_tap_shows_stage_rows(spark, base):
+    t = tables(spark, base)
+    stream = decode(topic(t, "scored_messages").read_stream(spark), "scored", keep=())
+    q = jobs.tap(stream, "memory", "scored_tap")
+    jobs.await_all(q)
+    assert spark.table("scored_tap").count() == topic(t, "scored_messages").read(spark).count()
