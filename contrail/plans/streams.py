@@ -128,3 +128,13 @@ def stream_negative_share_alert(spark: SparkSession, base: str, threshold: float
     share = F.col("negative") / F.col("reviews")
     return (current.where((F.col("reviews") >= min_reviews) & (share > threshold))
             .select("day", "airline", "reviews", "negative", share.alias("negative_share")))
+
+
+def lookup_served_reviews(spark: SparkSession, base: str, airline: str | None = "Nimbus Airways%",
+                          flight_date: str | None = "2024", only_negative: bool = True) -> DataFrame:
+    """The negative-review lookup answered from the scored serving table: the date prefix
+    prunes flight_month partitions and the airline, date and label filters reach the
+    Parquet scan, so a lookup reads a sliver of the table instead of the whole topic."""
+    from contrail.operators.filters import find_reviews
+    served = serve_scored_reviews(spark, base)
+    return find_reviews(served, airline, flight_date, only_negative).select(*SCORED_FIELDS)

@@ -108,3 +108,16 @@ def test_memory_tap_shows_stage_rows(spark, base):
     q = jobs.tap(stream, "memory", "scored_tap")
     jobs.await_all(q)
     assert spark.table("scored_tap").count() == topic(t, "scored_messages").read(spark).count()
+
+
+def test_served_lookup_prunes_and_pushes(spark, base):
+    from contrail.plans import lookup
+    served = streams.lookup_served_reviews(spark, base, "Nimbus Airways", "2024-01")
+    jvm = spark.sparkContext._jvm
+    plan = jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(served._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(flight_month" in plan and "StartsWith(flight_month" in plan
+    assert "EqualTo(sentiment_result,Negative)" in plan and "StringStartsWith(flight_date,2024-01)" in plan
+    assert "EqualTo(airline,Nimbus Airways)" in plan
+    direct = lookup.lookup_negative_reviews(spark, base, "Nimbus Airways", "2024-01")
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    assert sorted((tuple(r) for r in served.collect()), key=key) == sorted((tuple(r) for r in direct.collect()), key=key)
