@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from contrail.operators.learning import predict_labels, sentiment_classifier, term_polarity
 from contrail.plans import learning

@@ -93,7 +93,6 @@ def test_serving_table_is_partitioned_and_viewable(spark, base):
 
 def test_snapshot_replaces_and_single_file(spark, base):
     from contrail.plans import exports
-    from contrail.sources import fs
     first = exports.export_scored_snapshot(spark, base).count()
     second = exports.export_scored_snapshot(spark, base, single_file=True)
     assert second.count() == first

@@ -1,7 +1,6 @@
 import json
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from contrail.functions.wire import decimal_text, encode_message, result_record, to_double, utf8_text
 from contrail.operators.decode import decode, dedupe_messages, quarantine_reason
@@ -76,3 +75,11 @@ def test_encode_round_trip_and_records(spark):
     assert "language" not in parsed
     rec = json.loads(df.select(result_record(RAW_FIELDS)).first()[0])
     assert list(rec) == sorted(RAW_FIELDS) and rec["language"] is None
+
+
+def test_kafka_options():
+    from contrail.sources.topics import KafkaTopic
+    topic = KafkaTopic("broker:9092", "reviews-raw")
+    r, w = topic.read_options(), topic.write_options()
+    assert r["subscribe"] == "reviews-raw" and r["startingOffsets"] == "earliest" and r["failOnDataLoss"] == "false"
+    assert w["topic"] == "reviews-raw" and w["kafka.acks"] == "all" and w["kafka.bootstrap.servers"] == "broker:9092"
