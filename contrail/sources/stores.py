@@ -60,46 +60,73 @@ def write_snapshot(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 class KeyedTable:
-    """A table with one row per key, merged batch by batch: newest record wins.
-
-    Each merge writes a full new version (copy on write) under ``v=<batch id>``, derived
-    from the newest version before it, so replaying a batch reproduces the same version
-    and an older record never replaces a newer one. Readers see the newest version.
+    """A table with one row per key, merged batch by batch: the newest record wins.
+
+    Merge on read: each batch publishes its own newest row per key under ``log=<batch
+    id>`` (once; a replay finds it published and adds nothing), so a merge costs the
+    size of the batch, not of the table. Readers take, per key, the row with the greatest
+    ``order`` over the latest compacted ``base`` and the batch logs after it, so an older
+    record never replaces a newer one whatever order batches arrive in. Every
+    ``compact_every`` batches the logs are folded into a new base.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str], compact_every: int = 32):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
+        self.compact_every = compact_every
 
-    def _versions(self, spark: SparkSession) -> list[int]:
-        return sorted(int(d[2:]) for d in fs.list_dirs(spark, self.path) if d.startswith("v="))
+    def _ids(self, spark: SparkSession, prefix: str) -> list[int]:
+        return sorted(int(d[len(prefix):]) for d in fs.list_dirs(spark, self.path) if d.startswith(prefix))
 
-    def read(self, spark: SparkSession, schema=None) -> DataFrame | None:
-        versions = self._versions(spark)
-        if not versions:
+    def _parts(self, spark: SparkSession) -> tuple[int | None, list[int]]:
+        bases = self._ids(spark, "base=")
+        base = bases[-1] if bases else None
+        logs = [i for i in self._ids(spark, "log=") if base is None or i > base]
+        return base, logs
+
+    def _current(self, spark: SparkSession, schema=None) -> DataFrame | None:
+        base, logs = self._parts(spark)
+        paths = ([f"{self.path}/base={base:012d}"] if base is not None else []) + [f"{self.path}/log={i:012d}" for i in logs]
+        if not paths:
             return None
         reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(f"{self.path}/v={versions[-1]:012d}")
+        return reader.parquet(*paths)
 
     def newest(self, df: DataFrame) -> DataFrame:
-        """One row per key: the row with the greatest ``order`` tuple."""
+        """One row per key: the row with the greatest ``order`` tuple. Partial aggregation
+        keeps a key with very many rows from being gathered in one task."""
         payload = [c for c in df.columns if c not in self.keys]
         return (df.groupBy(*self.keys)
                 .agg(F.max_by(F.struct(*payload), F.struct(*self.order)).alias("_row"))
                 .select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
                 .select(*df.columns))
 
+    def read(self, spark: SparkSession, schema=None) -> DataFrame | None:
+        current = self._current(spark, schema)
+        return None if current is None else self.newest(current)
+
     def merge_batch(self, batch: DataFrame, batch_id: int) -> bool:
         spark = batch.sparkSession
-        final = f"{self.path}/v={batch_id:012d}"
+        final = f"{self.path}/log={batch_id:012d}"
         if fs.exists(spark, final):
             return False
-        earlier = [v for v in self._versions(spark) if v < batch_id]
-        merged = self.newest(batch)
-        if earlier:
-            current = spark.read.schema(batch.schema).parquet(f"{self.path}/v={earlier[-1]:012d}")
-            merged = self.newest(current.unionByName(batch))
         staged = f"{self.path}/_staging/{batch_id:012d}-{uuid.uuid4().hex}"
-        merged.write.parquet(staged)
-        return fs.publish(spark, staged, final)
+        self.newest(batch).write.parquet(staged)
+        published = fs.publish(spark, staged, final)
+        _, logs = self._parts(spark)
+        if len(logs) >= self.compact_every:
+            self.compact(spark)
+        return published
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the base and the logs after it into a new base named after the last log."""
+        base, logs = self._parts(spark)
+        if not logs:
+            return
+        final = f"{self.path}/base={logs[-1]:012d}"
+        if fs.exists(spark, final):
+            return
+        staged = f"{self.path}/_staging/base-{logs[-1]:012d}-{uuid.uuid4().hex}"
+        self.read(spark).write.parquet(staged)
+        fs.publish(spark, staged, final)

@@ -1,4 +1,3 @@
-
 from contrail.operators.learning import predict_labels, sentiment_classifier, term_polarity
 from contrail.plans import learning
 

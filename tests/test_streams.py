@@ -120,3 +120,13 @@ def test_served_lookup_prunes_and_pushes(spark, base):
     direct = lookup.lookup_negative_reviews(spark, base, "Nimbus Airways", "2024-01")
     key = lambda r: tuple((x is None, str(x)) for x in r)
     assert sorted((tuple(r) for r in served.collect()), key=key) == sorted((tuple(r) for r in direct.collect()), key=key)
+
+
+def test_keyed_table_compaction_keeps_newest(spark):
+    run = _fresh()
+    table = KeyedTable(f"{run}/t", ["k"], ["ts"], compact_every=2)
+    rows = [[("a", 1, "a1")], [("a", 3, "a3"), ("b", 1, "b1")], [("a", 2, "a2")], [("b", 0, "b0"), ("c", 1, "c1")]]
+    for i, batch in enumerate(rows):
+        assert table.merge_batch(spark.createDataFrame(batch, "k string, ts int, v string"), i)
+    assert any(d.startswith("base=") for d in os.listdir(f"{run}/t"))
+    assert {r.k: r.v for r in table.read(spark).collect()} == {"a": "a3", "b": "b1", "c": "c1"}
