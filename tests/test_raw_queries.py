@@ -12,7 +12,7 @@ import pytest
 
 from contrail.plans import links, messages, sentiment, sketches, stats, text, translation
 from conftest import data_dir
-from reference import glossary_render, score_text
+from brute_force import glossary_render, score_text
 
 RAW = ["col_index", "departure_city", "flight_date", "airline", "customer_review_original_language", "language"]
 WS = re.compile(r"[ \t\n\x0b\x0c\r]+")

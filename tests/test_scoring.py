@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from contrail.operators.scoring import score, score_and_label
 from contrail.plans.common import tables, translated_reviews
 from contrail.sources.tables import Lexicon
-from reference import score_text
+from brute_force import score_text
 
 # A small lexicon and shifters of our own for exact examples.
 TERMS = {"great": (800, 800), "good": (600, 500), "best": (1000, 400), "bad": (-600, 700), "terrible": (-900, 1000)}

@@ -2,7 +2,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from contrail.operators.translate import FailingBackend, GlossaryBackend, PandasBackend, translate
-from reference import glossary_render
+from brute_force import glossary_render
 
 CODES = [("spanish", "es"), ("french", "fr"), ("japanese", "jp")]
 # A made-up glossary for the test.
