@@ -24,15 +24,24 @@ def connected_components(memberships: DataFrame, node: str = "node", key: str =
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, label): the least node of each node's component. ``memberships`` holds
     (node, key) rows; ``node`` must be orderable (a struct works). Nodes without keys
-    should be added by the caller as their own component."""
+    should be added by the caller as their own component.
+
+    Edges and labels stay hash-partitioned by node across rounds (checkpointed with their
+    partitioning), so the node-side joins need no shuffle; only the key side shuffles,
+    where adaptive execution can split a key carried by very many nodes.
+    """
     spark = memberships.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = memberships.select(F.col(node).alias("node"), F.col(key).alias("key")).where(F.col("key").isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = (memberships.select(F.col(node).alias("node"), F.col(key).alias("key"))
+             .where(F.col("key").isNotNull()).distinct()
+             .repartition(parts, "node").checkpoint())
+    labels = (edges.select("node").distinct().withColumn("label", F.col("node"))
+              .repartition(parts, "node").checkpoint())
     for _ in range(max_rounds):
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("new"))
+        proposed = (edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("new"))
+                    .repartition(parts, "node"))
         updated = (labels.join(proposed, "node", "left")
                    .select("node", F.least("label", F.coalesce("new", "label")).alias("label"),
                            (F.coalesce(F.col("new"), F.col("label")) < F.col("label")).alias("changed"))
