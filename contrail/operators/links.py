@@ -76,3 +76,18 @@ def band_keys(signature: Column, bands: int, rows: int) -> Column:
     candidates (the usual LSH amplification)."""
     return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                        lambda b: F.xxhash64(b, F.slice(signature, b * rows + 1, rows)))
+
+
+def near_duplicate_groups(df: DataFrame, text_col: str, node: Column, bands: int = 8, rows: int = 4,
+                          shingle: int = 3) -> DataFrame:
+    """(node, label, group_size, text) for rows whose texts are near copies of another
+    row's, linked transitively; ``label`` is the group's least node. MinHash with ``bands``
+    bands of ``rows`` values over word ``shingle``-grams: texts with Jaccard similarity s
+    share a band with probability 1 - (1 - s^rows)^bands (about 0.5 at s = 0.6 for 8 x 4,
+    above 0.99 at s = 0.85)."""
+    sig = with_minhash(df.select(node.alias("node"), F.col(text_col).alias("text")), "text", bands * rows, shingle)
+    keyed = sig.where(F.col("sig").isNotNull()).select("node", F.explode(band_keys(F.col("sig"), bands, rows)).alias("key"))
+    labels = connected_components(keyed)
+    grouped = labels.join(sig.select("node", "text"), "node")
+    sizes = grouped.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes.where(F.col("group_size") >= 2), "label").select("node", "label", "group_size", "text")

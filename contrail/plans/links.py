@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.text import clean
-from contrail.operators.links import band_keys, connected_components, with_minhash
+from contrail.operators.links import connected_components, near_duplicate_groups
 from contrail.plans.common import raw_reviews, tables
 from contrail.schemas import TEXT
 
@@ -31,17 +31,10 @@ def review_copy_clusters(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_reviews(spark: SparkSession, base: str, bands: int = 8, rows: int = 4,
                            shingle: int = 3) -> DataFrame:
     """Groups of raw records whose cleaned texts are near copies (MinHash with LSH bands
-    over word 3-shingles, about 0.8 Jaccard similarity at the 50% detection point),
-    linked transitively. One row per record in a group of two or more, with the group's
-    smallest (partition, offset), its size and the record's cleaned text."""
+    over word 3-shingles), linked transitively. One row per record in a group of two or
+    more, with the group's smallest (partition, offset), its size and the cleaned text."""
     raw = raw_reviews(tables(spark, base)).withColumn("text", F.trim(clean(TEXT)))
-    node = F.struct("partition", "offset")
-    sig = with_minhash(raw.select(node.alias("node"), "text"), "text", bands * rows, shingle)
-    keyed = sig.where(F.col("sig").isNotNull()).select("node", F.explode(band_keys(F.col("sig"), bands, rows)).alias("key"))
-    labels = connected_components(keyed)
-    grouped = labels.join(sig.select("node", "text"), "node")
-    sizes = grouped.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    out = grouped.join(sizes.where(F.col("group_size") >= 2), "label")
+    out = near_duplicate_groups(raw, "text", F.struct("partition", "offset"), bands, rows, shingle)
     return out.select(F.col("node.partition").alias("partition"), F.col("node.offset").alias("offset"),
                       F.col("label.partition").alias("group_partition"), F.col("label.offset").alias("group_offset"),
                       "group_size", "text")

@@ -109,3 +109,17 @@ def test_memory_refresh_twice_is_stable(spark, base):
     once = translation.refresh_translation_memory(spark, base)
     keys = once.groupBy("language", "text").count().where("count > 1").count()
     assert keys == 0
+
+
+def test_near_duplicate_groups(spark):
+    from contrail.operators.links import near_duplicate_groups
+    # Made-up review texts: two families of near copies and unrelated singletons.
+    base_a = "the crew was friendly and the seat was clean but the food was cold and the flight was late by two hours"
+    base_b = "worst airline ever lost my bag twice and nobody at the desk could tell me where it went or when it would come"
+    rows = [(1, base_a), (2, base_a + " again"), (3, base_a.replace("two hours", "three hours")),
+            (4, base_b), (5, base_b.replace("twice", "two times")), (6, "great flight"),
+            (7, "a completely different story about a pleasant trip with smooth boarding and kind staff on board"),
+            (8, None), (9, "")]
+    df = spark.createDataFrame(rows, "id int, text string")
+    out = {r.node: r.label for r in near_duplicate_groups(df, "text", F.col("id")).collect()}
+    assert out == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}
