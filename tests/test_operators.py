@@ -123,3 +123,13 @@ def test_near_duplicate_groups(spark):
     df = spark.createDataFrame(rows, "id int, text string")
     out = {r.node: r.label for r in near_duplicate_groups(df, "text", F.col("id")).collect()}
     assert out == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}
+
+
+def test_lookup_with_and_without_negative_filter(spark, base):
+    from contrail.plans import lookup
+    only = lookup.lookup_negative_reviews(spark, base, "Nimbus Airways%", "2024")
+    every = lookup.lookup_negative_reviews(spark, base, "Nimbus Airways%", "2024", only_negative=False)
+    assert 0 < only.count() < every.count()
+    assert every.where("sentiment_result = 'Negative'").count() == only.count()
+    assert lookup.lookup_negative_reviews(spark, base, None, None, only_negative=False).count() == \
+        lookup.negative_reviews_filter(spark, base).count() + lookup.lookup_negative_reviews(spark, base, None, None, False).where("sentiment_result IS NULL OR sentiment_result != 'Negative'").count()

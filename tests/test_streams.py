@@ -130,3 +130,22 @@ def test_keyed_table_compaction_keeps_newest(spark):
         assert table.merge_batch(spark.createDataFrame(batch, "k string, ts int, v string"), i)
     assert any(d.startswith("base=") for d in os.listdir(f"{run}/t"))
     assert {r.k: r.v for r in table.read(spark).collect()} == {"a": "a3", "b": "b1", "c": "c1"}
+
+
+def test_new_file_after_restart_is_read_once(spark, base, tmp_path):
+    t = tables(spark, base)
+    records = topic(t, "translated_messages").read(spark)
+    first, second = records.randomSplit([0.5, 0.5], seed=3)
+    src_dir = str(tmp_path / "src")
+    first.write.parquet(src_dir)
+    n_first = spark.read.parquet(src_dir).count()
+    src = FileTopic(src_dir)
+    run = _fresh()
+    dst = FileTopic(f"{run}/topic")
+    jobs.await_all(jobs.run_sentiment(spark, src, dst, t.lexicon(), f"{run}/ck"))
+    n1 = dst.read(spark).count()
+    second.write.mode("append").parquet(src_dir)
+    jobs.await_all(jobs.run_sentiment(spark, src, dst, t.lexicon(), f"{run}/ck"))
+    jobs.await_all(jobs.run_sentiment(spark, src, dst, t.lexicon(), f"{run}/ck"))
+    assert n1 == n_first
+    assert dst.read(spark).count() == spark.read.parquet(src_dir).count()
