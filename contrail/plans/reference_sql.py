@@ -129,7 +129,7 @@ SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start, airline, senti
 FROM d_scored_messages GROUP BY 1, 2, 3"""
 
 STREAM_NEGATIVE_SHARE_ALERT = f"""{SCORED_CTE},
-daily AS (SELECT CAST(time_bucket(INTERVAL 1 DAY, "timestamp") AS DATE) AS day, airline, {MEASURES}
+daily AS (SELECT CAST(time_bucket(INTERVAL 1 DAY, "timestamp" AT TIME ZONE 'UTC') AS DATE) AS day, airline, {MEASURES}
           FROM d_scored_messages WHERE airline IS NOT NULL GROUP BY 1, 2)
 SELECT day, airline, reviews, negative, negative / reviews AS negative_share FROM daily
 WHERE reviews >= 20 AND negative / reviews > 0.5"""
