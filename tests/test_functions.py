@@ -31,3 +31,18 @@ def test_time_helpers(spark):
     assert row.w == dt.date(2024, 1, 1)
     inst = spark.createDataFrame([(dt.datetime(2024, 5, 1, 23, 59),)], "t timestamp")
     assert inst.select(utc_date(F.col("t"))).first()[0] == dt.date(2024, 5, 1)
+
+
+def test_flight_time_ignores_session_time_zone(spark):
+    from contrail.functions.time import flight_date_text
+    values = ["2024-03-10 02:30:00.000001", "2024-03-31 02:15:00.500000", "2023-12-31", "2024-02-29 23:59:59.999999"]
+    df = spark.createDataFrame([(v,) for v in values], "d string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/New_York", "Europe/Berlin", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows = df.select(flight_ts("d").alias("ts")).select(F.col("ts"), flight_date_text(F.col("ts")).alias("s")).collect()
+            assert [r.s for r in rows] == ["2024-03-10 02:30:00.000001", "2024-03-31 02:15:00.500000",
+                                           "2023-12-31 00:00:00.000000", "2024-02-29 23:59:59.999999"], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
