@@ -149,3 +149,16 @@ def test_new_file_after_restart_is_read_once(spark, base, tmp_path):
     jobs.await_all(jobs.run_sentiment(spark, src, dst, t.lexicon(), f"{run}/ck"))
     assert n1 == n_first
     assert dst.read(spark).count() == spark.read.parquet(src_dir).count()
+
+
+def test_chained_jobs_equal_one_job(spark, base):
+    t = tables(spark, base)
+    run = _fresh()
+    translated = FileTopic(f"{run}/translated")
+    scored = FileTopic(f"{run}/scored")
+    jobs.await_all(jobs.run_transform(spark, topic(t, "review_messages"), translated, glossary_backend(t),
+                                      t.language_codes(), t.translation_memory(), f"{run}/ck1"))
+    jobs.await_all(jobs.run_sentiment(spark, translated, scored, t.lexicon(), f"{run}/ck2"))
+    chained = decode(scored.read(spark), "scored", keep=(), typed_scores=True)
+    direct = sentiment.score_raw_reviews(spark, base)
+    assert _multiset(chained, SCORED_FIELDS) == _multiset(direct, SCORED_FIELDS)
