@@ -149,9 +149,11 @@ def translate(df: DataFrame, backend, codes: Mapping[str, str], memory: DataFram
     """
     lang, text = F.col(language_col), F.col(text_col)
     routed = df.withColumn("_code", language_code(language_col, codes))
+    # The code is a function of the language, so distinct rows are distinct (language,
+    # text) pairs, grouped by a hash aggregate.
     pairs = (routed.where(F.col("_code").isNotNull() & text.isNotNull())
              .select(lang.alias("language"), F.col("_code").alias("language_code"), text.alias("text"))
-             .dropDuplicates(["language", "text"]))
+             .distinct())
     if memory is not None:
         pairs = pairs.join(memory.select("language", "text"), ["language", "text"], "left_anti")
     fresh = backend.translate(pairs).select(F.col("language").alias("_fl"), F.col("text").alias("_ft"),
