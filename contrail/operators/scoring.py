@@ -93,7 +93,7 @@ def score_join(df: DataFrame, lexicon: DataFrame, shifters: DataFrame | None = N
     """
     from contrail.sources.tables import sized_broadcast
     key = F.sha2(F.col(text_col), 256)
-    texts = df.where(F.col(text_col).isNotNull()).select(key.alias("_k"), F.col(text_col).alias("_text")).dropDuplicates(["_k"])
+    texts = df.where(F.col(text_col).isNotNull()).select(key.alias("_k"), F.col(text_col).alias("_text")).distinct()
     toks = texts.select("_k", F.posexplode(F.regexp_extract_all(F.lower("_text"), F.lit(TOKEN_PATTERN), 0)).alias("_i", "_t"))
     ctx = texts.select("_k", F.regexp_extract_all(F.lower("_text"), F.lit(TOKEN_PATTERN), 0).alias("_a"))
     lex = sized_broadcast(lexicon.select(F.col("term").alias("_t"), "polarity_milli", "subjectivity_milli").dropDuplicates(["_t"]), 1_000_000)
