@@ -14,14 +14,17 @@ from contrail.schemas import RAW_FIELDS, SCORED_FIELDS
 
 
 def airline_like_filter(spark: SparkSession, base: str, pattern: str = "Corvid_Air") -> DataFrame:
+    """Scored records whose airline matches a LIKE pattern with live wildcards."""
     return filters.by_airline(scored_reviews(tables(spark, base)), pattern).select(*SCORED_FIELDS, "partition", "offset")
 
 
 def flight_date_prefix_filter(spark: SparkSession, base: str, prefix: str = "2024-03") -> DataFrame:
+    """Scored records whose flight_date text starts with a literal prefix."""
     return filters.by_flight_date(scored_reviews(tables(spark, base)), prefix).select(*SCORED_FIELDS, "partition", "offset")
 
 
 def negative_reviews_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Scored records labelled negative."""
     return filters.negatives(scored_reviews(tables(spark, base))).select(*SCORED_FIELDS, "partition", "offset")
 
 

@@ -12,16 +12,19 @@ from contrail.schemas import SCORED_FIELDS
 
 
 def review_polarity(spark: SparkSession, base: str) -> DataFrame:
+    """Polarity of each translated record's English text against the lexicon and shifters."""
     t = tables(spark, base)
     return score(translated_reviews(t), t.lexicon()).select("partition", "offset", "polarity")
 
 
 def review_subjectivity(spark: SparkSession, base: str) -> DataFrame:
+    """Subjectivity of each translated record's English text against the lexicon and shifters."""
     t = tables(spark, base)
     return score(translated_reviews(t), t.lexicon()).select("partition", "offset", "subjectivity")
 
 
 def sentiment_label(spark: SparkSession, base: str) -> DataFrame:
+    """The label each scored record's polarity implies (sign of the score)."""
     scored = scored_reviews(tables(spark, base))
     return scored.select("partition", "offset", "polarity", label("polarity").alias("label"))
 

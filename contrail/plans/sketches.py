@@ -15,12 +15,14 @@ SAMPLE_RATES = {"Negative": 0.2, "Neutral": 0.05, "Positive": 0.05}
 
 
 def approx_distinct_texts_per_airline(spark: SparkSession, base: str) -> DataFrame:
+    """Per airline: records and a Theta-sketch estimate of distinct cleaned texts."""
     raw = raw_reviews(tables(spark, base))
     return raw.groupBy("airline").agg(F.count(F.lit(1)).alias("records"),
                                       sketches.approx_distinct(clean(TEXT)).cast("long").alias("distinct_texts"))
 
 
 def approx_polarity_quantiles_by_airline(spark: SparkSession, base: str) -> DataFrame:
+    """Per airline: approximate quartiles and 90th percentile of polarity."""
     scored = scored_reviews(tables(spark, base))
     rows = scored.where(F.col("airline").isNotNull() & F.col("polarity").isNotNull() & ~F.isnan("polarity"))
     q = rows.groupBy("airline").agg(F.count(F.lit(1)).alias("n"),
@@ -35,5 +37,6 @@ def approx_frequent_negative_cities(spark: SparkSession, base: str, support: flo
 
 
 def stratified_review_sample(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
+    """A repeatable random sample of scored records with a fixed rate per label."""
     scored = scored_reviews(tables(spark, base))
     return sketches.stratified_sample(scored, "sentiment_result", SAMPLE_RATES, seed).select(*SCORED_FIELDS, "partition", "offset")

@@ -17,29 +17,35 @@ HOUR_MICROS = 3_600_000_000.0
 
 
 def sentiment_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Per airline: counts by label, untranslated count, negative share and mean scores."""
     return stats.breakdown(scored_reviews(tables(spark, base)), ["airline"])
 
 
 def sentiment_breakdown_by_language(spark: SparkSession, base: str) -> DataFrame:
+    """Per declared language: reviews, negatives, untranslated, negative share, mean polarity."""
     return stats.breakdown(scored_reviews(tables(spark, base)), ["language"],
                            ("reviews", "negative", "not_translated", "negative_share", "mean_polarity"))
 
 
 def sentiment_trend_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """The sentiment measures per calendar month of the flight."""
     scored = scored_reviews(tables(spark, base)).withColumn("flight_ts", flight_ts("flight_date"))
     return stats.trend(scored, "month")
 
 
 def sentiment_trend_weekly(spark: SparkSession, base: str) -> DataFrame:
+    """The sentiment measures per airline and ISO week (Monday) of the flight."""
     scored = scored_reviews(tables(spark, base)).withColumn("flight_ts", flight_ts("flight_date"))
     return stats.trend(scored, "week", dims=["airline"])
 
 
 def sentiment_rollup_airline_city(spark: SparkSession, base: str) -> DataFrame:
+    """Review and negative counts per airline and city, with airline subtotals and a total."""
     return stats.rollup_counts(scored_reviews(tables(spark, base)), ["airline", "departure_city"])
 
 
 def airline_negative_rank_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Airlines ranked within each flight month by negative share (ties share a rank)."""
     scored = scored_reviews(tables(spark, base))
     monthly = (scored.withColumn("month", month_start(flight_ts("flight_date")))
                .where(F.col("month").isNotNull() & F.col("airline").isNotNull()))
@@ -48,6 +54,7 @@ def airline_negative_rank_monthly(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_negative_terms_per_airline(spark: SparkSession, base: str) -> DataFrame:
+    """Per airline, the five negative lexicon words found in the most negative reviews."""
     t = tables(spark, base)
     lex = Lexicon.from_tables(t.table("lexicon"))
     negative = scored_reviews(t).where((F.col("sentiment_result") == "Negative") & F.col("airline").isNotNull())
@@ -55,6 +62,7 @@ def top_negative_terms_per_airline(spark: SparkSession, base: str) -> DataFrame:
 
 
 def untranslated_language_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per declared language of the translated topic: reviews and the share not translated."""
     translated = translated_reviews(tables(spark, base))
     out = translated.groupBy("language").agg(
         F.count(F.lit(1)).alias("reviews"),
@@ -73,6 +81,7 @@ def review_arrival_lag(spark: SparkSession, base: str) -> DataFrame:
 
 
 def review_length_stats_by_language(spark: SparkSession, base: str) -> DataFrame:
+    """Per declared language: raw text lengths in code points, NULL and very long texts."""
     raw = raw_reviews(tables(spark, base))
     n = F.length(TEXT)
     return raw.groupBy("language").agg(
@@ -92,6 +101,7 @@ def canonical_airline_names(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_review_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned texts occurring in two or more raw records, with ids and airlines sharing them."""
     raw = raw_reviews(tables(spark, base)).withColumn("text", F.trim(clean(TEXT)))
     texts = raw.where(F.col("text").isNotNull() & (F.col("text") != ""))
     out = texts.groupBy("text").agg(F.count(F.lit(1)).alias("records"),
@@ -101,6 +111,7 @@ def duplicate_review_texts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def review_processing_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Per col_index in both topics, seconds from the first translated to the first scored record."""
     t = tables(spark, base)
     first_t = (translated_reviews(t, keep=("timestamp",)).where(F.col("col_index").isNotNull())
                .groupBy("col_index").agg(F.min("timestamp").alias("first_translated")))
@@ -112,6 +123,7 @@ def review_processing_latency(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unscored_review_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Translated col_index values with no scored record yet, with their record counts."""
     t = tables(spark, base)
     translated = translated_reviews(t).where(F.col("col_index").isNotNull())
     # Distinct first: partial aggregation collapses a hot col_index map-side, so the
@@ -122,6 +134,7 @@ def unscored_review_backlog(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unpublished_export_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Numeric export col_index values no raw message carries yet, with their row counts."""
     t = tables(spark, base)
     export = (t.table("review_export").select(whole_number("col_index").alias("col_index"))
               .where(F.col("col_index").isNotNull()))

@@ -32,6 +32,7 @@ def read_topic_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_transform_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Raw topic as a stream to cleaned, translated seven-field messages; returns them decoded."""
     t = tables(spark, base)
     run = run_dir(spark, "transform")
     dst = FileTopic(f"{run}/topic", "reviews-translated")
@@ -42,6 +43,7 @@ def stream_transform_reviews(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_score_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Translated topic as a stream to scored ten-field messages; returns them decoded."""
     t = tables(spark, base)
     run = run_dir(spark, "sentiment")
     dst = FileTopic(f"{run}/topic", "reviews-sentiment")
@@ -51,6 +53,7 @@ def stream_score_reviews(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_score_raw_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Raw topic as a stream straight to scored messages in one job; returns them decoded."""
     t = tables(spark, base)
     run = run_dir(spark, "raw_to_sentiment")
     dst = FileTopic(f"{run}/topic", "reviews-sentiment")
@@ -61,6 +64,7 @@ def stream_score_raw_reviews(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_store_negative_reviews(spark: SparkSession, base: str, only_negative: bool = True) -> DataFrame:
+    """Scored topic as a stream to one stored document per negative record; returns the store."""
     t = tables(spark, base)
     run = run_dir(spark, "document_store")
     store = DocumentStore(f"{run}/store")
@@ -92,6 +96,7 @@ def serve_scored_reviews(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_latest_scored_review(spark: SparkSession, base: str) -> DataFrame:
+    """Scored stream merged into a table of the newest record per col_index; returns the table."""
     run = run_dir(spark, "latest_scored")
     table = KeyedTable(f"{run}/table", ["col_index"], ["timestamp", "partition", "offset"])
     q = jobs.run_upsert(spark, topic(tables(spark, base), "scored_messages"), table, f"{run}/checkpoint")
@@ -103,6 +108,7 @@ def upsert_latest_scored_review(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_hourly_sentiment_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Scored stream counted per hour of record time, airline and label, tolerating late records."""
     run = run_dir(spark, "hourly_counts")
     table = KeyedTable(f"{run}/table", ["window_start", "airline", "sentiment_result"], ["_batch"])
     q = jobs.run_hourly_counts(spark, topic(tables(spark, base), "scored_messages"), table, f"{run}/checkpoint")
