@@ -57,3 +57,8 @@ def test_cleaning_is_not_idempotent(spark):
 def test_tokens(spark, value, expected):
     df = spark.createDataFrame([(value,)], "t string")
     assert df.select(text.tokens("t")).first()[0] == expected
+
+
+def test_lowercase_special_cases_match_unicode_rules(spark):
+    values = ["İSTANBUL", "ΟΔΟΣ ΚΑΛΟΣ", "ÀÉÎ STRASSE ǅ", "Ⅻ ǈ"]
+    assert _apply(spark, text.lowercase, values) == [v.lower() for v in values]
