@@ -54,9 +54,13 @@ def quarantine_reason(value: Column | str = "value") -> Column:
     no_fields = F.lit(True)
     for f in RAW_FIELDS:
         no_fields = no_fields & parsed.getField(f).isNull()
+    # The variant parser rejects duplicate keys, which JSON allows; the streaming
+    # parser behind the other JSON functions accepts them, so any of them vouches.
+    not_json = (F.try_parse_json(text).isNull() & keys.isNull() & F.json_array_length(text).isNull()
+                & F.get_json_object(text, "$").isNull() & (F.trim(text) != F.lit("null")))
     return (F.when(v.isNull(), F.lit("null_value"))
             .when(~is_utf8(v), F.lit("bad_utf8"))
-            .when(F.try_parse_json(text).isNull(), F.lit("not_json"))
+            .when(not_json, F.lit("not_json"))
             .when(keys.isNull(), F.lit("not_object"))
             .when(F.array_contains(keys, F.lit("error")), F.lit("error_object"))
             .when(no_fields, F.lit("no_fields"))

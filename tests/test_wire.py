@@ -36,10 +36,12 @@ def test_decode_keep_and_drop(spark):
 
 def test_quarantine_reasons(spark):
     values = [None, b"\xff{}", b"{bad", b"", b"[]", b"null", b'"x"', b'{"error": "data not found"}', b'{"other": 1}',
-              b'{"col_index": null}', b'{"col_index": "1"}']
+              b'{"col_index": null}', b'{"col_index": "1"}', b'{"col_index": "1", "col_index": "2"}',
+              b'[{"a": 1, "a": 2}]', b'{"error": 1, "error": 2}', b"12", b"12x"]
     got = [r[0] for r in _records(spark, values).orderBy("offset").select(quarantine_reason("value")).collect()]
     assert got == ["null_value", "bad_utf8", "not_json", "not_json", "not_object", "not_object", "not_object",
-                   "error_object", "no_fields", "no_fields", None]
+                   "error_object", "no_fields", "no_fields", None, None, "not_object", "error_object", "not_object",
+                   "not_json"]
 
 
 def test_dedupe_keeps_earliest_copy(spark):
