@@ -46,3 +46,9 @@ def test_flight_time_ignores_session_time_zone(spark):
                                            "2023-12-31 00:00:00.000000", "2024-02-29 23:59:59.999999"], zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_default_language_codes_equal_the_table(spark, base):
+    from contrail.functions.language import DEFAULT_LANGUAGE_CODES
+    from contrail.plans.common import tables
+    assert tables(spark, base).language_codes() == DEFAULT_LANGUAGE_CODES
