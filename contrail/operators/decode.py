@@ -35,12 +35,15 @@ def decode(records: DataFrame, stage: str = "raw", on_invalid: str = "keep",
     if on_invalid not in ("keep", "drop"):
         raise ValueError("on_invalid must be 'keep' or 'drop'")
     fields = stage_fields(stage)
-    parsed = records.select(*keep, parse_message(utf8_text("value"), stage).alias("_m"))
+    # The parsed struct is expanded through a generator: filters on decoded fields then
+    # stay above it instead of being pushed into the scan (or below a repartition that
+    # spreads a scan with few splits), so parsing runs where the rows are spread.
+    parsed = records.select(*keep, F.inline(F.array(parse_message(utf8_text("value"), stage))))
     if on_invalid == "drop":
-        parsed = parsed.where(_any_field(fields, "_m."))
+        parsed = parsed.where(_any_field(fields))
     out = []
     for f in fields:
-        c = F.col(f"_m.{f}")
+        c = F.col(f)
         out.append((to_double(c) if typed_scores and f in SCORE_FIELDS else c).alias(f))
     return parsed.select(*keep, *out)
 
