@@ -372,3 +372,32 @@ def test_quantiles_and_frequent_cities(spark, scale):
             assert city not in got
     for city, est in got.items():
         assert abs(est - true[city]) <= 0.005 * n
+
+
+def test_memory_hit_rate_and_lexicon_coverage(spark, scale):
+    import regex
+    base = base_path(scale)
+    codes, glossary, memory, lex, *_ = lookups(base)
+    pairs = set()
+    for r in records(base):
+        f = py_decode(r["value"])
+        t = py_clean(f["customer_review_original_language"])
+        if f["language"] in codes and t is not None:
+            pairs.add((f["language"], t))
+    expected = defaultdict(lambda: [0, 0])
+    for lang, t in pairs:
+        expected[lang][0] += 1
+        expected[lang][1] += (lang, t) in memory
+    got = {r.language: [r.distinct_texts, r.memory_hits] for r in translation.translation_memory_hit_rate(spark, base).collect()}
+    assert got == dict(expected)
+    word = regex.compile(r"[\p{L}\p{M}\p{N}]+(?:'\p{L}+)?")
+    tokens, known = Counter(), Counter()
+    for r in records(base, "scored_messages"):
+        f = py_decode(r["value"], ["airline", "text_translated"])
+        if f["text_translated"] is None or f["text_translated"] == "Not translated":
+            continue
+        ws = word.findall(f["text_translated"].lower())
+        tokens[f["airline"]] += len(ws)
+        known[f["airline"]] += sum(w in lex for w in ws)
+    got = {r.airline: (r.tokens, r.lexicon_tokens) for r in stats.lexicon_coverage_by_airline(spark, base).collect()}
+    assert got == {a: (tokens[a], known[a]) for a in tokens}
