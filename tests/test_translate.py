@@ -44,7 +44,7 @@ def test_literal_and_join_forms_agree(spark, base):
     b = sorted((r.language, r.text, r.translation) for r in joined.translate(pairs).collect())
     assert a == b
     entries = backend.literal.entries
-    for lang, text, tr in a[:500]:
+    for lang, text, tr in a:
         assert tr == glossary_render(lang, text, entries)
 
 
