@@ -1,11 +1,9 @@
-"""Linking records that share keys into clusters, without emitting pairs.
+"""Linking records that share keys into clusters, without emitting all pairs.
 
-Records and keys form a bipartite graph (a record links to each key it carries). Clusters
-are its connected components, found by min-label propagation: every key takes the least
-label of its records, every record the least label of its keys, until nothing changes.
-Each round is two aggregations with partial aggregation, so a key carried by a third of
-all records is combined map-side instead of being gathered in one task, and no pair of
-records is ever materialised. Lineage is cut after each round.
+Clusters are connected components, found by alternating two star operations: every node hangs its larger
+neighbours, then its smaller ones, on the least node it knows. Links shrink to one star per component in a number
+of rounds that grows with the logarithm of the longest chain. A node with very many links is never gathered
+in one task: its least neighbour is aggregated map-side, and adaptive execution can split the join.
 """
 
 from __future__ import annotations
@@ -17,39 +15,35 @@ from contrail.functions import literals as lit
 from contrail.functions.text import WORD_PATTERN
 from contrail.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 100
 
+def components(links: DataFrame) -> DataFrame:
+    """(``node``, ``label``) for every node of ``links`` (``a``, ``b``) that is not the least of its component;
+    ``label`` is the least one. Nodes must be orderable (a struct works); links to null are ignored."""
+    ensure_checkpoint_dir(links.sparkSession)
+    edges = (links.where("a IS NOT NULL AND b IS NOT NULL AND a != b")
+             .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("label")).distinct().checkpoint())
+    state = None
+    while True:
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "label"))).first()
+        if now == state or not now[0]:
+            return edges
+        state = now
+        both = edges.unionAll(edges.select("label", "node")).toDF("node", "other")
+        least = both.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
+        larger = both.where("other > node").join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("label"))
+        lowest = larger.groupBy("node").agg(F.min("label").alias("least"))
+        smaller = larger.join(lowest, "node").select(F.col("label").alias("node"), F.col("least").alias("label"))
+        edges = smaller.where("node != label").unionAll(lowest).distinct().checkpoint()
 
-def connected_components(memberships: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label): the least node of each node's component. ``memberships`` holds
-    (node, key) rows; ``node`` must be orderable (a struct works). Nodes without keys
-    should be added by the caller as their own component.
 
-    Edges and labels stay hash-partitioned by node across rounds (checkpointed with their
-    partitioning), so the node-side joins need no shuffle; only the key side shuffles,
-    where adaptive execution can split a key carried by very many nodes.
-    """
-    spark = memberships.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = (memberships.select(F.col(node).alias("node"), F.col(key).alias("key"))
-             .where(F.col("key").isNotNull()).distinct()
-             .repartition(parts, "node").checkpoint())
-    labels = (edges.select("node").distinct().withColumn("label", F.col("node"))
-              .repartition(parts, "node").checkpoint())
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = (edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("new"))
-                    .repartition(parts, "node"))
-        updated = (labels.join(proposed, "node", "left")
-                   .select("node", F.least("label", F.coalesce("new", "label")).alias("label"),
-                           (F.coalesce(F.col("new"), F.col("label")) < F.col("label")).alias("changed"))
-                   .checkpoint())
-        labels = updated.select("node", "label")
-        if not updated.where("changed").limit(1).count():
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def connected_components(memberships: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+    """(node, label): the least node of each node's component, where nodes that share a key are linked.
+    ``memberships`` holds (node, key) rows; nodes without keys should be added by the caller."""
+    rows = memberships.select(F.col(node).alias("a"), F.col(key).alias("key")).where(F.col("key").isNotNull()).distinct()
+    first = rows.groupBy("key").agg(F.min("a").alias("b"))
+    linked = components(rows.join(first, "key").select("a", "b"))
+    return (rows.select(F.col("a").alias("node")).distinct().join(linked, "node", "left")
+            .select("node", F.coalesce("label", "node").alias("label")))
 
 
 def with_minhash(df: DataFrame, text_col: str, num_hashes: int = 32, shingle: int = 3,
