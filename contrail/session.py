@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and coalesces
 # shuffle partitions at run time, and splits skewed join partitions (one airline or one
@@ -19,6 +19,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Removes a query's shuffle files as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str | None = None, app_name: str = "contrail",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or get a session with the recommended settings (for scripts and tests)."""
@@ -60,3 +64,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/contrail/{job}/{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared folder and read back. This cuts its lineage, so a lost executor costs no
+    earlier step, and frees the shuffle files behind it."""
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
