@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.session import ensure_checkpoint_dir
+from contrail.session import saved
 from contrail.sources.tables import read_table, sized_broadcast
 
 MAX_REPEATS = 3
@@ -64,12 +64,11 @@ def plan_mix(documents: DataFrame) -> DataFrame:
     Rows fall into ``BUCKETS`` buckets per source by hash. Sums over buckets decide for all rows but those of
     the one bucket per source in which the target is reached, so no source meets in one task.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
     rows = documents.select(
         F.struct("*").alias("document"), F.col("source"), F.xxhash64("doc_id", "text").bitwiseAND(HASHES - 1).alias("hash"))
     rows = rows.withColumn("bucket", F.floor(F.col("hash") / (HASHES // BUCKETS)))
     size = F.regexp_count(F.coalesce("document.text", F.lit("")), F.lit(WORD)).cast("long")
-    buckets = rows.groupBy("source", "bucket").agg(F.sum(size).alias("bucket_size")).checkpoint()
+    buckets = saved(rows.groupBy("source", "bucket").agg(F.sum(size).alias("bucket_size")), "mixing")
     plan = source_plan(buckets.groupBy("source").agg(F.sum("bucket_size").alias("source_size")))
     goal = F.round("target").cast("long")
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -78,8 +77,8 @@ def plan_mix(documents: DataFrame) -> DataFrame:
              .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(goal / F.col("source_size"))).otherwise(0))
              .withColumn("left", goal - F.col("whole") * F.col("source_size"))
              .withColumn("last", (F.col("bucket_start") < F.col("left")) & (F.col("left") < F.col("bucket_start") + F.col("bucket_size")))
-             .withColumnsRenamed({"source": "of_source", "bucket": "of_bucket"}).checkpoint())
-    rows = rows.join(sized_broadcast(facts, MAX_BROADCAST_ROWS),
+             .withColumnsRenamed({"source": "of_source", "bucket": "of_bucket"}))
+    rows = rows.join(sized_broadcast(saved(facts, "mixing"), MAX_BROADCAST_ROWS),
                      F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bucket") == F.col("of_bucket")))
     within = (F.col("hash") % (HASHES // BUCKETS)) / (HASHES // BUCKETS)
     clear = (rows.where(~F.col("last")).withColumn("size", size)

@@ -36,7 +36,7 @@ MAX_REPEATED_PERCENT = 20
 def votes(stats: Column) -> list[Column]:
     """One vote per rule: 1 good, -1 bad, 0 abstains."""
     enough = stats["n_words"] >= MIN_WORDS
-    ratios = {name: stats[top] / stats[bottom] for name, (top, bottom, _, _) in RULES.items()}
+    ratios = {name: F.try_divide(stats[top], stats[bottom]) for name, (top, bottom, _, _) in RULES.items()}
     return [F.when(enough & (ratios[name] <= good), 1).when(enough & (ratios[name] >= bad), -1).otherwise(0)
             .alias(name) for name, (_, _, good, bad) in RULES.items()]
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.words import Texts, windows
 from contrail.operators.links import components
-from contrail.session import ensure_checkpoint_dir
+from contrail.session import saved
 from contrail.sources.tables import read_table
 
 SKETCH = 32
@@ -104,18 +104,17 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
     sets are linked at once and only the first of them is compared. Texts without words, null ones included, are
     linked with nothing, as are rows without an id; they are kept. Rows that share an id count as one document.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select("doc_id", "text")
-    sketches = texts.mapInArrow(_sketches(length), "doc_id long, n_shingles long, sum long, xor long, sketch array<long>").checkpoint()
+    sketches = saved(texts.mapInArrow(_sketches(length), "doc_id long, n_shingles long, sum long, xor long, sketch array<long>"), "sketches")
     same = ["n_shingles", "sum", "xor"]
-    groups = (sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same)
-              .agg(F.min(F.struct("doc_id", "sketch")).alias("first")).select(*same, "first.*").checkpoint())
+    groups = saved(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same)
+                   .agg(F.min(F.struct("doc_id", "sketch")).alias("first")).select(*same, "first.*"), "sketches")
     pairs = candidate_pairs(groups.select("doc_id", "sketch"))
     sketch = groups.select("doc_id", "sketch")
-    likely = (pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
-              .where(union_estimate(F.col("sketch_a"), F.col("sketch_b")) >= 0.5).select("a", "b").checkpoint())
-    links = (likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-             .where(F.arrow_udf(_alike(percent, length), "boolean")("text_a", "text_b")).select("a", "b").checkpoint())
+    likely = saved(pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
+              .where(union_estimate(F.col("sketch_a"), F.col("sketch_b")) >= 0.5).select("a", "b"), "pairs")
+    links = saved(likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+             .where(F.arrow_udf(_alike(percent, length), "boolean")("text_a", "text_b")).select("a", "b"), "links")
     labels = components(links)
     component = F.coalesce("label", "first", "doc_id")
     return (sketches.join(groups.select(*same, F.col("doc_id").alias("first")), same, "left").join(labels.withColumnRenamed("node", "first"), "first", "left")

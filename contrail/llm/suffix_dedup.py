@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.words import (BYTE_VALUES, KEY, Texts, keyed_rows, listed_windows, rolling, rows_of, runs_by_anchor,
                                 span_hashes)
-from contrail.session import ensure_checkpoint_dir
+from contrail.session import saved
 from contrail.sources.tables import read_table
 
 LENGTH = 200
@@ -40,7 +40,6 @@ def share_tokens(suffixes: DataFrame, tokens: list[str]) -> DataFrame:
     string in a third of all texts does not meet in one task. The driver compares the first and last suffix of
     each partition, and nothing else.
     """
-    ensure_checkpoint_dir(suffixes.sparkSession)
     order = [*tokens, *(c for c in suffixes.columns if c not in tokens)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,8 +61,8 @@ def share_tokens(suffixes: DataFrame, tokens: list[str]) -> DataFrame:
             yield held
 
     kinds = [f"{field.name} {field.dataType.simpleString()}" for field in suffixes.schema]
-    marked = (suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-              .mapInArrow(compare, ", ".join([*kinds, "before int", "after int", "partition int"])).checkpoint())
+    marked = saved(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .mapInArrow(compare, ", ".join([*kinds, "before int", "after int", "partition int"])), "suffixes")
     edge = (F.col("before") == -1) | (F.col("after") == -1)
     edges = [row.asDict() for row in marked.where(edge).orderBy("partition", *order, F.col("after") == -1).collect()]
     for one, other in pairwise(edges):
