@@ -52,25 +52,37 @@ def _sketches(length: int):
     return sketch
 
 
+def _compare_lists(listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs from lists (``list``, ``doc_id``), and the rows of long lists.
+
+    Texts in a short list are all compared with each other, those in a long one with the text of least id in it.
+    """
+    sizes = listed.groupBy("list").agg(F.count("*").alias("texts"), F.min("doc_id").alias("first")).where("texts > 1")
+    rows = listed.join(sizes, "list")
+    short = rows.where(F.col("texts") <= SHORT_LIST).select("list", "doc_id")
+    pairs = short.alias("x").join(short.alias("y"), "list").where("x.doc_id < y.doc_id").select("x.doc_id", "y.doc_id")
+    long = rows.where(F.col("texts") > SHORT_LIST)
+    return pairs.unionAll(long.where("first < doc_id").select("first", "doc_id")).toDF("a", "b"), long
+
+
 def candidate_pairs(sketches: DataFrame) -> DataFrame:
     """Distinct pairs (``a`` < ``b``) of ``sketches`` (``doc_id``, ``sketch``) that share a listed value.
 
     Two sets that are 85% alike share half of their retained values but for a chance of about one in a million,
-    so the rarer half of each sketch, and one more, is listed. Texts in a short list are all compared with each
-    other, those in a long one with the text of least id in it.
+    so the rarer half of each sketch, and one more, is listed. Long lists are also split by the next listed
+    value of each text, which brings the most similar texts of a large group together.
     """
-    values = sketches.select("doc_id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
-    common = values.groupBy("value").agg(F.count("*").alias("texts"), F.min("doc_id").alias("first")).where("texts > 1")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("texts", "value"))
-    shared = values.join(common, "value")
+    values = sketches.select("doc_id", F.size("sketch").alias("size"), F.explode("sketch").alias("list"))
+    common = values.groupBy("list").agg(F.count("*").alias("texts")).where("texts > 1")
     # Values of one text only are the rarest; they use up places first, without being listed.
-    alone = F.col("size") - F.count("*").over(Window.partitionBy("doc_id"))
-    listed = (shared.withColumn("rank", rank + alone).where(F.col("rank") <= F.col("size") - F.ceil(F.col("size") / 2) + 1)
-              .select("value", "doc_id", "texts", "first"))
-    short = listed.where(F.col("texts") <= SHORT_LIST).select("value", "doc_id")
-    pairs = short.alias("x").join(short.alias("y"), "value").where("x.doc_id < y.doc_id").select("x.doc_id", "y.doc_id")
-    stars = listed.where((F.col("texts") > SHORT_LIST) & (F.col("first") < F.col("doc_id"))).select("first", "doc_id")
-    return pairs.unionAll(stars).toDF("a", "b").distinct()
+    own = Window.partitionBy("doc_id")
+    rank = F.row_number().over(own.orderBy("texts", "list")) + F.col("size") - F.count("*").over(own)
+    listed = (values.join(common, "list").withColumn("rank", rank)
+              .where(F.col("rank") <= F.col("size") - F.ceil(F.col("size") / 2) + 1))
+    pairs, long = _compare_lists(saved(listed.select("list", "doc_id", "rank"), "sketches"))
+    following = F.lead("list").over(own.orderBy("rank"))
+    closer, _ = _compare_lists(long.select(F.xxhash64("list", following).alias("list"), "doc_id"))
+    return pairs.unionAll(closer).distinct()
 
 
 def union_estimate(one: Column, other: Column) -> Column:
