@@ -45,15 +45,16 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
     """Share of good texts, and how often each rule says "good" of good texts and "bad" of bad ones.
 
     Expectation-maximisation over vote patterns, the columns being rules. It starts from texts that no rule
-    objects to as good. Pseudo-counts stand for 20 texts of either kind, judged rightly 99 times in 100 if good
-    and every other time if bad, so rules that hardly ever speak stay near that.
+    objects to as good. Pseudo-counts stand for 20 texts of either kind, judged rightly 499 times in 500 if good
+    and every other time if bad, so rules that hardly ever speak stay near that. A rule says "bad" of at most one
+    good text in 100: that is what its limit is for, and it keeps a rare kind of junk from passing as good.
     """
     posterior = np.where((patterns == -1).any(1), 0.1, 0.95)
     for _ in range(rounds):
         share = float((counts @ posterior + 18) / (counts.sum() + 20))
         good, bad = counts * posterior, counts * (1 - posterior)
-        accuracy = np.stack([(good @ (patterns == 1) + 19.8) / (good @ (patterns != 0) + 20),
-                             (bad @ (patterns == -1) + 10) / (bad @ (patterns != 0) + 20)]).clip(0.02, 0.999)
+        accuracy = np.stack([(good @ (patterns == 1) + 19.96) / (good @ (patterns != 0) + 20),
+                             (bad @ (patterns == -1) + 10) / (bad @ (patterns != 0) + 20)]).clip([[0.99], [0.02]], 0.999)
         logit = np.log(share / (1 - share)) + evidence(accuracy, patterns).sum(1)
         posterior = 1 / (1 + np.exp(-logit))
     return share, accuracy

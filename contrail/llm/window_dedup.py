@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.words import KEY, Texts, covered, keyed_rows, listed_windows, rolling, rows_of, runs_by_anchor
+from contrail.session import saved
 from contrail.sources.tables import read_table
 
 WINDOW = 35
@@ -68,19 +69,19 @@ def remove_repeated_windows(documents: DataFrame) -> DataFrame:
     are judged on the input, so every copy goes. ``kept`` joins the remaining words by one space. Null texts
     have no words. Repeated rows are copies of each other. An empty table gives an empty result.
 
-    Texts are shuffled once, by row key; two joins use that exchange. Hashes have 64 bits, so among n repeated
+    Hashes have 64 bits, so among n repeated
     candidates about n * n / 2**65 pairs are taken for equal by chance.
     """
     rows = keyed_rows(documents)
     runs = rows.mapInArrow(anchored_runs, "id long, tag int, anchor long, start int, length int")
     repeated = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    listed = (runs.join(repeated, "anchor").groupBy(*KEY)
-              .agg(F.collect_set(F.struct("start", "length")).alias("runs"))
-              .select(*KEY, F.col("runs.start").alias("starts"), F.col("runs.length").alias("lengths")))
+    listed = saved(runs.join(repeated, "anchor").groupBy(*KEY)
+                   .agg(F.collect_set(F.struct("start", "length")).alias("runs"))
+                   .select(*KEY, F.col("runs.start").alias("starts"), F.col("runs.length").alias("lengths")), "windows")
     windows = (rows.join(listed, list(KEY)).select(*KEY, "text", "starts", "lengths")
                .mapInArrow(candidate_windows, "id long, tag int, hash long, start int"))
     copied = windows.groupBy("hash").count().where("count > 1").select("hash")
-    removed = windows.join(copied, "hash").groupBy(*KEY).agg(F.collect_set("start").alias("removed"))
+    removed = saved(windows.join(copied, "hash").groupBy(*KEY).agg(F.collect_set("start").alias("removed")), "windows")
     kept = F.arrow_udf(_kept_text, "struct<n_words: long, n_removed: long, kept: string>")("text", "removed")
     return rows.join(removed, list(KEY), "left").select("doc_id", kept.alias("result")).select("doc_id", "result.*")
 
