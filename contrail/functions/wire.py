@@ -6,10 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from contrail.schemas import SCORE_FIELDS, stage_fields, wire_schema
 
 
+_NUMBER = r"(?i)^\s*([+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|infinity|inf)|nan)\s*\z"
+
+
 def utf8_text(value: Column | str) -> Column:
     """Bytes as UTF-8 text; each maximal invalid subsequence becomes U+FFFD."""
     v = F.col(value) if isinstance(value, str) else value
@@ -25,13 +29,15 @@ def is_utf8(value: Column | str) -> Column:
 def parse_message(text: Column, stage: str = "raw") -> Column:
     """Struct of the stage's fields. A JSON number or object field comes back as its JSON
     text; a value that is not a JSON object gives all-NULL fields."""
-    return F.from_json(text, wire_schema(stage))
+    # Inside an array, text after the object is an error instead of being ignored.
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(wire_schema(stage)), {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def to_double(c: Column | str) -> Column:
     """Decimal text as a double; NULL when it is not a number, NaN for 'NaN'."""
     v = F.col(c) if isinstance(c, str) else c
-    return v.try_cast("double")
+    return F.when(v.cast("string").rlike(_NUMBER), v.try_cast("double"))
 
 
 def decimal_text(c: Column | str) -> Column:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.schemas import NEGATIVE, stage_fields
 
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def project(df: DataFrame, stage: str) -> DataFrame:
@@ -24,7 +26,8 @@ def whole_number(c: Column | str) -> Column:
 def by_airline(df: DataFrame, pattern: str) -> DataFrame:
     """Airline matches a LIKE pattern: '%' any run, '_' one character, '\\' escapes; the
     whole value must match, case-sensitively, and no wildcard is added."""
-    return df.where(F.col("airline").like(pattern))
+    needed = re.sub(r"\\(.?)", lambda m: m[0] if m[1] in ("%", "_", "\\") else m[1] or r"\\", pattern, flags=re.S)
+    return df.where(F.col("airline").like(needed))
 
 
 def by_flight_date(df: DataFrame, prefix: str) -> DataFrame:

@@ -33,14 +33,29 @@ def publish(spark: SparkSession, staged: str, final: str) -> bool:
     """Move a finished staging folder to its final name unless that name exists.
 
     Returns False when the final folder was already published (a replayed batch), so a
-    replay never replaces files that readers may have consumed.
+    replay never replaces files that readers may have consumed. A failed move raises an error.
     """
     fs, src = _fs(spark, staged)
     _, dst = _fs(spark, final)
     if fs.exists(dst):
         return False
     fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {staged} to {final}")
+    return True
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create the empty file ``path``; False if it exists, so that one of several writers gets it."""
+    fs, p = _fs(spark, path)
+    return bool(fs.createNewFile(p))
+
+
+def batch_name(spark: SparkSession, batch_id: int) -> str:
+    """A name for a micro-batch. Batch ids restart with every checkpoint, so the id of the running stream, which
+    its checkpoint keeps, is part of the name."""
+    job = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    return f"{job}-{batch_id:012d}"
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:

@@ -37,10 +37,11 @@ class DocumentStore:
              .options(**{"idFieldList": "_id", "operationType": "replace", "upsertDocument": "true",
                          **self.options}).save())
             return True
-        final = f"{self.path}/batch={batch_id:012d}"
+        name = fs.batch_name(spark, batch_id)
+        final = f"{self.path}/batch={name}"
         if fs.exists(spark, final):
             return False
-        staged = f"{self.path}/_staging/{batch_id:012d}-{uuid.uuid4().hex}"
+        staged = f"{self.path}/_staging/{name}-{uuid.uuid4().hex}"
         docs.write.format(self.format).options(**self.options).save(staged)
         return fs.publish(spark, staged, final)
 
@@ -62,8 +63,7 @@ def write_snapshot(df: DataFrame, path: str, single_file: bool = False) -> None:
 class KeyedTable:
     """A table with one row per key, merged batch by batch: the newest record wins.
 
-    Merge on read: each batch publishes its own newest row per key under ``log=<batch
-    id>`` (once; a replay finds it published and adds nothing), so a merge costs the
+    Merge on read: each batch publishes its own newest row per key as a numbered log (once; a replay finds it published and adds nothing), so a merge costs the
     size of the batch, not of the table. Readers take, per key, the row with the greatest
     ``order`` over the latest compacted ``base`` and the batch logs after it, so an older
     record never replaces a newer one whatever order batches arrive in. Every
@@ -76,18 +76,16 @@ class KeyedTable:
         self.order = list(order)
         self.compact_every = compact_every
 
-    def _ids(self, spark: SparkSession, prefix: str) -> list[int]:
-        return sorted(int(d[len(prefix):]) for d in fs.list_dirs(spark, self.path) if d.startswith(prefix))
-
-    def _parts(self, spark: SparkSession) -> tuple[int | None, list[int]]:
-        bases = self._ids(spark, "base=")
-        base = bases[-1] if bases else None
-        logs = [i for i in self._ids(spark, "log=") if base is None or i > base]
+    def _parts(self, spark: SparkSession) -> tuple[str | None, list[str]]:
+        """The newest base and the logs after it, by number."""
+        folders = fs.list_dirs(spark, self.path)
+        base = max((d for d in folders if d.startswith("base=")), default=None)
+        logs = sorted(d for d in folders if d.startswith("log=") and (base is None or d[4:16] > base[5:17]))
         return base, logs
 
     def _current(self, spark: SparkSession, schema=None) -> DataFrame | None:
         base, logs = self._parts(spark)
-        paths = ([f"{self.path}/base={base:012d}"] if base is not None else []) + [f"{self.path}/log={i:012d}" for i in logs]
+        paths = [f"{self.path}/{name}" for name in ([base] if base else []) + logs]
         if not paths:
             return None
         reader = spark.read if schema is None else spark.read.schema(schema)
@@ -108,12 +106,16 @@ class KeyedTable:
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> bool:
         spark = batch.sparkSession
-        final = f"{self.path}/log={batch_id:012d}"
-        if fs.exists(spark, final):
+        name = fs.batch_name(spark, batch_id)
+        earlier = [d for d in fs.list_dirs(spark, self.path) if d.startswith("log=")]
+        if any(d[17:] == name for d in earlier):
             return False
-        staged = f"{self.path}/_staging/{batch_id:012d}-{uuid.uuid4().hex}"
+        number = max((int(d[4:16]) for d in earlier), default=-1) + 1
+        while not fs.claim(spark, f"{self.path}/_logs/{number:012d}"):
+            number += 1
+        staged = f"{self.path}/_staging/{name}-{uuid.uuid4().hex}"
         self.newest(batch).write.parquet(staged)
-        published = fs.publish(spark, staged, final)
+        published = fs.publish(spark, staged, f"{self.path}/log={number:012d}-{name}")
         _, logs = self._parts(spark)
         if len(logs) >= self.compact_every:
             self.compact(spark)
@@ -124,9 +126,10 @@ class KeyedTable:
         base, logs = self._parts(spark)
         if not logs:
             return
-        final = f"{self.path}/base={logs[-1]:012d}"
+        number = logs[-1][4:16]
+        final = f"{self.path}/base={number}"
         if fs.exists(spark, final):
             return
-        staged = f"{self.path}/_staging/base-{logs[-1]:012d}-{uuid.uuid4().hex}"
+        staged = f"{self.path}/_staging/base-{number}-{uuid.uuid4().hex}"
         self.read(spark).write.parquet(staged)
         fs.publish(spark, staged, final)

@@ -17,7 +17,12 @@ from contrail.schemas import RECORD_SCHEMA
 from contrail.sources import fs
 
 
-def _record_columns(df: DataFrame, topic: str, partitions: int) -> list[Column]:
+# An offset is made of the number of the write, the task and the row in the task, so offsets of a topic
+# never repeat and count up from write to write, with gaps.
+_TASK_ROWS, _WRITE_ROWS = 1 << 27, 1 << 47
+
+
+def _record_columns(df: DataFrame, topic: str, partitions: int, write: int) -> list[Column]:
     value = F.col("value")
     if dict(df.dtypes)["value"] != "binary":
         value = F.encode(value.cast("string"), "UTF-8")
@@ -26,8 +31,10 @@ def _record_columns(df: DataFrame, topic: str, partitions: int) -> list[Column]:
     else:
         part = F.pmod(F.xxhash64(F.col("value")), F.lit(partitions)).cast("int")
     key = F.col("key").cast("binary") if "key" in df.columns else F.lit(None).cast("binary")
+    row = F.monotonically_increasing_id()
+    offset = F.lit(write * _WRITE_ROWS) + F.shiftright(row, 33) * _TASK_ROWS + row.bitwiseAND((1 << 33) - 1)
     return [key.alias("key"), value.alias("value"), F.lit(topic).alias("topic"),
-            part.alias("partition"), F.lit(None).cast("long").alias("offset"),
+            part.alias("partition"), offset.alias("offset"),
             F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")]
 
 
@@ -48,9 +55,8 @@ def _trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter
 class FileTopic:
     """A topic kept as Parquet record files under ``path``.
 
-    Streams read it with the file source (new files are new records) and write it with the
-    file sink, whose log makes each micro-batch land exactly once. ``foreachBatch`` jobs
-    write one folder per batch id, published by rename so a replay adds nothing.
+    Every write, from a batch job or a stream, adds one folder, published by rename when it is complete; readers
+    see all of them. A stream's folders carry its id and batch number, so a replay adds nothing.
     """
 
     def __init__(self, path: str, name: str | None = None, partitions: int = 8,
@@ -60,17 +66,9 @@ class FileTopic:
         self.partitions = partitions
         self.max_files_per_trigger = max_files_per_trigger
 
-    def _data_path(self, spark: SparkSession) -> str:
-        # A topic fed by the stream sink is read through the sink's log, which lists only
-        # files of committed batches.
-        sink = f"{self.path}/stream"
-        return sink if fs.exists(spark, f"{sink}/_spark_metadata") else self.path
-
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything now in the topic, as a bounded table of records."""
-        df = (spark.read.schema(RECORD_SCHEMA).option("ignoreMissingFiles", "true")
-              .parquet(self._data_path(spark)))
-        return spread(df.select(*RECORD_SCHEMA.fieldNames()))
+        return spread(spark.read.schema(RECORD_SCHEMA).parquet(self.path).select(*RECORD_SCHEMA.fieldNames()))
 
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
         """The topic as a stream from its first file; files that vanish are skipped."""
@@ -79,31 +77,33 @@ class FileTopic:
         limit = max_files_per_trigger or self.max_files_per_trigger
         if limit:
             reader = reader.option("maxFilesPerTrigger", limit)
-        path = fs.stream_source_path(spark, self._data_path(spark))
-        return reader.parquet(path).select(*RECORD_SCHEMA.fieldNames())
+        return reader.parquet(fs.stream_source_path(spark, self.path)).select(*RECORD_SCHEMA.fieldNames())
 
     def write(self, df: DataFrame) -> None:
         """Append a batch of messages (a ``value`` column, optionally ``key``/``partition``)."""
-        records = df.select(*_record_columns(df, self.name, self.partitions))
-        records.write.mode("append").parquet(f"{self.path}/batch={uuid.uuid4().hex}")
+        self._publish(df, uuid.uuid4().hex)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> bool:
-        """Write one micro-batch exactly once: staged, then published under its batch id."""
+        """Append one micro-batch exactly once; False if it is there already."""
+        return self._publish(df, fs.batch_name(df.sparkSession, batch_id))
+
+    def _publish(self, df: DataFrame, name: str) -> bool:
         spark = df.sparkSession
-        final = f"{self.path}/batch={batch_id:012d}"
+        final = f"{self.path}/batch={name}"
         if fs.exists(spark, final):
             return False
-        staged = f"{self.path}/_staging/{batch_id:012d}-{uuid.uuid4().hex}"
-        df.select(*_record_columns(df, self.name, self.partitions)).write.parquet(staged)
+        write = sum(d.startswith("batch=") for d in fs.list_dirs(spark, self.path))
+        while not fs.claim(spark, f"{self.path}/_writes/{write:012d}"):
+            write += 1
+        staged = f"{self.path}/_staging/{name}-{uuid.uuid4().hex}"
+        df.select(*_record_columns(df, self.name, self.partitions, write)).write.parquet(staged)
         return fs.publish(spark, staged, final)
 
     def write_stream(self, df: DataFrame, checkpoint: str, trigger: dict | None = None,
                      query_name: str | None = None) -> StreamingQuery:
-        """Append a stream of messages with the file sink (exactly once per batch)."""
-        writer = (df.select(*_record_columns(df, self.name, self.partitions)).writeStream
-                  .format("parquet").outputMode("append")
-                  .option("checkpointLocation", checkpoint)
-                  .option("path", f"{self.path}/stream"))
+        """Append a stream of messages, each micro-batch exactly once."""
+        writer = (df.writeStream.foreachBatch(lambda batch, batch_id: self.write_batch(batch, batch_id) and None)
+                  .outputMode("append").option("checkpointLocation", checkpoint))
         if query_name:
             writer = writer.queryName(query_name)
         return _trigger(writer, trigger).start()

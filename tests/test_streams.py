@@ -68,7 +68,8 @@ def test_document_store_is_idempotent(spark, base):
     expected = decode(topic(t, "scored_messages").read(spark), "scored").where(F.col("sentiment_result") == "Negative").count()
     assert docs.count() == expected
     # a replayed batch id is skipped
-    assert store.write_batch(docs.limit(1), 0) is False
+    again = docs.drop("batch").limit(1)
+    assert [store.write_batch(again, 0), store.write_batch(again, 0)] == [True, False]
 
 
 def test_keyed_table_newest_wins_in_any_order(spark):
