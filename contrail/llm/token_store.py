@@ -23,10 +23,12 @@ from contrail.sources.tables import read_table
 
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.create.index": "true", "orc.row.index.stride": "1000",
                "orc.stripe.size": str(16 << 20), "compression": "zstd"}
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# A full stop or comma between a letter and white space is a token of its own, so the word is looked up without it.
+_STOP = re.compile(r"(?<=[A-Za-z\u00DF-\u00FF])([.,])(?=[ \n])")
 
 
 class WordEncoder:
@@ -46,7 +48,7 @@ class WordEncoder:
             self.ids[word] = np.array(encoded.ids, np.int32).tobytes()
 
     def encode(self, text: str, end: bytes) -> bytes:
-        words = _WORD.findall(text)
+        words = _WORD.findall(_STOP.sub(r" \1", text))
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
         self.learn(set(words))
@@ -55,7 +57,8 @@ class WordEncoder:
 
 @cache
 def _encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder per worker process."""
+    """One encoder per worker process, without threads of its own: Spark runs a task on every core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(tokenizer_json)
 
 
