@@ -7,7 +7,6 @@ id: many tasks can read the stripes of one file, and a lookup by id skips nearly
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterable
 from functools import cache
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from contrail.llm.words import IS_SPACE, Texts
 from contrail.session import run_dir
 from contrail.sources.tables import read_table
 
@@ -26,13 +26,22 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 400_000
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.create.index": "true", "orc.row.index.stride": "1000",
                "orc.stripe.size": str(16 << 20), "compression": "zstd"}
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-# A full stop or comma between a letter and white space is a token of its own, so the word is looked up without it.
-_STOP = re.compile(r"(?<=[A-Za-z\u00DF-\u00FF])([.,])(?=[ \n])")
+_IS_SIGN = np.isin(np.arange(256), list(b".,;:!?#*$%&"))
+_IS_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+# Second bytes of the letters from U+00C0 to U+00FF: all but the signs for times and divided by.
+_IS_ACCENTED = np.isin(np.arange(256), [x for x in range(0x80, 0xC0) if x not in (0x97, 0xB7)])
+
+
+def _signs(data: np.ndarray) -> np.ndarray:
+    """Positions of signs right after a letter. A token begins there, so a word is looked up without its signs."""
+    at = np.flatnonzero(_IS_SIGN[data])
+    at = at[at > 1]
+    last = data[at - 1]
+    return at[_IS_LETTER[last] | (_IS_ACCENTED[last] & (data[at - 2] == 0xC3))]
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of recent words.
+    """Encodes blocks of texts, each different word once, and remembers the ids of recent words.
 
     White space always ends a token of this kind of vocabulary, so the ids of a text are those of its words
     in a row. Texts repeat words a lot, and a worker process serves many tasks.
@@ -47,12 +56,29 @@ class WordEncoder:
         for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.ids[word] = np.array(encoded.ids, np.int32).tobytes()
 
-    def encode(self, text: str, end: bytes) -> bytes:
-        words = _WORD.findall(_STOP.sub(r" \1", text))
+    def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a block with ``end_id`` after each, and the number of ids of each text."""
+        signs = _signs(texts.data)
+        starts, ends = (np.sort(np.concatenate([at, signs]), kind="stable") for at in texts.word_bounds())
+        bounds = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+        letters = texts.data[~IS_SPACE[texts.data]]
+        words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
+        coded = words.dictionary_encode()
+        different, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
-        self.learn(set(words))
-        return b"".join([*map(self.ids.__getitem__, words), end])
+        self.learn(different)
+        known = [self.ids[word] for word in different]
+        table = np.frombuffer(b"".join(known), np.int32)
+        sizes = np.array([len(ids) // 4 for ids in known], np.int64)
+        begin, size = (np.cumsum(sizes) - sizes)[code], sizes[code]
+        before = np.concatenate([[0], np.cumsum(size)])
+        counts = np.diff(before[np.searchsorted(starts, texts.offsets)]) + 1
+        out = np.full(counts.sum(), end_id, np.int32)
+        inner = np.ones(len(out), bool)
+        inner[np.cumsum(counts) - 1] = False
+        out[inner] = table[np.repeat(begin - before[:-1], size) + np.arange(before[-1])]
+        return out, counts
 
 
 @cache
@@ -64,13 +90,12 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
 
 def token_ids(text: str, tokenizer_json: str, end_id: int = END_ID) -> Column:
     """Ids of a text and ``end_id`` after them, as an array of int; a null text has the end id alone."""
-    end = np.array([end_id], np.int32).tobytes()
-
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(tokenizer_json)
-        rows = [encoder.encode(text or "", end) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+        blocks = [encoder.encode(block, end_id) for _, block in Texts.blocks(texts)]
+        ids = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in blocks)])
+        offsets = np.cumsum(np.concatenate([[0], *(counts for _, counts in blocks)]), dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
 
     return F.arrow_udf(encode, "array<int>")(text)
 

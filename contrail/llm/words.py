@@ -100,16 +100,21 @@ class Texts:
             yield slice(at, end), cls(data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at])
             at = end
 
-    def words(self, fold_case: bool = False, breaks: np.ndarray = IS_SPACE) -> Words:
-        """The words of each text; ``fold_case`` hashes A-Z as a-z, ``breaks`` marks the bytes between words."""
-        n = len(self.data)
+    def word_bounds(self, breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+        """First byte and end of every word of the block."""
         inside = ~breaks[self.data]
-        edge = np.zeros(n + 1, bool)
+        edge = np.zeros(len(inside) + 1, bool)
         edge[self.offsets] = True
-        before = np.concatenate([[False], inside[:-1]]) if n else inside
-        after = np.concatenate([inside[1:], [False]]) if n else inside
+        before = np.concatenate([[False], inside[:-1]]) if len(inside) else inside
+        after = np.concatenate([inside[1:], [False]]) if len(inside) else inside
         starts = np.flatnonzero(inside & (~before | edge[:-1]))
         ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
+        return starts, ends
+
+    def words(self, fold_case: bool = False, breaks: np.ndarray = IS_SPACE) -> Words:
+        """The words of each text; ``fold_case`` hashes A-Z as a-z, ``breaks`` marks the bytes between words."""
+        n = len(self.data)
+        starts, ends = self.word_bounds(breaks)
         values = (FOLDED_VALUES if fold_case else BYTE_VALUES)[self.data]
         values *= powers(n)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
