@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import literals as lit
 from contrail.functions.text import WORD_PATTERN
-from contrail.session import ensure_checkpoint_dir
+from contrail.session import ensure_checkpoint_dir, saved
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -46,42 +46,45 @@ def connected_components(memberships: DataFrame, node: str = "node", key: str =
             .select("node", F.coalesce("label", "node").alias("label")))
 
 
-def with_minhash(df: DataFrame, text_col: str, num_hashes: int = 32, shingle: int = 3,
-                 out_col: str = "sig") -> DataFrame:
-    """Add a MinHash signature over the word shingles of ``text_col`` (array of
-    ``num_hashes`` longs; NULL when the text has fewer words than a shingle).
-
-    Each shingle is hashed once from the word array; each signature value is the least
-    re-hash of those longs under one seed. Generators between the steps keep the word and
-    shingle arrays computed once per row rather than once per seed.
-    """
+def with_shingles(df: DataFrame, text_col: str, shingle: int = 3, out_col: str = "shingles") -> DataFrame:
+    """Add the distinct hashed word ``shingle``-grams of ``text_col``. A text with fewer words has one shingle, its
+    whole word sequence; a text without words has NULL. The generator keeps the word array computed once per row."""
     words = df.select("*", F.inline(F.array(F.struct(
         F.expr(f"regexp_extract_all({lit.ident(text_col)}, {lit.string(WORD_PATTERN)}, 0)").alias("_w")))))
     parts = ", ".join(f"_w[_i + {j}]" for j in range(shingle))
-    hashed = words.select("*", F.inline(F.array(F.struct(
-        F.expr(f"IF(size(_w) >= {shingle}, transform(sequence(0, size(_w) - {shingle}), _i -> xxhash64({parts})), NULL)")
-        .alias("_sh"))))).drop("_w")
-    sig = F.expr(f"IF(_sh IS NULL, NULL, transform(sequence(0, {num_hashes - 1}), _s -> array_min(transform(_sh, _h -> xxhash64(_h, _s)))))")
-    return hashed.withColumn(out_col, sig).drop("_sh")
+    hashes = (f"CASE WHEN size(_w) >= {shingle} THEN array_distinct(transform(sequence(0, size(_w) - {shingle}), "
+              f"_i -> xxhash64({parts}))) WHEN size(_w) > 0 THEN array(xxhash64(_w)) END")
+    return words.withColumn(out_col, F.expr(hashes)).drop("_w")
 
 
-def band_keys(signature: Column, bands: int, rows: int) -> Column:
-    """One key per band of ``rows`` signature values; texts sharing any band key are
-    candidates (the usual LSH amplification)."""
-    return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                       lambda b: F.xxhash64(b, F.slice(signature, b * rows + 1, rows)))
+def band_keys(shingles: str, bands: int, rows: int) -> Column:
+    """One key per band of ``rows`` MinHash values; texts sharing any key are candidates (the usual LSH
+    amplification)."""
+    value = f"array_min(transform({lit.ident(shingles)}, _h -> xxhash64(_h, _b, _r)))"
+    return F.expr(f"transform(sequence(1, {bands}), _b -> xxhash64(_b, transform(sequence(1, {rows}), _r -> {value})))")
 
 
-def near_duplicate_groups(df: DataFrame, text_col: str, node: Column, bands: int = 8, rows: int = 4,
-                          shingle: int = 3) -> DataFrame:
-    """(node, label, group_size, text) for rows whose texts are near copies of another
-    row's, linked transitively; ``label`` is the group's least node. MinHash with ``bands``
-    bands of ``rows`` values over word ``shingle``-grams: texts with Jaccard similarity s
-    share a band with probability 1 - (1 - s^rows)^bands (about 0.5 at s = 0.6 for 8 x 4,
-    above 0.99 at s = 0.85)."""
-    sig = with_minhash(df.select(node.alias("node"), F.col(text_col).alias("text")), "text", bands * rows, shingle)
-    keyed = sig.where(F.col("sig").isNotNull()).select("node", F.explode(band_keys(F.col("sig"), bands, rows)).alias("key"))
-    labels = connected_components(keyed)
-    grouped = labels.join(sig.select("node", "text"), "node")
+def near_duplicate_groups(df: DataFrame, text_col: str, node: Column, bands: int = 16, rows: int = 4,
+                          shingle: int = 3, similarity: float = 0.7) -> DataFrame:
+    """(node, label, group_size, text) for rows whose texts are near copies of another row's, linked transitively;
+    ``label`` is the group's least node. Texts without words belong to no group.
+
+    Each different text is sketched once. Texts that share a MinHash band are compared with one of them, another
+    in every band, and linked if their shingle sets have a Jaccard similarity of ``similarity`` or more. So a band
+    that many texts share costs one comparison per text, never all pairs.
+    """
+    nodes = df.select(node.alias("node"), F.col(text_col).alias("text"))
+    different = nodes.where("text IS NOT NULL").groupBy("text").agg(F.min("node").alias("first"))
+    texts = saved(with_shingles(different, "text", shingle).where("shingles IS NOT NULL"), "shingled_texts")
+    keyed = texts.select("first", F.explode(band_keys("shingles", bands, rows)).alias("key"))
+    leaders = keyed.groupBy("key").agg(F.min_by("first", F.xxhash64("first", "key")).alias("leader"))
+    pairs = (keyed.join(leaders, "key").where("first != leader")
+             .select(F.greatest("first", "leader").alias("a"), F.least("first", "leader").alias("b")).distinct())
+    sets = texts.select("first", "shingles")
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    alike = (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+             .where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)))
+    labels = texts.select("text", F.col("first").alias("node")).join(components(alike.select("a", "b")), "node", "left")
+    grouped = nodes.join(labels.select("text", F.coalesce("label", "node").alias("label")), "text")
     sizes = grouped.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return grouped.join(sizes.where(F.col("group_size") >= 2), "label").select("node", "label", "group_size", "text")

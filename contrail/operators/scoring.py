@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from contrail.functions.sentiment import label
 from contrail.functions import literals as lit
 from contrail.functions.text import TOKEN_PATTERN
-from contrail.sources.tables import Lexicon
+from contrail.sources.tables import Lexicon, LexiconTables
 
 CLAMP = 100_000
 NEGATED, PLAIN = -50, 100
@@ -68,9 +68,12 @@ def _ratio(total: Column, n: Column, scale: int) -> Column:
     return F.when(n == 0, F.lit(0.0)).otherwise(total.cast("double") / (n * F.lit(scale)))
 
 
-def score(df: DataFrame, lex: Lexicon, text_col: str = "text_translated",
+def score(df: DataFrame, lex: Lexicon | LexiconTables, text_col: str = "text_translated",
           polarity_col: str = "polarity", subjectivity_col: str = "subjectivity") -> DataFrame:
-    """Add polarity and subjectivity (doubles) computed from ``text_col``."""
+    """Add polarity and subjectivity (doubles) computed from ``text_col``. A lexicon given as tables is joined,
+    which a stream can only do batch by batch."""
+    if isinstance(lex, LexiconTables):
+        return score_join(df, lex.lexicon, lex.shifters, text_col, polarity_col, subjectivity_col)
     acc = score_accumulator(text_col, lex)
     staged = df.select("*", F.inline(F.array(F.struct(acc.alias("_score")))))
     s = F.col("_score")
@@ -123,19 +126,7 @@ def score_join(df: DataFrame, lexicon: DataFrame, shifters: DataFrame | None = N
         F.when(text_null, F.lit(None).cast("double")).otherwise(_ratio(F.coalesce(F.col("_subj"), F.lit(0)), n, SUBJECTIVITY_SCALE)).alias(subjectivity_col))
 
 
-def score_and_label(df: DataFrame, lex: Lexicon, text_col: str = "text_translated") -> DataFrame:
+def score_and_label(df: DataFrame, lex: Lexicon | LexiconTables, text_col: str = "text_translated") -> DataFrame:
     """Add polarity, subjectivity and sentiment_result."""
     scored = score(df, lex, text_col)
     return scored.withColumn("sentiment_result", label("polarity"))
-
-
-def score_with_tables(df: DataFrame, lexicon: DataFrame, shifters: DataFrame | None = None,
-                      text_col: str = "text_translated") -> DataFrame:
-    """Score with the embedded form when the lexicon's size is checked small enough,
-    otherwise with the join form."""
-    from contrail.sources.tables import LookupTooLarge
-    try:
-        lex = Lexicon.from_tables(lexicon, shifters)
-    except LookupTooLarge:
-        return score_join(df, lexicon, shifters, text_col)
-    return score(df, lex, text_col)

@@ -28,13 +28,12 @@ def review_copy_clusters(spark: SparkSession, base: str) -> DataFrame:
                       F.col("label.partition").alias("cluster_partition"), F.col("label.offset").alias("cluster_offset"))
 
 
-def near_duplicate_reviews(spark: SparkSession, base: str, bands: int = 8, rows: int = 4,
-                           shingle: int = 3) -> DataFrame:
-    """Groups of raw records whose cleaned texts are near copies (MinHash with LSH bands
-    over word 3-shingles), linked transitively. One row per record in a group of two or
+def near_duplicate_reviews(spark: SparkSession, base: str, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
+    """Groups of raw records whose cleaned texts are near copies (80% of their runs of
+    five words in common), linked transitively. One row per record in a group of two or
     more, with the group's smallest (partition, offset), its size and the cleaned text."""
     raw = raw_reviews(tables(spark, base)).withColumn("text", F.trim(clean(TEXT)))
-    out = near_duplicate_groups(raw, "text", F.struct("partition", "offset"), bands, rows, shingle)
+    out = near_duplicate_groups(raw, "text", F.struct("partition", "offset"), shingle=shingle, similarity=similarity)
     return out.select(F.col("node.partition").alias("partition"), F.col("node.offset").alias("offset"),
                       F.col("label.partition").alias("group_partition"), F.col("label.offset").alias("group_offset"),
                       "group_size", "text")

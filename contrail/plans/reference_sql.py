@@ -72,6 +72,30 @@ SENTIMENT_ROLLUP_AIRLINE_CITY = f"""{SCORED_CTE}
 SELECT CAST(2 - grouping(airline) - grouping(departure_city) AS INTEGER) AS level, airline, departure_city, {MEASURES}
 FROM d_scored_messages GROUP BY ROLLUP (airline, departure_city)"""
 
+SENTIMENT_BY_CITY_AND_DAY = f"""{SCORED_CTE},
+days AS (SELECT *, CAST({FLIGHT_TS} AS DATE) AS day FROM d_scored_messages)
+SELECT CASE WHEN grouping(day) = 1 THEN 'city' WHEN grouping(departure_city) = 1 THEN 'day' ELSE 'city_day' END AS grouping,
+       departure_city, day, {MEASURES},
+       count(*) FILTER (WHERE sentiment_result = 'Neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment_result = 'Positive') AS positive, {NOT_TRANSLATED},
+       count(*) FILTER (WHERE sentiment_result = 'Negative') / count(*) AS negative_share, {MEAN_POLARITY}
+FROM days GROUP BY GROUPING SETS ((departure_city), (day), (departure_city, day))"""
+
+AIRLINE_SENTIMENT_SHIFT_WEEKLY = f"""{SCORED_CTE},
+weekly AS (SELECT airline, CAST(date_trunc('week', {FLIGHT_TS}) AS DATE) AS week, {MEASURES}
+           FROM d_scored_messages GROUP BY 1, 2 HAVING airline IS NOT NULL AND week IS NOT NULL),
+based AS (SELECT w.*, CAST(coalesce(sum(b.reviews), 0) AS BIGINT) AS base_reviews,
+                 CAST(coalesce(sum(b.negative), 0) AS BIGINT) AS base_negative
+          FROM weekly w LEFT JOIN weekly b ON b.airline = w.airline AND b.week >= w.week - 28 AND b.week < w.week
+          GROUP BY ALL),
+shares AS (SELECT *, (negative + base_negative) / (reviews + base_reviews) AS q FROM based),
+tested AS (SELECT *, CASE WHEN base_reviews > 0 AND q > 0 AND q < 1
+                          THEN (negative / reviews - base_negative / base_reviews)
+                               / sqrt(q * (1 - q) * (1 / reviews + 1 / base_reviews)) END AS z FROM shares)
+SELECT airline, week, reviews, negative, base_reviews, base_negative, z,
+       CASE WHEN reviews >= 5 AND z > 1.96 THEN 'worse' WHEN reviews >= 5 AND z < -1.96 THEN 'better' ELSE 'none' END AS shift
+FROM tested"""
+
 AIRLINE_NEGATIVE_RANK_MONTHLY = f"""{SCORED_CTE},
 monthly AS (
   SELECT CAST(date_trunc('month', {FLIGHT_TS}) AS DATE) AS month, airline, {MEASURES}
@@ -116,6 +140,9 @@ SELECT {SCORED_COLS} FROM d_scored_messages"""
 STREAM_STORE_NEGATIVE_REVIEWS = f"""{SCORED_CTE}
 SELECT {SCORED_COLS} FROM d_scored_messages WHERE sentiment_result = 'Negative'"""
 
+SERVE_TRANSLATED_REVIEWS = f"""{TRANSLATED_CTE}
+SELECT {", ".join(TRANSFORMED)}, {FLIGHT_TS} AS flight_ts, substr(flight_date, 1, 7) AS flight_month FROM d_translated_messages"""
+
 SERVE_SCORED_REVIEWS = f"""{SCORED_CTE}
 SELECT {SCORED_COLS}, {FLIGHT_TS} AS flight_ts, substr(flight_date, 1, 7) AS flight_month FROM d_scored_messages"""
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.text import clean
-from contrail.functions.time import epoch_micros_utc, flight_ts, month_start
+from contrail.functions.time import epoch_micros_utc, flight_ts, month_start, week_start
 from contrail.operators import stats
 from contrail.operators.filters import whole_number
 from contrail.plans.common import raw_reviews, scored_reviews, tables, translated_reviews
 from contrail.schemas import NOT_TRANSLATED, TEXT
-from contrail.sources.tables import Lexicon
 
 HOUR_MICROS = 3_600_000_000.0
 
@@ -39,6 +38,22 @@ def sentiment_trend_weekly(spark: SparkSession, base: str) -> DataFrame:
     return stats.trend(scored, "week", dims=["airline"])
 
 
+def sentiment_by_city_and_day(spark: SparkSession, base: str) -> DataFrame:
+    """The sentiment measures per departure city, per day of the flight, and per both."""
+    scored = scored_reviews(tables(spark, base)).withColumn("day", F.to_date(flight_ts("flight_date")))
+    return stats.grouped_breakdowns(
+        scored, {"city": ["departure_city"], "day": ["day"], "city_day": ["departure_city", "day"]},
+        ("reviews", "negative", "neutral", "positive", "not_translated", "negative_share", "mean_polarity"))
+
+
+def airline_sentiment_shift_weekly(spark: SparkSession, base: str) -> DataFrame:
+    """Per airline, the weeks whose negative share moved significantly against the four calendar weeks before,
+    to spot service incidents early."""
+    scored = scored_reviews(tables(spark, base)).withColumn("week", week_start(flight_ts("flight_date")))
+    return stats.negative_share_shift(scored.where(F.col("airline").isNotNull() & F.col("week").isNotNull()),
+                                      "airline", "week")
+
+
 def sentiment_rollup_airline_city(spark: SparkSession, base: str) -> DataFrame:
     """Review and negative counts per airline and city, with airline subtotals and a total."""
     return stats.rollup_counts(scored_reviews(tables(spark, base)), ["airline", "departure_city"])
@@ -56,9 +71,8 @@ def airline_negative_rank_monthly(spark: SparkSession, base: str) -> DataFrame:
 def top_negative_terms_per_airline(spark: SparkSession, base: str) -> DataFrame:
     """Per airline, the five negative lexicon words found in the most negative reviews."""
     t = tables(spark, base)
-    lex = Lexicon.from_tables(t.table("lexicon"))
     negative = scored_reviews(t).where((F.col("sentiment_result") == "Negative") & F.col("airline").isNotNull())
-    return stats.top_terms(negative, lex, "airline", "text_translated", 5)
+    return stats.top_terms(negative, t.table("lexicon").where("polarity_milli < 0"), "airline", "text_translated", 5)
 
 
 def untranslated_language_report(spark: SparkSession, base: str) -> DataFrame:
@@ -147,13 +161,6 @@ def unpublished_export_reviews(spark: SparkSession, base: str) -> DataFrame:
 def lexicon_coverage_by_airline(spark: SparkSession, base: str) -> DataFrame:
     """Per airline of the sentiment topic: English word tokens, how many the lexicon
     knows, and that share; a low share means 'Neutral' often stands for 'not scored'."""
-    from contrail.functions import literals as lit
-    from contrail.functions.text import WORD_PATTERN
     t = tables(spark, base)
-    lex = Lexicon.from_tables(t.table("lexicon"))
     scored = scored_reviews(t).where(F.col("text_translated") != F.lit(NOT_TRANSLATED))
-    w = f"coalesce(regexp_extract_all(lower(`text_translated`), {lit.string(WORD_PATTERN)}, 0), array())"
-    per_row = scored.select("airline", F.expr(f"size({w})").alias("n"),
-                            F.expr(f"size(filter({w}, _x -> {lit.member('_x', lex.terms)}))").alias("k"))
-    out = per_row.groupBy("airline").agg(F.sum("n").cast("long").alias("tokens"), F.sum("k").cast("long").alias("lexicon_tokens"))
-    return out.withColumn("coverage", F.when(F.col("tokens") > 0, F.col("lexicon_tokens") / F.col("tokens")))
+    return stats.term_coverage(scored, t.table("lexicon"), "airline", "text_translated")

@@ -20,6 +20,7 @@ from contrail.sources.topics import FileTopic
 from contrail.streaming import jobs
 
 RAW_SERVING_VIEW = "raw_reviews_served"
+TRANSLATED_SERVING_VIEW = "translated_reviews_served"
 SCORED_SERVING_VIEW = "scored_reviews_served"
 
 
@@ -74,14 +75,21 @@ def stream_store_negative_reviews(spark: SparkSession, base: str, only_negative:
     return store.read(spark, schema).select(*SCORED_FIELDS)
 
 
+def served_table(spark: SparkSession, path: str, stage: str) -> DataFrame:
+    """A serving table with its flight_month as written. Partition folders hold '' and NULL as one, so the months of
+    that partition are told apart by flight_date; filters on flight_month still prune all others."""
+    fields = typed_schema(stage).fields + [T.StructField("flight_ts", T.TimestampNTZType()),
+                                           T.StructField("flight_month", T.StringType())]
+    rows = spark.read.schema(T.StructType(fields)).parquet(path)
+    return rows.where("flight_month IS NOT NULL").unionAll(
+        rows.where("flight_month IS NULL").withColumn("flight_month", F.when(F.col("flight_date") == "", "")))
+
+
 def _serve(spark: SparkSession, base: str, source: str, stage: str, view: str) -> DataFrame:
     run = run_dir(spark, f"serve_{stage}")
     q = jobs.run_serve(spark, topic(tables(spark, base), source), stage, f"{run}/table", f"{run}/checkpoint")
     jobs.await_all(q)
-    fields = typed_schema(stage).fields + [T.StructField("flight_ts", T.TimestampNTZType()),
-                                           T.StructField("flight_month", T.StringType())]
-    served = spark.read.schema(T.StructType(fields)).parquet(f"{run}/table")
-    served.createOrReplaceTempView(view)
+    served_table(spark, f"{run}/table", stage).createOrReplaceTempView(view)
     return spark.table(view)
 
 
@@ -90,6 +98,11 @@ def serve_raw_reviews(spark: SparkSession, base: str) -> DataFrame:
     return _serve(spark, base, "review_messages", "raw", RAW_SERVING_VIEW)
 
 
+def serve_translated_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """The translated topic kept as a table partitioned by flight_month, as a view."""
+    return _serve(spark, base, "translated_messages", "transformed", TRANSLATED_SERVING_VIEW)
+
+
 def serve_scored_reviews(spark: SparkSession, base: str) -> DataFrame:
     """The sentiment topic kept as a table partitioned by flight_month, as a view."""
     return _serve(spark, base, "scored_messages", "scored", SCORED_SERVING_VIEW)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from contrail.schemas import RAW_FIELDS
 
 # How review files are written: '|' between cells, cells holding a pipe, quote or line
-# break enclosed in double quotes with inner quotes doubled, null as an empty cell.
+# break enclosed in double quotes with inner quotes doubled, null and '' as an empty cell.
 CSV_OPTIONS = {
     "sep": "|",
     "header": "true",
@@ -17,29 +17,24 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+    "emptyValue": "",
 }
 
 
-# An unquoted empty cell is NULL and a quoted empty cell ("") is the empty string. The
-# parser reports an unquoted empty cell as the null marker, so the marker must differ
-# from the empty string for the two to stay apart; a lone NUL character never occurs as
-# a whole review cell.
-_READ_NULL_MARKER = "\u0000"
-
-
 def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The six raw columns, picked by header name, all as text exactly as written.
+    """The six raw columns, picked by header name, all as text exactly as written. Empty
+    cells, quoted or not, are NULL.
 
     Cells may hold line breaks, so each file is read by one task (``multiLine``); a large
     export should be split into many files to read in parallel.
     """
     df = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-          .option("nullValue", _READ_NULL_MARKER).option("emptyValue", "")
           .option("inferSchema", "false").option("mode", "PERMISSIVE").csv(path))
     missing = [c for c in RAW_FIELDS if c not in df.columns]
     if missing:
         raise ValueError(f"review file lacks columns {missing}")
-    return df.select(*[F.col(c).cast("string").alias(c) for c in RAW_FIELDS])
+    return df.select(*[F.nullif(F.col(c).cast("string"), F.lit("")).alias(c) for c in RAW_FIELDS])
 
 
 def write_reviews_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -79,6 +79,14 @@ class Lexicon:
         return cls(terms, frozenset(negators), intensifiers)
 
 
+@dataclass(frozen=True)
+class LexiconTables:
+    """Sentiment words and valence shifters as tables, for a lexicon too large to embed."""
+
+    lexicon: DataFrame
+    shifters: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class Glossary:
     """Word-for-word translations keyed by (language, term), small enough to embed."""
@@ -135,9 +143,14 @@ class ReviewTables:
             _LOOKUPS[key] = build()
         return _LOOKUPS[key]
 
-    def lexicon(self) -> Lexicon:
-        return self._lookup(("lexicon", "shifters"),
-                            lambda: Lexicon.from_tables(self.table("lexicon"), self.table("shifters")))
+    def lexicon(self) -> Lexicon | LexiconTables:
+        """The lexicon to embed, or its tables when they are too large for that."""
+        def build():
+            try:
+                return Lexicon.from_tables(self.table("lexicon"), self.table("shifters"))
+            except LookupTooLarge:
+                return LexiconTables(self.table("lexicon"), self.table("shifters"))
+        return self._lookup(("lexicon", "shifters"), build)
 
     def glossary(self) -> Glossary:
         return self._lookup(("glossary",), lambda: Glossary.from_table(self.table("glossary")))

@@ -23,7 +23,7 @@ from contrail.operators.filters import negatives
 from contrail.operators.stages import sentiment_reviews, transform_reviews
 from contrail.schemas import SCORED_FIELDS, TRANSFORMED_FIELDS
 from contrail.sources.stores import DocumentStore, KeyedTable
-from contrail.sources.tables import Lexicon
+from contrail.sources.tables import Lexicon, LexiconTables
 from contrail.sources.topics import spread, value_text
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -56,14 +56,19 @@ def run_transform(spark: SparkSession, src, dst, backend, codes: Mapping[str, st
     return _for_each_batch(src.read_stream(spark), batch, checkpoint, trigger)
 
 
-def run_sentiment(spark: SparkSession, src, dst, lex: Lexicon, checkpoint: str,
+def run_sentiment(spark: SparkSession, src, dst, lex: Lexicon | LexiconTables, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Translated topic -> scored ten-field messages on ``dst``; per row, no shuffle."""
-    decoded = decode(src.read_stream(spark), "transformed", keep=("partition",))
-    scored = sentiment_reviews(decoded, lex)
-    encoded = scored.select("partition", *wire_columns("scored")).select(
-        "partition", encode_message(SCORED_FIELDS).alias("value"))
-    return dst.write_stream(encoded, checkpoint, trigger)
+    """Translated topic -> scored ten-field messages on ``dst``; per row, no shuffle, unless the lexicon is so
+    large that it has to be joined."""
+    def encoded(df: DataFrame) -> DataFrame:
+        scored = sentiment_reviews(decode(df, "transformed", keep=("partition",)), lex)
+        return scored.select("partition", *wire_columns("scored")).select(
+            "partition", encode_message(SCORED_FIELDS).alias("value"))
+
+    stream = src.read_stream(spark)
+    if isinstance(lex, LexiconTables):
+        return _for_each_batch(stream, lambda df, batch_id: dst.write_batch(encoded(df), batch_id), checkpoint, trigger)
+    return dst.write_stream(encoded(stream), checkpoint, trigger)
 
 
 def run_raw_to_sentiment(spark: SparkSession, src, dst, backend, codes: Mapping[str, str], memory: DataFrame | None,

@@ -3,7 +3,7 @@ from contrail.sources.files import read_reviews_csv, write_reviews_csv
 
 
 def test_review_file_round_trip_with_hard_cells(spark, tmp_path):
-    # Made-up review rows with pipes, quotes, line breaks, empty strings and NULLs.
+    # Made-up review rows with pipes, quotes, line breaks, empty strings and NULLs; both of the last read as NULL.
     rows = [("1", "Lisbon", "2024-01-02 00:00:00.000000", "Air | One", 'said "no"\nthen left|ok', "english"),
             ("2", "", None, "B", "", None),
             (" 3", "São Paulo", "nan", "C", "  spaced  ", "spanish"),
@@ -15,4 +15,5 @@ def test_review_file_round_trip_with_hard_cells(spark, tmp_path):
     write_reviews_csv(shuffled, path, single_file=True)
     back = read_reviews_csv(spark, path)
     assert back.columns == list(RAW_FIELDS)
-    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+    expected = [tuple(cell or None for cell in row) for row in rows]
+    assert sorted(tuple(r) for r in back.collect()) == sorted(expected)

@@ -125,6 +125,16 @@ def test_near_duplicate_groups(spark):
     assert out == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}
 
 
+def test_near_duplicates_need_similar_texts(spark):
+    from contrail.operators.links import near_duplicate_groups
+    # Made-up texts: a chain of word windows where only neighbours overlap a little, and copies of a two-word text.
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(words[i * 10:i * 10 + 20])) for i in range(38)] + [(100, "great flight"), (101, "great flight"), (102, "!")]
+    df = spark.createDataFrame(rows, "id int, text string")
+    out = {r.node: (r.label, r.group_size) for r in near_duplicate_groups(df, "text", F.col("id"), bands=64, rows=1).collect()}
+    assert out == {100: (100, 2), 101: (100, 2)}
+
+
 def test_lookup_with_and_without_negative_filter(spark, base):
     from contrail.plans import lookup
     only = lookup.lookup_negative_reviews(spark, base, "Nimbus Airways%", "2024")

@@ -67,3 +67,13 @@ def test_join_form_agrees_with_embedded_form(spark, base):
     a = sorted(tuple(r) for r in score(df, t.lexicon()).select("partition", "offset", "polarity", "subjectivity").collect())
     b = sorted(tuple(r) for r in score_join(df, t.table("lexicon"), t.table("shifters")).select("partition", "offset", "polarity", "subjectivity").collect())
     assert a == b
+
+
+def test_large_lexicon_is_joined(spark, small_base, monkeypatch):
+    from contrail.plans import common, sentiment, streams
+    from contrail.sources import tables as sources
+    jobs = (sentiment.review_polarity, sentiment.score_raw_reviews, streams.stream_score_reviews)
+    embedded = [sorted(map(str, job(spark, small_base).collect())) for job in jobs]
+    tables = sources.LexiconTables(*(common.tables(spark, small_base).table(n) for n in ("lexicon", "shifters")))
+    monkeypatch.setattr(sources.ReviewTables, "lexicon", lambda self: tables)
+    assert [sorted(map(str, job(spark, small_base).collect())) for job in jobs] == embedded

@@ -163,3 +163,12 @@ def test_chained_jobs_equal_one_job(spark, base):
     chained = decode(scored.read(spark), "scored", keep=(), typed_scores=True)
     direct = sentiment.score_raw_reviews(spark, base)
     assert _multiset(chained, SCORED_FIELDS) == _multiset(direct, SCORED_FIELDS)
+
+
+def test_served_table_tells_empty_months_from_missing_ones(spark):
+    path = f"{_fresh()}/served"
+    rows = [("1", ""), ("2", None), ("3", "2024-01-05")]
+    (spark.createDataFrame(rows, "col_index string, flight_date string").selectExpr("*", "substr(flight_date, 1, 7) AS flight_month")
+     .write.partitionBy("flight_month").parquet(path))
+    served = streams.served_table(spark, path, "transformed")
+    assert {r.col_index: r.flight_month for r in served.collect()} == {"1": "", "2": None, "3": "2024-01"}
