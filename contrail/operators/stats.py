@@ -137,10 +137,12 @@ def top_terms(df: DataFrame, terms: DataFrame, group: str, text_col: str, n: int
     return ranked.select(group, "rank", "term", "reviews")
 
 
-def term_coverage(df: DataFrame, terms: DataFrame, group: str, text_col: str) -> DataFrame:
-    """Per group: word tokens, how many of them are among ``terms`` (column ``term``), and that share."""
-    known = terms.select("term").distinct().withColumn("known", F.lit(True))
-    out = word_counts(df, group, text_col).join(known, "term", "left").groupBy(group).agg(
+def term_coverage(df: DataFrame, terms: DataFrame, group: str, text_col: str, per_group: bool = False) -> DataFrame:
+    """Per group: word tokens, how many of them are among ``terms`` (column ``term``), and that share. With
+    ``per_group``, a term counts only for the group that ``terms`` lists it with."""
+    keys = [group, "term"] if per_group else ["term"]
+    known = terms.select(*keys).distinct().withColumn("known", F.lit(True))
+    out = word_counts(df, group, text_col).join(known, keys, "left").groupBy(group).agg(
         F.coalesce(F.sum(F.when(F.col("term").isNotNull(), F.col("n"))), F.lit(0)).alias("tokens"),
-        F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("lexicon_tokens"))
-    return out.withColumn("coverage", F.when(F.col("tokens") > 0, F.col("lexicon_tokens") / F.col("tokens")))
+        F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("covered"))
+    return out.withColumn("coverage", F.when(F.col("tokens") > 0, F.col("covered") / F.col("tokens")))

@@ -143,7 +143,8 @@ def translate(df: DataFrame, backend, codes: Mapping[str, str], memory: DataFram
     """Add ``out_col``: the English text of each row (see the module notes).
 
     The distinct (language, text) pairs that the memory lacks go to the backend once.
-    Rows then join the memory and the fresh translations on the same keys, so the second
+    Rows of these languages then join the memory and the fresh translations on the same keys,
+    all others are passed by without a shuffle. The second
     join reuses the first one's partitioning; adaptive execution splits a key that holds
     a large share of the rows (a stock phrase) and broadcasts a side found to be small.
     """
@@ -158,7 +159,8 @@ def translate(df: DataFrame, backend, codes: Mapping[str, str], memory: DataFram
         pairs = pairs.join(memory.select("language", "text"), ["language", "text"], "left_anti")
     fresh = backend.translate(pairs).select(F.col("language").alias("_fl"), F.col("text").alias("_ft"),
                                             F.col("translation").alias("_fresh"))
-    joined = routed
+    needed = F.col("_code").isNotNull() & text.isNotNull()
+    joined = routed.where(needed)
     found = F.col("_fresh")
     if memory is not None:
         memo = memory.select(F.col("language").alias("_ml"), F.col("text").alias("_mt"), F.col("translation").alias("_memo"))
@@ -166,7 +168,9 @@ def translate(df: DataFrame, backend, codes: Mapping[str, str], memory: DataFram
         found = F.coalesce(F.col("_memo"), found)
     joined = joined.join(fresh, (lang == F.col("_fl")) & (text == F.col("_ft")), "left")
     out = joined.withColumn(out_col, resolve_translation(lang, text, F.col("_code"), found))
-    return out.drop("_code", "_ml", "_mt", "_memo", "_fl", "_ft", "_fresh")
+    others = routed.where(~needed).withColumn(
+        out_col, resolve_translation(lang, text, F.col("_code"), F.lit(None).cast("string")))
+    return out.drop("_code", "_ml", "_mt", "_memo", "_fl", "_ft", "_fresh").unionByName(others.drop("_code"))
 
 
 def merge_translation_memory(memory: DataFrame, fresh: DataFrame) -> DataFrame:

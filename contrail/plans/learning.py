@@ -42,4 +42,4 @@ def learn_term_polarity(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     weights = term_polarity(_labelled(spark, base), "text_translated", "sentiment_result", POSITIVE, NEGATIVE, "polarity")
     lexicon = t.table("lexicon").select("term", (F.col("polarity_milli") / 1000.0).alias("lexicon_polarity"))
-    return weights.join(F.broadcast(lexicon.dropDuplicates(["term"])), "term", "left")
+    return weights.join(lexicon.dropDuplicates(["term"]), "term", "left")

@@ -163,4 +163,4 @@ def lexicon_coverage_by_airline(spark: SparkSession, base: str) -> DataFrame:
     knows, and that share; a low share means 'Neutral' often stands for 'not scored'."""
     t = tables(spark, base)
     scored = scored_reviews(t).where(F.col("text_translated") != F.lit(NOT_TRANSLATED))
-    return stats.term_coverage(scored, t.table("lexicon"), "airline", "text_translated")
+    return stats.term_coverage(scored, t.table("lexicon"), "airline", "text_translated").withColumnRenamed("covered", "lexicon_tokens")
