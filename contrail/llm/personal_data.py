@@ -105,6 +105,10 @@ def spans_column(text: str) -> Column:
     return F.arrow_udf(find, "array<struct<start: int, end: int, kind: string>>")(text)
 
 
+def _of_kind(spans: Column | str, *kinds: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -116,8 +120,7 @@ def personal_data_report(spark: SparkSession, base: str) -> DataFrame:
     lists web addresses and account numbers.
     """
     found = read_table(spark, base, "documents").select("doc_id", spans_column("text").alias("found"))
-    of_kind = {kind: F.filter("found", lambda s, kind=kind: s["kind"] == kind) for kind in KINDS}
     return found.select(
-        "doc_id", *(F.size(of_kind[kind]).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
-        F.sha2(_listed(F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))), 256).alias("base_sha256"),
+        "doc_id", *(F.size(_of_kind("found", kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(_listed(_of_kind("found", *BASE_KINDS)), 256).alias("base_sha256"),
         _listed(F.col("found")).alias("spans"))

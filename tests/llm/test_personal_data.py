@@ -1,3 +1,4 @@
+import hashlib
 import re
 
 import pytest
@@ -5,7 +6,7 @@ from corpus import SCHEMA, documents
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from contrail.llm.personal_data import BASE_KINDS, find_spans, luhn, spans_column
+from contrail.llm.personal_data import BASE_KINDS, find_spans, luhn, personal_data_report, spans_column
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -36,3 +37,20 @@ def test_null_empty_and_long_texts(spark):
     rows = documents(spark, texts).select("doc_id", spans_column("text").alias("found")).orderBy("doc_id").collect()
     assert [len(r.found) for r in rows] == [0, 0, 1, 0]
     assert spark.createDataFrame([], SCHEMA).select(spans_column("text")).collect() == []
+
+
+def test_report_counts_and_digests_finds(spark, tmp_path):
+    # Made-up addresses and numbers.
+    texts = [None, "", "nothing here", "mail a.b@c.example or d@e.example, call +44 20 7946 0958",
+             "from 10.0.0.1 and 999.1.1.1, card 4111 1111 1111 1111, see https://a.example/x", "a@b.example"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = {r.doc_id: r for r in personal_data_report(spark, str(tmp_path)).collect()}
+    assert len(report) == len(texts)
+    for doc_id, text in enumerate(texts, 1):
+        found = sorted((m.start(), BASE_KINDS.index(kind), m.end()) for kind, p in PATTERNS.items()
+                       for m in re.finditer(p, text or "") if valid(kind, m[0]))
+        listed = ",".join(f"{BASE_KINDS[kind]}:{start}:{end}" for start, kind, end in found)
+        row = report[doc_id]
+        assert [row[f"n_{kind}"] for kind in BASE_KINDS] == [sum(k == i for _, k, _ in found) for i in range(4)]
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(listed.split(",")) <= set(row.spans.split(","))
