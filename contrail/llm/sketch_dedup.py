@@ -2,7 +2,8 @@
 
 A sketch keeps the least shingle hashes of a text. Similar texts share most of them, so each text is listed
 under its rarest retained values, just as many as similar texts cannot all miss. Lists generate candidates, the
-sketch of the union estimates their similarity, and exact Jaccard similarity of the whole texts decides.
+sketch of the union estimates their similarity, and exact Jaccard similarity of the whole texts decides. Texts of
+a long list that no link has joined by then are compared with the whole list.
 """
 
 from __future__ import annotations
@@ -15,12 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.words import Texts, windows
-from contrail.operators.links import components
+from contrail.operators.links import components, first_pairs, likely_apart, links_apart
 from contrail.session import saved
 from contrail.sources.tables import read_table
 
 SKETCH = 32
-SHORT_LIST = 24
 
 
 def shingle_sets(texts: Texts, length: int) -> list[np.ndarray]:
@@ -52,21 +52,17 @@ def _sketches(length: int):
     return sketch
 
 
-def _compare_lists(listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs from lists (``list``, ``doc_id``), and the rows of long lists.
-
-    Texts in a short list are all compared with each other, those in a long one with the text of least id in it.
-    """
-    sizes = listed.groupBy("list").agg(F.count("*").alias("texts"), F.min("doc_id").alias("first")).where("texts > 1")
-    rows = listed.join(sizes, "list")
-    short = rows.where(F.col("texts") <= SHORT_LIST).select("list", "doc_id")
-    pairs = short.alias("x").join(short.alias("y"), "list").where("x.doc_id < y.doc_id").select("x.doc_id", "y.doc_id")
-    long = rows.where(F.col("texts") > SHORT_LIST)
-    return pairs.unionAll(long.where("first < doc_id").select("first", "doc_id")).toDF("a", "b"), long
+def _sets(length: int):
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in Texts.blocks(batch.column("text")):
+                yield pa.record_batch({"node": batch.column("doc_id")[at],
+                                       "set": pa.array([s.view(np.int64) for s in shingle_sets(texts, length)], pa.list_(pa.int64()))})
+    return sets
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs (``a`` < ``b``) of ``sketches`` (``doc_id``, ``sketch``) that share a listed value.
+def candidate_pairs(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs (``a`` < ``b``) of ``sketches`` (``doc_id``, ``sketch``) to compare first, and the long lists.
 
     Two sets that are 85% alike share half of their retained values but for a chance of about one in a million,
     so the rarer half of each sketch, and one more, is listed. Long lists are also split by the next listed
@@ -77,12 +73,12 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     # Values of one text only are the rarest; they use up places first, without being listed.
     own = Window.partitionBy("doc_id")
     rank = F.row_number().over(own.orderBy("texts", "list")) + F.col("size") - F.count("*").over(own)
-    listed = (values.join(common, "list").withColumn("rank", rank)
+    listed = (values.join(common, "list").withColumn("rank", rank).withColumn("common", F.sum("texts").over(own))
               .where(F.col("rank") <= F.col("size") - F.ceil(F.col("size") / 2) + 1))
-    pairs, long = _compare_lists(saved(listed.select("list", "doc_id", "rank"), "sketches"))
-    following = F.lead("list").over(own.orderBy("rank"))
-    closer, _ = _compare_lists(long.select(F.xxhash64("list", following).alias("list"), "doc_id"))
-    return pairs.unionAll(closer).distinct()
+    pairs, long = first_pairs(saved(listed.select("list", F.col("doc_id").alias("node"), "rank", "common"), "sketches"))
+    following = F.lead("list").over(Window.partitionBy("node").orderBy("rank"))
+    closer, _ = first_pairs(long.select(F.xxhash64("list", following).alias("list"), "node", "common"))
+    return pairs.unionAll(closer).distinct(), long.select("list", "node")
 
 
 def union_estimate(one: Column, other: Column) -> Column:
@@ -121,13 +117,17 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
     same = ["n_shingles", "sum", "xor"]
     groups = saved(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same)
                    .agg(F.min(F.struct("doc_id", "sketch")).alias("first")).select(*same, "first.*"), "sketches")
-    pairs = candidate_pairs(groups.select("doc_id", "sketch"))
+    pairs, long = candidate_pairs(groups.select("doc_id", "sketch"))
     sketch = groups.select("doc_id", "sketch")
     likely = saved(pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
               .where(union_estimate(F.col("sketch_a"), F.col("sketch_b")) >= 0.5).select("a", "b"), "pairs")
     links = saved(likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
              .where(F.arrow_udf(_alike(percent, length), "boolean")("text_a", "text_b")).select("a", "b"), "links")
     labels = components(links)
+    # Half of two full sketches in common is a third of their values taken together.
+    likely = saved(likely_apart(long, labels, sketch.toDF("node", "set"), 33), "pairs")
+    apart = texts.join(likely.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets(length), "node long, set array<long>")
+    labels = components(labels.toDF("a", "b").unionAll(links_apart(likely, labels, apart, percent)))
     component = F.coalesce("label", "first", "doc_id")
     return (sketches.join(groups.select(*same, F.col("doc_id").alias("first")), same, "left").join(labels.withColumnRenamed("node", "first"), "first", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))

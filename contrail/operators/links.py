@@ -4,10 +4,18 @@ Clusters are connected components, found by alternating two star operations: eve
 neighbours, then its smaller ones, on the least node it knows. Links shrink to one star per component in a number
 of rounds that grows with the logarithm of the longest chain. A node with very many links is never gathered
 in one task: its least neighbour is aggregated map-side, and adaptive execution can split the join.
+
+Similar texts are looked for in lists of texts that share a key. A short list is compared pair by pair. A long one
+is first compared with its most central text; then only texts that are still apart are compared, in blocks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +23,9 @@ from contrail.functions import literals as lit
 from contrail.functions.text import WORD_PATTERN
 from contrail.session import ensure_checkpoint_dir, saved
 
+SHORT_LIST = 24
+BLOCK = 256
+
 
 def components(links: DataFrame) -> DataFrame:
     """(``node``, ``label``) for every node of ``links`` (``a``, ``b``) that is not the least of its component;
@@ -46,6 +57,100 @@ def connected_components(memberships: DataFrame, node: str = "node", key: str =
             .select("node", F.coalesce("label", "node").alias("label")))
 
 
+def first_pairs(listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (``a`` < ``b``) to compare first from lists (``list``, ``node``, ``common``), and the rows of long lists.
+
+    Nodes of a short list all meet each other, those of a long one its node with the most in ``common`` with others:
+    an original has more in common with its copies than they have with each other.
+    """
+    sizes = listed.groupBy("list").agg(F.count("*").alias("nodes"), F.max_by("node", "common").alias("leader")).where("nodes > 1")
+    rows = listed.join(sizes, "list")
+    short = rows.where(F.col("nodes") <= SHORT_LIST).select("list", "node")
+    pairs = short.alias("x").join(short.alias("y"), "list").where("x.node < y.node").select("x.node", "y.node")
+    long = rows.where(F.col("nodes") > SHORT_LIST)
+    led = long.where("node != leader").select(F.least("node", "leader"), F.greatest("node", "leader"))
+    return pairs.unionAll(led).toDF("a", "b"), long.drop("nodes", "leader")
+
+
+def _alike(table: pa.Table, percent: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row that is ``apart``, the other rows of a block whose sets have ``percent`` of all values in common."""
+    sets = table.column("set").combine_chunks()
+    ends = sets.offsets.to_numpy() - sets.offsets[0].as_py()
+    size = np.diff(ends)
+    different, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    apart = table.column("apart").to_numpy()
+    listed = np.flatnonzero(~apart)
+    inside = codes[np.repeat(~apart, size)]
+    starts = np.cumsum(size[listed]) - size[listed]
+    held = np.zeros(len(different), np.int32)
+    for i in np.flatnonzero(apart) if len(listed) else ():
+        own = codes[ends[i]:ends[i + 1]]
+        held[own] = 1
+        shared = np.add.reduceat(held[inside], starts)
+        held[own] = 0
+        yield i, listed[100 * shared >= percent * (size[i] + size[listed] - shared)]
+
+
+def _compare_apart(lists: DataFrame, labels: DataFrame, sets: DataFrame, block: int, schema: str,
+                   compare: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """``compare`` for blocks in which each node outside the largest component of its list meets the whole list."""
+    rows = (lists.select("list", "node").join(labels, "node", "left")
+            .select("list", "node", F.xxhash64(F.coalesce("label", "node")).alias("component")))
+    sizes = (rows.groupBy("list", "component").agg(F.count("*").alias("nodes")).groupBy("list")
+             .agg(F.max_by("component", "nodes").alias("largest"), F.sum("nodes").alias("all"), F.max("nodes").alias("joined"))
+             .where("joined < all")
+             .select("list", "largest", F.ceil((F.col("all") - F.col("joined")) / block).alias("m"), F.ceil(F.col("all") / block).alias("n")))
+    rows = saved(rows.join(sizes, "list"), "apart")
+    dealt = F.xxhash64("node")
+    apart = rows.where("component != largest").select(
+        "list", "node", "component", F.lit(True).alias("apart"), F.pmod(dealt, "m").alias("x"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("y"))
+    whole = rows.select(
+        "list", "node", "component", F.lit(False).alias("apart"), F.explode(F.sequence(F.lit(0), F.col("m") - 1)).alias("x"), F.pmod(dealt, "n").alias("y"))
+    return apart.unionAll(whole).join(sets, "node").groupBy("list", "x", "y").applyInArrow(compare, schema)
+
+
+def likely_apart(lists: DataFrame, labels: DataFrame, sketches: DataFrame, percent: float) -> DataFrame:
+    """The rows of ``lists`` whose sketch (``node``, ``set``) is like that of a node of the same list in another component."""
+    def compare(table: pa.Table) -> pa.Table:
+        component = table.column("component").to_numpy()
+        likely = np.zeros(len(table), bool)
+        for i, others in _alike(table, percent):
+            others = others[component[others] != component[i]]
+            likely[others] = True
+            likely[i] |= len(others) > 0
+        return table.select(["list", "node"]).filter(pa.array(likely))
+
+    return _compare_apart(lists, labels, sketches, 8 * BLOCK, _schema(lists, "list", "node"), compare).distinct()
+
+
+def links_apart(lists: DataFrame, labels: DataFrame, sets: DataFrame, percent: float) -> DataFrame:
+    """The links (``a``, ``b``) that join all nodes of a list with similar sets, where ``labels`` do not do so yet.
+
+    ``lists`` holds (``list``, ``node``), ``labels`` the components so far and ``sets`` (``node``, ``set``). Two nodes
+    are linked if at least ``percent`` of the values of their sets, taken together, are in both. A block gives one link
+    for each two components that it joins, however many of their nodes are alike.
+    """
+    def compare(table: pa.Table) -> pa.Table:
+        component = table.column("component").to_numpy().copy()
+        a, b = [], []
+        for i, others in _alike(table, percent):
+            others = others[component[others] != component[i]]
+            joined, first = np.unique(component[others], return_index=True)
+            a += [i] * len(first)
+            b += others[first].tolist()
+            if len(joined):
+                component[np.isin(component, joined)] = component[i]
+        node = table.column("node")
+        return pa.table({"a": pc.take(node, pa.array(a, pa.int64())), "b": pc.take(node, pa.array(b, pa.int64()))})
+
+    kind = lists.schema["node"].dataType.simpleString()
+    return _compare_apart(lists, labels, sets, BLOCK, f"a {kind}, b {kind}", compare)
+
+
+def _schema(df: DataFrame, *names: str) -> str:
+    return ", ".join(f"{name} {df.schema[name].dataType.simpleString()}" for name in names)
+
+
 def with_shingles(df: DataFrame, text_col: str, shingle: int = 3, out_col: str = "shingles") -> DataFrame:
     """Add the distinct hashed word ``shingle``-grams of ``text_col``. A text with fewer words has one shingle, its
     whole word sequence; a text without words has NULL. The generator keeps the word array computed once per row."""

@@ -1,3 +1,5 @@
+import random
+
 from corpus import SCHEMA, documents, odd_texts, words
 
 from contrail.llm.sketch_dedup import drop_near_duplicates, near_duplicates
@@ -29,6 +31,26 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     assert got == expected(texts, 3, 85)
 
 
+def changed(text, seed, n):
+    """``text`` with ``n`` words replaced by made-up ones."""
+    pick = random.Random(seed)
+    text = list(text)
+    for at in pick.sample(range(len(text)), n):
+        text[at] = f"new{pick.randrange(10**6)}"
+    return text
+
+
+def test_copies_of_an_original_in_the_middle_are_one_group(spark):
+    original = words(9, 200)
+    copies = [changed(original, i, 3 + i % 3) for i in range(120)]
+    second = changed(original, 500, 14)
+    others = [changed(second, i, 3 + i % 3) for i in range(600, 660)]
+    texts = [" ".join(t) for t in [*copies[:60], original, *others[:30], second, *copies[60:], *others[30:]]]
+    want = expected(texts, 3, 85)
+    assert len({component for _, component in want.values()}) < 10
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(spark, texts), 3, 85).collect()} == want
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(words(7, 150))
     docs = documents(spark, [text, text + " end", "other text", None, None])
