@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import literals as lit
@@ -174,22 +174,24 @@ def near_duplicate_groups(df: DataFrame, text_col: str, node: Column, bands: int
     """(node, label, group_size, text) for rows whose texts are near copies of another row's, linked transitively;
     ``label`` is the group's least node. Texts without words belong to no group.
 
-    Each different text is sketched once. Texts that share a MinHash band are compared with one of them, another
-    in every band, and linked if their shingle sets have a Jaccard similarity of ``similarity`` or more. So a band
-    that many texts share costs one comparison per text, never all pairs.
+    Each different text is sketched once. Texts that share a MinHash band are linked if their shingle sets have a
+    Jaccard similarity of ``similarity`` or more. In a band that many texts share, all are compared with the most
+    central one, and with each other only as far as they are still apart.
     """
     nodes = df.select(node.alias("node"), F.col(text_col).alias("text"))
     different = nodes.where("text IS NOT NULL").groupBy("text").agg(F.min("node").alias("first"))
     texts = saved(with_shingles(different, "text", shingle).where("shingles IS NOT NULL"), "shingled_texts")
-    keyed = texts.select("first", F.explode(band_keys("shingles", bands, rows)).alias("key"))
-    leaders = keyed.groupBy("key").agg(F.min_by("first", F.xxhash64("first", "key")).alias("leader"))
-    pairs = (keyed.join(leaders, "key").where("first != leader")
-             .select(F.greatest("first", "leader").alias("a"), F.least("first", "leader").alias("b")).distinct())
+    keyed = texts.select("first", F.explode(band_keys("shingles", bands, rows)).alias("list"))
+    shared_keys = keyed.groupBy("list").agg(F.count("*").alias("texts")).where("texts > 1")
+    common = F.sum("texts").over(Window.partitionBy("first"))
+    pairs, long = first_pairs(saved(keyed.join(shared_keys, "list").select("list", F.col("first").alias("node"), common.alias("common")), "bands"))
     sets = texts.select("first", "shingles")
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    alike = (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+    alike = (pairs.distinct().join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
              .where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)))
-    labels = texts.select("text", F.col("first").alias("node")).join(components(alike.select("a", "b")), "node", "left")
+    joined = components(alike.select("a", "b"))
+    joined = components(joined.toDF("a", "b").unionAll(links_apart(long, joined, sets.toDF("node", "set"), 100 * similarity)))
+    labels = texts.select("text", F.col("first").alias("node")).join(joined, "node", "left")
     grouped = nodes.join(labels.select("text", F.coalesce("label", "node").alias("label")), "text")
     sizes = grouped.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return grouped.join(sizes.where(F.col("group_size") >= 2), "label").select("node", "label", "group_size", "text")

@@ -135,6 +135,20 @@ def test_near_duplicates_need_similar_texts(spark):
     assert out == {100: (100, 2), 101: (100, 2)}
 
 
+def test_edited_copies_of_one_text_are_one_group(spark):
+    import random
+
+    from contrail.operators.links import near_duplicate_groups
+    # Made-up texts: an original in the middle of its copies, each with three other words far from the text's ends.
+    pick = random.Random(5)
+    original = [f"w{i}" for i in range(200)]
+    texts = [[f"x{pick.randrange(10**6)}" if i in (20 + k % 30, 80 + k % 37, 150 + k % 41) else w for i, w in enumerate(original)] for k in range(120)]
+    texts.insert(60, original)
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id int, text string")
+    out = near_duplicate_groups(df, "text", F.struct("id"), shingle=5, similarity=0.8).collect()
+    assert {(r.node.id, r.label.id, r.group_size) for r in out} == {(i, 0, 121) for i in range(121)}
+
+
 def test_lookup_with_and_without_negative_filter(spark, base):
     from contrail.plans import lookup
     only = lookup.lookup_negative_reviews(spark, base, "Nimbus Airways%", "2024")
