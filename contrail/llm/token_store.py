@@ -1,4 +1,4 @@
-"""Token ids in ORC files, sorted by document id.
+"""Token ids in ORC files, sorted by document id or in another order, such as that of training.
 
 ORC keeps integers run-length encoded in stripes, each with a row index and a Bloom filter on the document
 id: many tasks can read the stripes of one file, and a lookup by id skips nearly all of them.
@@ -100,15 +100,17 @@ def token_ids(text: str, tokenizer_json: str, end_id: int = END_ID) -> Column:
     return F.arrow_udf(encode, "array<int>")(text)
 
 
-def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: int = END_ID) -> None:
-    """Write (``doc_id``, ``shard``, ``tokens``) for every row of ``documents`` to the new folder ``path``.
+def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: int = END_ID, order: str = "doc_id") -> None:
+    """Write (``doc_id``, ``shard``, ``tokens``) and the column ``order`` for every row of ``documents`` to the new
+    folder ``path``.
 
-    Shards hold ranges of ids, so shard by shard the files are in ascending order of id, null first. Rows
-    that share an id stay together, ordered by a hash of their text.
+    Shards hold ranges of ``order``, so shard by shard the files are in its ascending order, null first. Rows
+    that share a value stay together, ordered by a hash of their text.
     """
-    (documents.select("doc_id", "text").repartitionByRange("doc_id", F.xxhash64("text"))
-     .sortWithinPartitions("doc_id", F.xxhash64("text"))
-     .select("doc_id", F.spark_partition_id().alias("shard"), token_ids("text", tokenizer_json, end_id).alias("tokens"))
+    columns = list(dict.fromkeys(["doc_id", order]))
+    (documents.select(*columns, "text").repartitionByRange(order, F.xxhash64("text"))
+     .sortWithinPartitions(order, F.xxhash64("text"))
+     .select(*columns, F.spark_partition_id().alias("shard"), token_ids("text", tokenizer_json, end_id).alias("tokens"))
      .write.options(**ORC_OPTIONS).orc(path))
 
 
@@ -118,31 +120,32 @@ def _crc32(tokens: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())
 
 
-def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """(``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``) of every document in a folder of token files.
+def read_index(spark: SparkSession, path: str, order: str = "doc_id") -> DataFrame:
+    """(``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``) of every document in a folder of token files
+    written by ``order``.
 
     ``start`` counts the ids of all documents before it. Sums run within a shard; only one total per shard
     meets in a single task.
     """
-    rows = spark.read.orc(path).select("doc_id", "shard", F.size("tokens").cast("long").alias("n_tokens"),
+    rows = spark.read.orc(path).select(*dict.fromkeys(["doc_id", order]), "shard", F.size("tokens").cast("long").alias("n_tokens"),
                                        F.arrow_udf(_crc32, "long")("tokens").alias("ids_crc32"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     totals = (spark.read.orc(path).groupBy("shard").agg(F.sum(F.size("tokens")).alias("total"))
               .select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("shard_start")))
-    within = Window.partitionBy("shard").orderBy("doc_id", "ids_crc32", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("shard").orderBy(order, "ids_crc32", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
     return rows.join(totals, "shard").select(
         "doc_id", (F.col("shard_start") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))).alias("start"),
         "n_tokens", "ids_crc32")
 
 
-def export_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write the tokens of ``documents`` below the shared folder and return the index read from the files."""
+def export_tokens(documents: DataFrame, tokenizer_dir: str | None = None, order: str = "doc_id") -> DataFrame:
+    """Write the tokens of ``documents`` by ``order`` below the shared folder and return the index read from the files."""
     spark = documents.sparkSession
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         tokenizer_json = file.read()
     path = run_dir(spark, "tokens")
-    write_tokens(documents, path, tokenizer_json)
-    return read_index(spark, path)
+    write_tokens(documents, path, tokenizer_json, order=order)
+    return read_index(spark, path, order)
 
 
 def exported_documents(spark: SparkSession, base: str) -> DataFrame:

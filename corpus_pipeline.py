@@ -7,6 +7,7 @@ what a stage returns below the shared folder and reads it back, so a lost execut
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.llm import decontamination, mixing, quality_votes, sketch_dedup, token_store
 from contrail.session import run_dir
@@ -34,8 +35,13 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place and checksum of each document in the token files."""
-    return token_store.export_tokens(docs)
+    """Place and checksum of each document in the token files, which keep the order of the files of ``docs``.
+
+    Part files are numbered in the order of their rows.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    place = F.struct(part.alias("part"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return token_store.export_tokens(docs.select("doc_id", "text", place.alias("place")), order="place")
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import pytest
 from corpus import SCHEMA, documents, odd_texts, words
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from contrail.llm.mixing import mix, plan_mix
 from contrail.llm.token_store import TOKENIZER_FILE, export_tokens
 
@@ -50,3 +51,13 @@ def test_tokens_read_back_as_encoded(spark):
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     assert export_tokens(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_token_files_keep_the_training_order(spark, tmp_path):
+    mix(documents(spark, [" ".join(words(i, 5 + i % 40)) for i in range(200)])).write.parquet(f"{tmp_path}/mixed")
+    mixed = spark.read.parquet(f"{tmp_path}/mixed")
+    in_order = [r.doc_id for file in sorted(tmp_path.glob("mixed/part-*")) for r in spark.read.parquet(str(file)).collect()]
+    assert in_order != sorted(in_order)
+    index = corpus_pipeline.token_files(spark, mixed, "").orderBy("start").collect()
+    assert [r.doc_id for r in index] == in_order
+    assert index[0].start == 0 and all(a.start + a.n_tokens == b.start for a, b in zip(index, index[1:], strict=False))
