@@ -38,8 +38,8 @@ def train_review_sentiment_classifier(spark: SparkSession, base: str) -> DataFra
 def learn_term_polarity(spark: SparkSession, base: str) -> DataFrame:
     """Per English word of the labelled reviews: how often it occurs in positive and
     negative ones, a log-odds weight, the mean polarity, and the lexicon's polarity for
-    comparison (NULL for words the lexicon lacks: candidates to add)."""
+    comparison (NULL for words the lexicon lacks: candidates to add). Rare words are included; ``reviews`` tells them."""
     t = tables(spark, base)
-    weights = term_polarity(_labelled(spark, base), "text_translated", "sentiment_result", POSITIVE, NEGATIVE, "polarity")
+    weights = term_polarity(_labelled(spark, base), "text_translated", "sentiment_result", POSITIVE, NEGATIVE, "polarity", min_reviews=1)
     lexicon = t.table("lexicon").select("term", (F.col("polarity_milli") / 1000.0).alias("lexicon_polarity"))
     return weights.join(lexicon.dropDuplicates(["term"]), "term", "left")

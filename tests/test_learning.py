@@ -24,3 +24,8 @@ def test_term_polarity_signs(spark):
     df = spark.createDataFrame(data, "t string, y string, p double")
     out = {r.term: r.log_odds for r in term_polarity(df, "t", "y", "Positive", "Negative", "p").collect()}
     assert out["awful"] < 0 < out["lovely"]
+
+
+def test_learned_terms_include_rare_words(spark, small_base):
+    from contrail.plans.learning import learn_term_polarity
+    assert learn_term_polarity(spark, small_base).where("reviews = 1").count() > 0
