@@ -100,14 +100,10 @@ def _due(turn: Column | int) -> Column:
 def mix(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` as often as the mix takes them, in training order.
 
-    Each source has one row of which the mix takes only the first words; they are joined by single spaces.
+    Texts stay whole: the row in which a source reaches its target is taken if at least half of it is due.
     """
-    last = F.col("turn") == F.col("whole")
-    part = F.array_join(F.slice(F.regexp_extract_all("document.text", F.lit(WORD), F.lit(0)), 1, F.col("rest").cast("int")), " ")
-    taken = (plan_mix(documents).withColumn("times", F.col("whole") + (F.col("rest") > 0).cast("int")).where("times > 0 AND size > 0")
+    taken = (plan_mix(documents).withColumn("times", F.col("whole") + (2 * F.col("rest") >= F.col("size")).cast("int")).where("times > 0 AND size > 0")
              .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
-             .withColumn("document", F.when(last & (F.col("rest") < F.col("size")), F.col("document").withField("text", part))
-                         .otherwise(F.col("document")))
              .withColumn("position", position(_due(F.col("turn")), F.col("from_rate"))))
     return (taken.select("position", "document").repartitionByRange("position", "document.doc_id")
             .sortWithinPartitions("position", "document.doc_id").select("document.*"))

@@ -29,6 +29,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _URL = re.compile(r"[^\s<>\"'\[\]{}|\\^`]+")
+_LETTER = re.compile(r"[^\W_]")
 _ACCOUNT = re.compile(r"(?: (?:number|no|nr))?[.:# =-]{0,3}([A-Za-z]{0,4}[0-9](?:[ -]?[0-9A-Z]){4,33})(?![0-9A-Za-z])")
 
 
@@ -43,8 +44,8 @@ class Span(NamedTuple):
 @cache
 def _automaton() -> ahocorasick.Automaton:
     anchors = ahocorasick.Automaton()
-    for anchor, kind in [("@", "email"), ("+", "phone"), *((scheme, "url") for scheme in SCHEMES),
-                         *((form, "account") for cue in CUES for form in (cue, cue.upper(), cue.capitalize()))]:
+    for anchor, kind in [("@", "email"), ("+", "phone"), *((form, kind) for cues, kind in ((SCHEMES, "url"), (CUES, "account"))
+                                                           for cue in cues for form in (cue, cue.upper(), cue.capitalize()))]:
         anchors.add_word(anchor, (len(anchor), kind))
     anchors.make_automaton()
     return anchors
@@ -85,12 +86,13 @@ def find_spans(text: str) -> list[Span]:
         elif kind == "url" and (found := _URL.match(text, after)):
             end = after + len(found[0].rstrip(".,;:!?)"))
             span = Span(first, end, kind) if end > after else None
-        elif kind == "account" and (found := _ACCOUNT.match(text, after)) and len(_digits(found[1])) >= 5:
+        elif (kind == "account" and not _LETTER.match(text, max(first - 1, 0), first)
+              and (found := _ACCOUNT.match(text, after)) and len(_digits(found[1])) >= 5):
             span = Span(*found.span(1), kind)
         if span:
             ends[kind] = span.end
             spans.append(span)
-    spans += (Span(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")))
+    spans += (Span(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p := part.lstrip("0")) <= 3 and int(p or "0") <= 255 for part in m[0].split(".")))
     spans += (Span(*m.span(), "card") for m in _CARD.finditer(text)
               if len(m[0]) >= 12 and 12 <= len(d := _digits(m[0])) <= 19 and luhn(d))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contrail.llm.columns import spare_name
 from contrail.llm.words import Texts, windows
 from contrail.operators.links import components, first_pairs, likely_apart, links_apart
 from contrail.session import saved
@@ -125,7 +126,9 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
              .where(F.arrow_udf(_alike(percent, length), "boolean")("text_a", "text_b")).select("a", "b"), "links")
     labels = components(links)
     # Half of two full sketches in common is a third of their values taken together.
-    likely = saved(likely_apart(long, labels, sketch.toDF("node", "set"), 33), "pairs")
+    sized = long.join(groups.select(F.col("doc_id").alias("node"), F.size("sketch").alias("size")), "node")
+    likely = saved(likely_apart(sized, labels, sketch.toDF("node", "set"), 33)
+                   .join(groups.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")), "node"), "pairs")
     apart = texts.join(likely.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets(length), "node long, set array<long>")
     labels = components(labels.toDF("a", "b").unionAll(links_apart(likely, labels, apart, percent)))
     component = F.coalesce("label", "first", "doc_id")
@@ -136,11 +139,12 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each group of near duplicates: at least 80% common runs of five words.
 
-    Rows that share an id are one document, of which one row stays. Rows without an id all stay.
+    Rows are told apart by id and text: unlike texts that share an id, or have none, all stay, and equal rows are copies.
     """
-    kept = near_duplicates(documents).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    named = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(documents.where("doc_id IS NULL"))
+    key = spare_name(documents, "key")
+    keyed = documents.withColumn(key, F.xxhash64("doc_id", "text"))
+    kept = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

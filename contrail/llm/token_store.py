@@ -10,6 +10,7 @@ import os
 import zlib
 from collections.abc import Iterable
 from functools import cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from contrail.sources.tables import read_table
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 400_000
+JOINED_WORDS = 50
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.create.index": "true", "orc.row.index.stride": "1000",
                "orc.stripe.size": str(16 << 20), "compression": "zstd"}
 _IS_SIGN = np.isin(np.arange(256), list(b".,;:!?#*$%&"))
@@ -50,11 +52,21 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.ids: dict[str, bytes] = {}
+        # A token of its own between white space, so its id tells the words of a joined text apart.
+        (self.bar_id,) = self.tokenizer.encode("|", add_special_tokens=False).ids
 
     def learn(self, words: Iterable[str]) -> None:
+        """Remember the ids of new words. Joined by bars, many words take one call; those with a bar have their own."""
         new = [word for word in words if word not in self.ids]
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.ids[word] = np.array(encoded.ids, np.int32).tobytes()
+        plain = [word for word in new if "|" not in word]
+        joined = [" | ".join([*plain[i:i + JOINED_WORDS], ""]) for i in range(0, len(plain), JOINED_WORDS)]
+        found = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(found), np.int32)
+        data, ends = flat.tobytes(), 4 * np.flatnonzero(flat == self.bar_id)
+        self.ids.update(zip(plain, (data[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())), strict=True))
+        for word in new if len(plain) < len(new) else ():
+            if "|" in word:
+                self.ids[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.int32).tobytes()
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block with ``end_id`` after each, and the number of ids of each text."""
@@ -66,7 +78,8 @@ class WordEncoder:
         coded = words.dictionary_encode()
         different, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.ids) > CACHED_WORDS:
-            self.ids.clear()
+            for word in list(islice(self.ids, CACHED_WORDS // 2)):
+                del self.ids[word]
         self.learn(different)
         known = [self.ids[word] for word in different]
         table = np.frombuffer(b"".join(known), np.int32)
@@ -101,16 +114,16 @@ def token_ids(text: str, tokenizer_json: str, end_id: int = END_ID) -> Column:
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: int = END_ID, order: str = "doc_id") -> None:
-    """Write (``doc_id``, ``shard``, ``tokens``) and the column ``order`` for every row of ``documents`` to the new
-    folder ``path``.
+    """Write (``doc_id``, ``shard``, ``place``, ``n_tokens``, ``tokens``) for every row of ``documents`` to the new folder ``path``.
 
     Shards hold ranges of ``order``, so shard by shard the files are in its ascending order, null first. Rows
-    that share a value stay together, ordered by a hash of their text.
+    that share a value stay together, ordered by a hash of their text. ``place`` rises from row to row.
     """
-    columns = list(dict.fromkeys(["doc_id", order]))
-    (documents.select(*columns, "text").repartitionByRange(order, F.xxhash64("text"))
+    (documents.select(*dict.fromkeys(["doc_id", order]), "text").repartitionByRange(order, F.xxhash64("text"))
      .sortWithinPartitions(order, F.xxhash64("text"))
-     .select(*columns, F.spark_partition_id().alias("shard"), token_ids("text", tokenizer_json, end_id).alias("tokens"))
+     .select("doc_id", F.spark_partition_id().alias("shard"), F.monotonically_increasing_id().alias("place"),
+             token_ids("text", tokenizer_json, end_id).alias("tokens"))
+     .select("doc_id", "shard", "place", F.size("tokens").alias("n_tokens"), "tokens")
      .write.options(**ORC_OPTIONS).orc(path))
 
 
@@ -120,19 +133,23 @@ def _crc32(tokens: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())
 
 
-def read_index(spark: SparkSession, path: str, order: str = "doc_id") -> DataFrame:
-    """(``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``) of every document in a folder of token files
-    written by ``order``.
+def read_document(spark: SparkSession, path: str, doc_id: int) -> DataFrame:
+    """The ``tokens`` of one document. Its id reaches the scan, which skips stripes by their ranges and Bloom filters."""
+    return spark.read.orc(path).where(F.col("doc_id") == doc_id).select("tokens")
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """(``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``) of every document in a folder of token files.
 
     ``start`` counts the ids of all documents before it. Sums run within a shard; only one total per shard
     meets in a single task.
     """
-    rows = spark.read.orc(path).select(*dict.fromkeys(["doc_id", order]), "shard", F.size("tokens").cast("long").alias("n_tokens"),
+    rows = spark.read.orc(path).select("doc_id", "shard", "place", F.col("n_tokens").cast("long").alias("n_tokens"),
                                        F.arrow_udf(_crc32, "long")("tokens").alias("ids_crc32"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (spark.read.orc(path).groupBy("shard").agg(F.sum(F.size("tokens")).alias("total"))
+    totals = (spark.read.orc(path).groupBy("shard").agg(F.sum("n_tokens").alias("total"))
               .select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("shard_start")))
-    within = Window.partitionBy("shard").orderBy(order, "ids_crc32", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("shard").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return rows.join(totals, "shard").select(
         "doc_id", (F.col("shard_start") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))).alias("start"),
         "n_tokens", "ids_crc32")
@@ -145,7 +162,7 @@ def export_tokens(documents: DataFrame, tokenizer_dir: str | None = None, order:
         tokenizer_json = file.read()
     path = run_dir(spark, "tokens")
     write_tokens(documents, path, tokenizer_json, order=order)
-    return read_index(spark, path, order)
+    return read_index(spark, path)
 
 
 def exported_documents(spark: SparkSession, base: str) -> DataFrame:

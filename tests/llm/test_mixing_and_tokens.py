@@ -1,14 +1,16 @@
 import os
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 from corpus import SCHEMA, documents, odd_texts, words
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from contrail.llm.mixing import mix, plan_mix
-from contrail.llm.token_store import TOKENIZER_FILE, export_tokens
+from contrail.llm.token_store import TOKENIZER_FILE, export_tokens, read_document, read_index, write_tokens
 
 
 def targets(sizes):
@@ -38,7 +40,10 @@ def test_every_source_gives_its_target(spark):
         assert all(t <= 3 * r.size for t, r in zip(taken, own, strict=True))
     mixed = mix(docs)
     assert mixed.columns == docs.columns
-    assert abs(sum(len(r.text.split()) for r in mixed.collect()) - sum(sizes.values())) <= len(sizes)
+    mixed = mixed.collect()
+    assert {(r.doc_id, r.text) for r in mixed} <= {(r.doc_id, r.text) for r in docs.collect()}
+    for source, target in targets(sizes).items():
+        assert abs(sum(len(r.text.split()) for r in mixed if r.source == source) - target) <= 25
     assert mix(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
@@ -53,6 +58,32 @@ def test_tokens_read_back_as_encoded(spark):
     assert export_tokens(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_rows_that_share_an_id_have_their_own_place(spark, tmp_path):
+    tokenizer = (Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE).read_text(encoding="utf-8")
+    docs = spark.createDataFrame([(i // 5, " ".join(words(i, 1 + i * 7 % 11))) for i in range(60)], "doc_id long, text string")
+    write_tokens(docs, f"{tmp_path}/tokens", tokenizer)
+    stored = [i for r in spark.read.orc(f"{tmp_path}/tokens").orderBy("shard", "place").collect() for i in r.tokens]
+    index = read_index(spark, f"{tmp_path}/tokens").collect()
+    assert sorted(r.start for r in index)[0] == 0 and len({r.start for r in index}) == 60
+    for row in index:
+        assert zlib.crc32(np.array(stored[row.start:row.start + row.n_tokens], "<u4").tobytes()) == row.ids_crc32
+
+
+def test_lookup_of_one_document_skips_the_others(spark, tmp_path):
+    tokenizer = (Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE).read_text(encoding="utf-8")
+    write_tokens(spark.range(0, 40_000, 2).select(F.col("id").alias("doc_id"), F.lit("a few words").alias("text")), f"{tmp_path}/tokens", tokenizer)
+    found = read_document(spark, f"{tmp_path}/tokens", 20_000)
+    ids = Tokenizer.from_str(tokenizer).encode("a few words", add_special_tokens=False).ids
+    assert [r.tokens for r in found.collect()] == [[*ids, 2]]
+    plan = found._jdf.queryExecution().executedPlan()
+    assert "EqualTo(doc_id,20000)" in plan.toString()
+    # The scan hands on one index group of 1,000 rows at most.
+    scans = plan.collectLeaves()
+    while "rawPlan" not in dir(scans) and scans.apply(0).nodeName().startswith("Scan") is False:
+        scans = scans.apply(0).executedPlan().collectLeaves()
+    assert 1 <= scans.apply(0).metrics().apply("numOutputRows").value() <= 1000
+
+
 def test_token_files_keep_the_training_order(spark, tmp_path):
     mix(documents(spark, [" ".join(words(i, 5 + i % 40)) for i in range(200)])).write.parquet(f"{tmp_path}/mixed")
     mixed = spark.read.parquet(f"{tmp_path}/mixed")

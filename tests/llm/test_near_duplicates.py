@@ -54,8 +54,11 @@ def test_copies_of_an_original_in_the_middle_are_one_group(spark):
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(words(7, 150))
     docs = documents(spark, [text, text + " end", "other text", None, None])
-    docs = docs.unionAll(docs.where("doc_id = 3"))
+    docs = docs.unionAll(docs.where("doc_id = 3")).unionAll(documents(spark, ["a third text"], 3)).withColumnRenamed("n_words", "key")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5]
+    kept = [(r.doc_id, r.text) for r in kept.collect()]
+    assert len([doc_id for doc_id, _ in kept if doc_id in (1, 2)]) == 1
+    assert sorted((i, t) for i, t in kept if i == 3) == [(3, "a third text"), (3, "other text")]
+    assert len(kept) == 5
     assert drop_near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []

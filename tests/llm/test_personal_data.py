@@ -27,7 +27,8 @@ def test_base_spans_match_plain_patterns(text):
 
 @pytest.mark.parametrize(("text", "found"), [
     ("see https://a.example/x?y=1, or", [(4, 27, "url")]), ("IBAN: GB00 1234 5678 90.", [(6, 23, "account")]),
-    ("account number 12345678 is", [(15, 23, "account")]), ("on account of 3 things", [])])  # made up for the test
+    ("account number 12345678 is", [(15, 23, "account")]), ("on account of 3 things", []), ("the Taliban 1996-2001 rule", []),
+    ("HTTPS://A.example/x now", [(0, 19, "url")]), ("0" * 5000 + ".1.1.1", [(0, 5006, "ip")])])  # made up for the test
 def test_cues_add_spans(text, found):
     assert [tuple(s) for s in find_spans(text)] == found
 
