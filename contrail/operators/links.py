@@ -24,7 +24,8 @@ from contrail.functions.text import WORD_PATTERN
 from contrail.session import ensure_checkpoint_dir, saved
 
 SHORT_LIST = 24
-BLOCK = 256
+BLOCK_NODES = 4096
+BLOCK_VALUES = 1 << 19
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -91,15 +92,18 @@ def _alike(table: pa.Table, percent: float) -> Iterator[tuple[int, np.ndarray]]:
         yield i, listed[100 * shared >= percent * (size[i] + size[listed] - shared)]
 
 
-def _compare_apart(lists: DataFrame, labels: DataFrame, sets: DataFrame, block: int, schema: str,
-                   compare: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """``compare`` for blocks in which each node outside the largest component of its list meets the whole list."""
-    rows = (lists.select("list", "node").join(labels, "node", "left")
-            .select("list", "node", F.xxhash64(F.coalesce("label", "node")).alias("component")))
-    sizes = (rows.groupBy("list", "component").agg(F.count("*").alias("nodes")).groupBy("list")
-             .agg(F.max_by("component", "nodes").alias("largest"), F.sum("nodes").alias("all"), F.max("nodes").alias("joined"))
-             .where("joined < all")
-             .select("list", "largest", F.ceil((F.col("all") - F.col("joined")) / block).alias("m"), F.ceil(F.col("all") / block).alias("n")))
+def _compare_apart(lists: DataFrame, labels: DataFrame, sets: DataFrame, schema: str, compare: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """``compare`` for blocks in which each node outside the largest component of its list meets the whole list.
+
+    Blocks are as large as memory allows, by the ``size`` of the sets, so that few of them share a row.
+    """
+    rows = (lists.select("list", "node", "size").join(labels, "node", "left")
+            .select("list", "node", "size", F.xxhash64(F.coalesce("label", "node")).alias("component")))
+    part = F.greatest(F.lit(1 / BLOCK_NODES), F.col("size") / BLOCK_VALUES)
+    sizes = (rows.groupBy("list", "component").agg(F.sum(part).alias("blocks")).groupBy("list")
+             .agg(F.max_by("component", "blocks").alias("largest"), F.sum("blocks").alias("all"), F.max("blocks").alias("joined"), F.count("*").alias("components"))
+             .where("components > 1")
+             .select("list", "largest", F.ceil(F.col("all") - F.col("joined")).alias("m"), F.ceil("all").alias("n")))
     rows = saved(rows.join(sizes, "list"), "apart")
     dealt = F.xxhash64("node")
     apart = rows.where("component != largest").select(
@@ -110,7 +114,7 @@ def _compare_apart(lists: DataFrame, labels: DataFrame, sets: DataFrame, block:
 
 
 def likely_apart(lists: DataFrame, labels: DataFrame, sketches: DataFrame, percent: float) -> DataFrame:
-    """The rows of ``lists`` whose sketch (``node``, ``set``) is like that of a node of the same list in another component."""
+    """The (``list``, ``node``) of ``lists`` whose sketch (``node``, ``set``) is like that of a node of the same list in another component."""
     def compare(table: pa.Table) -> pa.Table:
         component = table.column("component").to_numpy()
         likely = np.zeros(len(table), bool)
@@ -120,14 +124,14 @@ def likely_apart(lists: DataFrame, labels: DataFrame, sketches: DataFrame, perce
             likely[i] |= len(others) > 0
         return table.select(["list", "node"]).filter(pa.array(likely))
 
-    return _compare_apart(lists, labels, sketches, 8 * BLOCK, _schema(lists, "list", "node"), compare).distinct()
+    return _compare_apart(lists, labels, sketches, _schema(lists, "list", "node"), compare).distinct()
 
 
 def links_apart(lists: DataFrame, labels: DataFrame, sets: DataFrame, percent: float) -> DataFrame:
     """The links (``a``, ``b``) that join all nodes of a list with similar sets, where ``labels`` do not do so yet.
 
-    ``lists`` holds (``list``, ``node``), ``labels`` the components so far and ``sets`` (``node``, ``set``). Two nodes
-    are linked if at least ``percent`` of the values of their sets, taken together, are in both. A block gives one link
+    ``lists`` holds (``list``, ``node``, ``size`` of the node's set), ``labels`` the components so far and ``sets`` (``node``,
+    ``set``). Two nodes are linked if at least ``percent`` of the values of their sets, taken together, are in both. A block gives one link
     for each two components that it joins, however many of their nodes are alike.
     """
     def compare(table: pa.Table) -> pa.Table:
@@ -144,7 +148,7 @@ def links_apart(lists: DataFrame, labels: DataFrame, sets: DataFrame, percent: f
         return pa.table({"a": pc.take(node, pa.array(a, pa.int64())), "b": pc.take(node, pa.array(b, pa.int64()))})
 
     kind = lists.schema["node"].dataType.simpleString()
-    return _compare_apart(lists, labels, sets, BLOCK, f"a {kind}, b {kind}", compare)
+    return _compare_apart(lists, labels, sets, f"a {kind}, b {kind}", compare)
 
 
 def _schema(df: DataFrame, *names: str) -> str:
@@ -190,7 +194,8 @@ def near_duplicate_groups(df: DataFrame, text_col: str, node: Column, bands: int
     alike = (pairs.distinct().join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
              .where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)))
     joined = components(alike.select("a", "b"))
-    joined = components(joined.toDF("a", "b").unionAll(links_apart(long, joined, sets.toDF("node", "set"), 100 * similarity)))
+    sized = long.join(sets.select(F.col("first").alias("node"), F.size("shingles").alias("size")), "node")
+    joined = components(joined.toDF("a", "b").unionAll(links_apart(sized, joined, sets.toDF("node", "set"), 100 * similarity)))
     labels = texts.select("text", F.col("first").alias("node")).join(joined, "node", "left")
     grouped = nodes.join(labels.select("text", F.coalesce("label", "node").alias("label")), "text")
     sizes = grouped.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
