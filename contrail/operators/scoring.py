@@ -32,13 +32,12 @@ NEGATED, PLAIN = -50, 100
 POLARITY_SCALE, SUBJECTIVITY_SCALE = 10_000_000, 100_000
 
 
-def score_accumulator_sql(text_sql: str, lex: Lexicon) -> str:
-    """SQL for struct(n, pol, subj): lexicon hits and exact integer sums over the tokens.
+def score_accumulator_sql(toks: str, lex: Lexicon) -> str:
+    """SQL for struct(n, pol, subj): lexicon hits and exact integer sums over the array of tokens ``toks``.
 
     One ``aggregate`` pass carries the two previous tokens, so shifters are looked up
     without indexing back into the array.
     """
-    toks = f"regexp_extract_all(lower({text_sql}), {lit.string(TOKEN_PATTERN)}, 0)"
     zero = "named_struct('n', 0L, 'pol', 0L, 'subj', 0L)"
     if not lex.terms:
         return f"IF({toks} IS NULL, NULL, {zero})"
@@ -61,7 +60,13 @@ def score_accumulator_sql(text_sql: str, lex: Lexicon) -> str:
 
 def score_accumulator(text: str, lex: Lexicon) -> Column:
     """struct(n, pol, subj) for the text column named ``text``."""
-    return F.expr(score_accumulator_sql(lit.ident(text), lex))
+    return F.expr(score_accumulator_sql(f"regexp_extract_all(lower({lit.ident(text)}), {lit.string(TOKEN_PATTERN)}, 0)", lex))
+
+
+def tokens_polarity(tokens: str, lex: Lexicon) -> Column:
+    """Polarity of the array of lower-case tokens in the column named ``tokens``."""
+    acc = F.expr(score_accumulator_sql(lit.ident(tokens), lex))
+    return _ratio(acc["pol"], acc["n"], POLARITY_SCALE)
 
 
 def _ratio(total: Column, n: Column, scale: int) -> Column:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators.decode import decode
 from contrail.operators.stages import sentiment_reviews, transform_reviews
 from contrail.operators.translate import GlossaryBackend
+from contrail.schemas import LABELS, NOT_TRANSLATED
 from contrail.sources.tables import ReviewTables
 from contrail.sources.topics import FileTopic
 
@@ -33,6 +35,12 @@ def scored_reviews(t: ReviewTables, keep=("partition", "offset"), typed: bool =
     return decode(topic(t, "scored_messages").read(t.spark), "scored", keep=keep, typed_scores=typed)
 
 
+def usable_labels(scored: DataFrame) -> DataFrame:
+    """Scored records with an English text and one of the three labels, to learn from."""
+    return scored.where(F.col("text_translated").isNotNull() & (F.col("text_translated") != F.lit(NOT_TRANSLATED))
+                        & F.col("sentiment_result").isin(list(LABELS)))
+
+
 def glossary_backend(t: ReviewTables) -> GlossaryBackend:
     from contrail.sources.tables import LookupTooLarge
     try:

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.learning import predict_labels, sentiment_classifier, term_polarity
-from contrail.plans.common import scored_reviews, tables
-from contrail.schemas import LABELS, NEGATIVE, NOT_TRANSLATED, POSITIVE
+from contrail.operators.quality import label_quality, majority_label
+from contrail.operators.scoring import score_and_label
+from contrail.plans.common import scored_reviews, tables, usable_labels
+from contrail.schemas import LABELS, NEGATIVE, POSITIVE
 from contrail.session import run_dir
 
 
 def _labelled(spark: SparkSession, base: str) -> DataFrame:
-    scored = scored_reviews(tables(spark, base))
-    return scored.where(F.col("text_translated").isNotNull() & (F.col("text_translated") != F.lit(NOT_TRANSLATED))
-                        & F.col("sentiment_result").isin(list(LABELS)))
+    return usable_labels(scored_reviews(tables(spark, base)))
 
 
 def train_review_sentiment_classifier(spark: SparkSession, base: str) -> DataFrame:
@@ -43,3 +43,21 @@ def learn_term_polarity(spark: SparkSession, base: str) -> DataFrame:
     weights = term_polarity(_labelled(spark, base), "text_translated", "sentiment_result", POSITIVE, NEGATIVE, "polarity", min_reviews=1)
     lexicon = t.table("lexicon").select("term", (F.col("polarity_milli") / 1000.0).alias("lexicon_polarity"))
     return weights.join(lexicon.dropDuplicates(["term"]), "term", "left")
+
+
+def _judged(spark: SparkSession, base: str) -> DataFrame:
+    """Texts of labelled reviews with the label that most people chose; ties and reviews without votes are left out."""
+    judged = tables(spark, base).table("labelled_reviews").where("text IS NOT NULL")
+    return judged.select("text", majority_label("labels", LABELS).alias("human")).where("human IS NOT NULL")
+
+
+def lexicon_quality_on_human_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Precision and recall of the lexicon scorer per label, against labels given by people."""
+    predicted = score_and_label(_judged(spark, base), tables(spark, base).lexicon(), "text")
+    return label_quality(predicted, "human", "sentiment_result", LABELS)
+
+
+def classifier_quality_on_human_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Precision and recall per label of the classifier that learns from the sentiment topic, against labels given by people."""
+    training = _labelled(spark, base).select(F.col("text_translated").alias("text"), F.col("sentiment_result").alias("label"))
+    return label_quality(predict_labels(sentiment_classifier().fit(training), _judged(spark, base)), "human", "predicted", LABELS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.sentiment import label
+from contrail.operators.aspects import ASPECTS, aspect_mentions
 from contrail.operators.scoring import score
 from contrail.plans.common import raw_reviews, score_raw, scored_reviews, tables, translated_reviews
 from contrail.schemas import SCORED_FIELDS
@@ -41,3 +42,12 @@ def external_label_agreement(spark: SparkSession, base: str) -> DataFrame:
     ours = score(scored_reviews(t).drop("polarity", "subjectivity"), t.lexicon())
     return (ours.select(F.col("sentiment_result").alias("theirs"), label("polarity").alias("ours"))
             .groupBy("theirs", "ours").agg(F.count(F.lit(1)).alias("records")))
+
+
+def airline_aspect_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Per airline and aspect: clauses that mention it, how many are negative or positive, and the negative share."""
+    t = tables(spark, base)
+    found = aspect_mentions(scored_reviews(t).select("airline", "text_translated"), "text_translated", ASPECTS, t.lexicon())
+    counts = found.groupBy("airline", "aspect").agg(F.count("*").alias("mentions"), F.count_if(F.col("polarity") < 0).alias("negative"),
+                                                    F.count_if(F.col("polarity") > 0).alias("positive"))
+    return counts.withColumn("negative_share", F.col("negative") / F.col("mentions"))

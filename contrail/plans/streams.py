@@ -17,7 +17,7 @@ from contrail.schemas import SCORED_FIELDS, TRANSFORMED_FIELDS, typed_schema
 from contrail.session import run_dir
 from contrail.sources.stores import DocumentStore, KeyedTable
 from contrail.sources.topics import FileTopic
-from contrail.streaming import jobs
+from contrail.streaming import jobs, latency
 
 RAW_SERVING_VIEW = "raw_reviews_served"
 TRANSLATED_SERVING_VIEW = "translated_reviews_served"
@@ -157,3 +157,15 @@ def lookup_served_reviews(spark: SparkSession, base: str, airline: str | None =
     from contrail.operators.filters import find_reviews
     served = serve_scored_reviews(spark, base)
     return find_reviews(served, airline, flight_date, only_negative).select(*SCORED_FIELDS)
+
+
+def stream_scored_latency_watermark(spark: SparkSession, base: str) -> DataFrame:
+    """How far scoring lags behind the partner's raw reviews, per hour: both topics joined as streams, to their end."""
+    t = tables(spark, base)
+    run = run_dir(spark, "latency")
+    raw, scored = (FileTopic(f"{run}/{name}", earlier=topic(t, name)) for name in ("partner_messages", "partner_scored_messages"))
+    table = latency.wait_table(f"{run}/waits")
+    jobs.await_all(latency.run_latency(spark, raw, scored, table, f"{run}/checkpoint"))
+    latency.close_topics(spark, raw, scored)
+    jobs.await_all(latency.run_latency(spark, raw, scored, table, f"{run}/checkpoint"))
+    return latency.hourly_latency(table.read(spark, "partition int, offset long, sent timestamp, latency long, haste long"))

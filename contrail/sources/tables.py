@@ -155,6 +155,15 @@ class ReviewTables:
     def glossary(self) -> Glossary:
         return self._lookup(("glossary",), lambda: Glossary.from_table(self.table("glossary")))
 
+    def stop_words(self) -> dict[str, frozenset[str]]:
+        """Language -> its stop words, from a table of checked size."""
+        def build():
+            words: dict[str, set[str]] = {}
+            for r in bounded_collect(self.table("stop_words").where("language IS NOT NULL AND word IS NOT NULL"), MAX_LITERAL_ROWS, "stop words"):
+                words.setdefault(r.language, set()).add(r.word)
+            return {language: frozenset(own) for language, own in words.items()}
+        return self._lookup(("stop_words",), build)
+
     def language_codes(self) -> dict[str, str]:
         return self._lookup(("language_codes",), lambda: language_codes_map(self.table("language_codes")))
 
