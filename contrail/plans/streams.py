@@ -17,7 +17,7 @@ from contrail.schemas import SCORED_FIELDS, TRANSFORMED_FIELDS, typed_schema
 from contrail.session import run_dir
 from contrail.sources.stores import DocumentStore, KeyedTable
 from contrail.sources.topics import FileTopic
-from contrail.streaming import jobs, latency
+from contrail.streaming import corrected, jobs, latency
 
 RAW_SERVING_VIEW = "raw_reviews_served"
 TRANSLATED_SERVING_VIEW = "translated_reviews_served"
@@ -169,3 +169,11 @@ def stream_scored_latency_watermark(spark: SparkSession, base: str) -> DataFrame
     latency.close_topics(spark, raw, scored)
     jobs.await_all(latency.run_latency(spark, raw, scored, table, f"{run}/checkpoint"))
     return latency.hourly_latency(table.read(spark, "partition int, offset long, sent timestamp, latency long, haste long"))
+
+
+def stream_corrected_sentiment_statistics(spark: SparkSession, base: str) -> DataFrame:
+    """Sentiment per airline and flight day from the scored stream, each review counted once with its newest score."""
+    run = run_dir(spark, "corrected_statistics")
+    store = DocumentStore(f"{run}/partial", format="parquet")
+    jobs.await_all(corrected.run_corrected_statistics(spark, topic(tables(spark, base), "scored_messages"), store, f"{run}/checkpoint"))
+    return corrected.corrected_statistics(spark, store)
