@@ -1,127 +1,105 @@
 """Benchmark decontamination: short test items inside long documents, by MinHash containment search.
 
-Items are partitioned by size. A sketch keeps an item's smallest shingle hashes, as many as it takes for any
-text that contains the wanted share of the item to hold at least one of them. So a document finds its items
-through the sketches alone, however long it is, and exact containment decides.
+A sketch keeps an item's smallest shingle hashes. How many depends on its size: as many as it takes for any text that
+contains the wanted share of the item to hold at least one of them. So a document finds its items through the sketches alone,
+however long it is, and exact containment is counted for those candidates.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.words import Texts, windows
-from contrail.sources.tables import read_table
+from contrail.llm.columns import spare_name
+from contrail.llm.words import KEY, Texts, keyed_rows, windows
+from contrail.session import saved
+from contrail.sources.tables import read_table, sized_broadcast
 
 SHINGLE = 5
 CONTAINMENT = 0.8
-BLOCK_ITEMS = 20_000
-_FILTER_BITS = 22
-
-
-def text_shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of every run of five words, without case."""
-    words = texts.words(fold_case=True)
-    starts, hashes = windows(words.hashes, words.first, SHINGLE)
-    return np.searchsorted(words.first, starts, "right") - 1, hashes
-
-
-@dataclass(frozen=True)
-class ItemIndex:
-    """Shingles of a block of items: distinct (``hashes``, ``items``) pairs by hash, ``sketched`` if the hash is
-    in the item's sketch, with the ``sizes`` and ids of the items."""
-
-    ids: list[int]
-    sizes: np.ndarray
-    hashes: np.ndarray
-    items: np.ndarray
-    sketched: np.ndarray
-
-    @classmethod
-    def build(cls, ids: list[int], texts: list[str | None], containment: float) -> ItemIndex:
-        items, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for rows, block in Texts.blocks(pa.array(texts, pa.string())):
-            item, found = text_shingles(block)
-            items.append(item + rows.start)
-            hashes.append(found)
-        pairs = np.unique(np.rec.fromarrays([np.concatenate(items), np.concatenate(hashes)], names="item,hash"))
-        item, values = pairs["item"], pairs["hash"]
-        sizes = np.bincount(item, minlength=len(ids))
-        # By size: a text may lack n - ceil(c * n) shingles of an item with n, so one more than that is enough.
-        needed = np.array([n - math.ceil(containment * n) + 1 for n in range(sizes.max(initial=0) + 1)])
-        rank = np.arange(len(item)) - np.searchsorted(item, item)
-        order = np.argsort(values, kind="stable")
-        return cls(ids, sizes, values[order], item[order], (rank < needed[sizes[item]])[order])
-
-    def search(self, texts: Texts, containment: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, item, shared shingles) for every text of a block that contains enough of an item."""
-        text, hashes = text_shingles(texts)
-        likely = np.zeros(1 << _FILTER_BITS, bool)
-        likely[self.hashes >> np.uint64(64 - _FILTER_BITS)] = True
-        hit = likely[hashes >> np.uint64(64 - _FILTER_BITS)]
-        found = np.unique(np.rec.fromarrays([text[hit], hashes[hit]], names="text,hash"))
-        first, last = (np.searchsorted(self.hashes, found["hash"], side) for side in ("left", "right"))
-        times = last - first
-        at = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-        pair = np.repeat(found["text"], times) * len(self.ids) + self.items[at]
-        candidates = np.unique(pair[self.sketched[at]])
-        pairs, shared = np.unique(pair, return_counts=True)
-        enough = np.isin(pairs, candidates) & (shared >= containment * self.sizes[pairs % max(len(self.ids), 1)] - 1e-9)
-        return pairs[enough] // len(self.ids), pairs[enough] % len(self.ids), shared[enough]
-
-
-def item_blocks(items: DataFrame, containment: float = CONTAINMENT, block: int = BLOCK_ITEMS) -> Iterator[ItemIndex]:
-    """Indexes over all items (``item_id``, ``text``), ``block`` of them at a time."""
-    ids, texts = [], []
-    for row in items.select("item_id", "text").where("item_id IS NOT NULL").toLocalIterator():
-        ids.append(row.item_id)
-        texts.append(row.text)
-        if len(ids) == block:
-            yield ItemIndex.build(ids, texts, containment)
-            ids, texts = [], []
-    yield ItemIndex.build(ids, texts, containment)
-
-
-def leaks(text: Column | str, index: ItemIndex, containment: float = CONTAINMENT) -> Column:
-    """Items of ``index`` that a text contains, as an array of (``item_id``, ``n_shingles``, ``n_shared``)."""
-    def find(texts: pa.Array) -> pa.Array:
-        rows: list[list[dict]] = [[] for _ in range(len(texts))]
-        for at, block in Texts.blocks(texts):
-            for i, item, shared in zip(*(x.tolist() for x in index.search(block, containment)), strict=True):
-                rows[at.start + i].append({"item_id": index.ids[item], "n_shingles": int(index.sizes[item]), "n_shared": shared})
-        return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("n_shingles", pa.int32()), ("n_shared", pa.int32())])))
-
-    return F.arrow_udf(find, "array<struct<item_id: long, n_shingles: int, n_shared: int>>")(text)
-
-
-def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """(``doc_id``, ``item_id``, ``n_shingles``, ``n_shared``) for each item that a document contains.
-
-    A document contains an item if it holds at least 80% of the item's distinct runs of five words, without
-    case, anywhere in its text. Items of fewer than five words, null ones included, are too common to prove
-    anything and never match; null and empty documents contain nothing. Repeated rows are reported one by one.
-    Documents are read once for every ``BLOCK_ITEMS`` items.
+# Hashes of item shingles are told to the tasks by this many leading bits, so what passes the driver has a fixed bound.
+FILTER_BITS = 22
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def sketch_size(n_shingles: int, containment: float) -> int:
+    """A text that contains the share ``containment`` of an item may lack all but so many of its shingles, less one."""
+    return n_shingles - math.ceil(containment * n_shingles - 1e-9) + 1
+
+
+def _item_shingles(containment: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in Texts.blocks(batch.column("text")):
+                words = texts.words(fold_case=True)
+                for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
+                    length = min(int(b - a), SHINGLE)
+                    if length:
+                        hashes = np.unique(windows(words.hashes[a:b], np.array([0, b - a]), length)[1])
+                        n = len(hashes)
+                        yield pa.record_batch({
+                            "item_id": pc.take(batch.column("item_id")[at], pa.array(np.full(n, i))), "item": pc.take(batch.column("item")[at], pa.array(np.full(n, i))),
+                            "length": np.full(n, length, np.int32), "n_shingles": np.full(n, n, np.int32), "hash": hashes.view(np.int64),
+                            "sketched": np.arange(n) < sketch_size(n, containment)})
+    return shingles
+
+
+def _document_shingles(known: np.ndarray, lengths: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Distinct shingles of each text whose leading bits are ``known``."""
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in Texts.blocks(batch.column("text")):
+                words = texts.words(fold_case=True)
+                for length in lengths:
+                    starts, hashes = windows(words.hashes, words.first, length)
+                    likely = known[hashes >> np.uint64(64 - FILTER_BITS)]
+                    text = np.searchsorted(words.first, starts[likely], "right") - 1
+                    found = np.unique(np.rec.fromarrays([text, hashes[likely]], names="text,hash"))
+                    row = pa.array(found["text"].astype(np.int64))
+                    yield pa.record_batch([*(pc.take(batch.column(c)[at], row) for c in (*KEY, "doc_id")), pa.array(found["hash"].view(np.int64))],
+                                          [*KEY, "doc_id", "hash"])
+    return shingles
+
+
+def find_leaks(documents: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+    """(``id``, ``tag``, ``doc_id``, ``item_id``, ``n_shingles``, ``n_shared``, ``length``) for each item that a document contains.
+
+    A document contains an item if it holds at least 80% of the item's distinct runs of five words, without case, anywhere in its text.
+    An item of fewer words has one run, of all its words (``length`` tells how many). Items without words or id, and null and
+    empty documents, match nothing. Equal rows are reported once; ``id`` and ``tag`` name the text, as in ``keyed_rows``.
     """
-    found = None
-    for index in item_blocks(items):
-        part = documents.select("doc_id", F.inline(leaks("text", index)))
-        found = part if found is None else found.unionAll(part)
-    return found
+    listed = items.where("item_id IS NOT NULL").select("item_id", "text", F.xxhash64("item_id", "text").alias("item")).distinct()
+    shingles = saved(listed.mapInArrow(_item_shingles(containment), "item_id long, item long, length int, n_shingles int, hash long, sketched boolean"), "items")
+    known = np.zeros(1 << FILTER_BITS, bool)
+    known[shingles.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("bits")).distinct().toArrow().column("bits").to_numpy()] = True
+    lengths = [r.length for r in shingles.select("length").distinct().collect()]
+    found = saved(keyed_rows(documents).mapInArrow(_document_shingles(known, lengths), "id long, tag int, doc_id long, hash long").distinct(), "leaks")
+    shingles = sized_broadcast(shingles, MAX_BROADCAST_ROWS)
+    candidates = found.join(shingles.where("sketched"), "hash").select(*KEY, "item").distinct()
+    shared = (found.join(shingles, "hash").join(candidates, [*KEY, "item"], "left_semi")
+              .groupBy(*KEY, "doc_id", "item_id", "item", "n_shingles", "length").agg(F.count("*").cast("int").alias("n_shared")))
+    return (shared.where(F.col("n_shared") >= containment * F.col("n_shingles") - 1e-9)
+            .select(*KEY, "doc_id", "item_id", "n_shingles", "n_shared", "length"))
 
 
 def drop_leaking(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that contain no item, with their columns; see ``find_leaks``."""
-    for index in item_blocks(items):
-        documents = documents.where(F.size(leaks(documents["text"], index)) == 0)
-    return documents
+    """The rows of ``documents`` that contain no item, with their columns; see ``find_leaks``.
+
+    Items of fewer than five words are found in texts that have nothing to do with them, so they remove nothing.
+    """
+    leaking = sized_broadcast(saved(find_leaks(documents, items).where(F.col("length") == SHINGLE).select(*KEY).distinct(), "leaks"), MAX_BROADCAST_ROWS)
+    names = {c: spare_name(documents, f"{c}_key") for c in KEY}
+    key = dict(zip(names.values(), (F.coalesce("doc_id", F.xxhash64("text")), F.hash("text")), strict=True))
+    return documents.withColumns(key).join(leaking.withColumnsRenamed(names), list(names.values()), "left_anti").select(*documents.columns)
 
 
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
     """Benchmark items found in documents, so that neither is used to judge a model trained on the other."""
-    return find_leaks(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    found = find_leaks(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    return found.select("doc_id", "item_id", "n_shingles", "n_shared")

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -56,7 +57,33 @@ def test_items_are_found_by_containment(spark):
     items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(longer)), (3, "one"), (4, None), (None, "x")], "item_id long, text string")
     docs = documents(spark, texts)
     found = {(r.doc_id, r.item_id, r.n_shingles, r.n_shared) for r in find_leaks(docs, items).collect()}
-    assert found == {(4, 1, 26, 26), (5, 2, 56, 46), (8, 1, 26, 21)}
+    assert found == {(3, 3, 1, 1), (4, 1, 26, 26), (5, 2, 56, 46), (8, 1, 26, 21)}
     assert sorted(r.doc_id for r in drop_leaking(docs, items).collect()) == [1, 2, 3, 6, 7]
     assert drop_leaking(docs, items.limit(0)).count() == len(texts)
     assert find_leaks(spark.createDataFrame([], SCHEMA), items).collect() == []
+
+
+def test_containment_matches_a_comparison_of_all_pairs(spark):
+    pick = random.Random(4)
+    passages = [pick.choices("abcdefghij", k=pick.randint(1, 40)) for _ in range(40)]
+    texts = []
+    for _ in range(150):
+        text = [w for own in pick.sample(passages, 3) for w in own]
+        for at in pick.sample(range(len(text)), len(text) // 25):
+            text[at] = "x"
+        texts.append(" ".join(text))
+    docs = documents(spark, texts).unionAll(documents(spark, texts[:1]))
+    items = [(i, " ".join(own)) for i, own in enumerate(passages)]
+
+    def runs(text, n):
+        own = text.split()
+        return {tuple(own[i:i + n]) for i in range(len(own) - n + 1)}
+    expected = set()
+    for item_id, item in items:
+        n = min(5, len(item.split()))
+        for doc_id, text in enumerate(texts, 1):
+            shared = len(runs(item, n) & runs(text, n))
+            if shared >= 0.8 * len(runs(item, n)) - 1e-9:
+                expected.add((doc_id, item_id, len(runs(item, n)), shared))
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.n_shingles, r.n_shared) for r in found} == expected and len(found) == len(expected)
