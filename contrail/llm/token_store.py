@@ -26,6 +26,8 @@ END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 400_000
 JOINED_WORDS = 50
+# Larger blocks repeat more of their words.
+ENCODED_BYTES = 4 << 20
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.create.index": "true", "orc.row.index.stride": "1000",
                "orc.stripe.size": str(16 << 20), "compression": "zstd"}
 _IS_SIGN = np.isin(np.arange(256), list(b".,;:!?#*$%&"))
@@ -105,7 +107,7 @@ def token_ids(text: str, tokenizer_json: str, end_id: int = END_ID) -> Column:
     """Ids of a text and ``end_id`` after them, as an array of int; a null text has the end id alone."""
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(tokenizer_json)
-        blocks = [encoder.encode(block, end_id) for _, block in Texts.blocks(texts)]
+        blocks = [encoder.encode(block, end_id) for _, block in Texts.blocks(texts, ENCODED_BYTES)]
         ids = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in blocks)])
         offsets = np.cumsum(np.concatenate([[0], *(counts for _, counts in blocks)]), dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))

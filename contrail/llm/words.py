@@ -20,7 +20,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _powers = {True: np.ones(1, np.uint64), False: np.ones(1, np.uint64)}
 
