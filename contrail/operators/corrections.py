@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.sentiment import label
+from contrail.operators.filters import whole_number
 from contrail.operators.scoring import score
 from contrail.operators.stages import sentiment_reviews
 from contrail.operators.translate import language_code, translate
-from contrail.schemas import NOT_TRANSLATED, SCORED_FIELDS, TEXT
+from contrail.schemas import NOT_TRANSLATED, RAW_FIELDS, SCORED_FIELDS, TEXT
 from contrail.sources.tables import Lexicon, LexiconTables
 
 RECORD = ("timestamp", "partition", "offset")
@@ -30,6 +31,25 @@ def newest_where(records: DataFrame, condition: Column, key: str = "col_index")
     return records.where(condition).join(newest, same, "left_semi")
 
 
+def _numbered(reviews: DataFrame) -> DataFrame:
+    """Raw reviews that have a whole number, as ``_number``, and a digest of their other cells, where null and ``nan`` are equal."""
+    cells = F.concat_ws("\x01", *(F.coalesce(c, F.lit("nan")) for c in RAW_FIELDS if c != "col_index"))
+    rows = reviews.select(*RAW_FIELDS, whole_number("col_index").alias("_number"), F.sha2(cells, 256).alias("_cells"))
+    return rows.where("_number IS NOT NULL")
+
+
+def missing_reviews(reviews: DataFrame, raw: DataFrame) -> DataFrame:
+    """The different rows of ``reviews`` whose number no review of ``raw`` has."""
+    return _numbered(reviews).join(_numbered(raw).select("_number").distinct(), "_number", "left_anti").select(*RAW_FIELDS).distinct()
+
+
+def edited_reviews(reviews: DataFrame, raw: DataFrame) -> DataFrame:
+    """The different rows of ``reviews`` whose number is in ``raw``, but never with the same other cells."""
+    known = _numbered(raw).select("_number", "_cells").distinct()
+    changed = _numbered(reviews).join(known, ["_number", "_cells"], "left_anti")
+    return changed.join(known.select("_number").distinct(), "_number", "left_semi").select(*RAW_FIELDS).distinct()
+
+
 def recovered_translations(translated: DataFrame, backend, codes: Mapping[str, str], memory: DataFrame | None,
                            lex: Lexicon | LexiconTables) -> DataFrame:
     """Scored reviews whose translation had failed and now succeeds.

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.wire import encode_message, wire_columns
-from contrail.operators.corrections import RECORD, recovered_translations, relabelled
+from contrail.operators.corrections import RECORD, edited_reviews, missing_reviews, recovered_translations, relabelled
 from contrail.operators.decode import decode
+from contrail.operators.stages import sentiment_reviews, transform_reviews
 from contrail.plans.common import glossary_backend, tables, topic
-from contrail.schemas import SCORED_FIELDS, TRANSFORMED_FIELDS
+from contrail.schemas import RAW_FIELDS, SCORED_FIELDS, TRANSFORMED_FIELDS
 from contrail.session import run_dir, saved
 from contrail.sources.outbox import Outbox
 from contrail.sources.tables import Lexicon, LexiconTables, ReviewTables
@@ -63,3 +64,34 @@ def rescore_stored_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Reviews whose label differs from what the present lexicon says, corrected in the sentiment topic."""
     t = tables(spark, base)
     return run_rescore(spark, continued(t, "scored_messages", "reviews-sentiment", run_dir(spark, "rescored")), t.lexicon())
+
+
+def run_backfill(spark: SparkSession, outbox: Outbox, reviews: DataFrame, backend, codes, memory: DataFrame | None, lex: Lexicon | LexiconTables) -> DataFrame:
+    """Publish the ``reviews`` that the topic ``raw`` of ``outbox`` lacks, and their scores to ``scored``, in one step."""
+    outbox.deliver(spark)
+    raw = saved(missing_reviews(reviews, decode(outbox.topics["raw"].read(spark), "raw", keep=())), "backfill")
+    found = saved(sentiment_reviews(transform_reviews(raw, backend, codes, memory), lex), "backfill")
+    outbox.publish(spark, {"raw": raw.select(encode_message(RAW_FIELDS).alias("value")), "scored": scored_messages(found)})
+    return found.select(*SCORED_FIELDS)
+
+
+def backfill_unpublished_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Reviews of the export that never reached the raw topic, published there and taken all the way to scored records."""
+    t = tables(spark, base)
+    run = run_dir(spark, "backfill")
+    outbox = Outbox(f"{run}/outbox", {"raw": continued(t, "review_messages", "reviews-raw", run),
+                                      "scored": continued(t, "scored_messages", "reviews-sentiment", run)})
+    return run_backfill(spark, outbox, t.table("review_export"), glossary_backend(t), t.language_codes(), t.translation_memory(), t.lexicon())
+
+
+def run_publish_edits(spark: SparkSession, raw: FileTopic, reviews: DataFrame) -> DataFrame:
+    """Publish the ``reviews`` whose content differs from all that the topic holds under their number, and return them."""
+    edited = saved(edited_reviews(reviews, decode(raw.read(spark), "raw", keep=())), "edited")
+    raw.write(edited.select(encode_message(RAW_FIELDS).alias("value")))
+    return edited
+
+
+def publish_edited_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Reviews of the export that were edited since they were published, published again."""
+    t = tables(spark, base)
+    return run_publish_edits(spark, continued(t, "review_messages", "reviews-raw", run_dir(spark, "edited")), t.table("review_export"))

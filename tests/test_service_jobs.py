@@ -9,7 +9,7 @@ import pytest
 import regex
 from brute_force import score_text
 from pyspark.sql import functions as F
-from test_raw_queries import RAW, base_path, bases, lookups, py_clean, py_decode, py_translate, records
+from test_raw_queries import RAW, base_path, bases, lookups, py_clean, py_decode, py_translate, records, whole
 
 from contrail.operators.decode import decode
 from contrail.operators.quality import label_quality, majority_label
@@ -103,6 +103,48 @@ def test_rescored_reviews(spark, base, tmp_path):
     assert corrections.run_rescore(spark, topic, t.lexicon()).count() == 0
 
 
+def published_and_exported(base):
+    """The contents that the raw topic holds under each number, and the different rows of the export that have a number."""
+    def cells(r):
+        return tuple("nan" if r[f] is None else r[f] for f in RAW if f != "col_index")
+    known = defaultdict(set)
+    for r in decoded(base, "review_messages", RAW):
+        known[whole(r["col_index"])].add(cells(r))
+    rows = {tuple(r[f] for f in RAW): (whole(r["col_index"]), cells(r)) for r in table(base, "review_export")}
+    return known, {row: own for row, own in rows.items() if own[0] is not None}
+
+
+def test_backfilled_reviews(spark, base, tmp_path):
+    known, rows = published_and_exported(base)
+    codes, glossary, memory = lookups(base)[:3]
+    expected = Counter()
+    for row, (number, _) in rows.items():
+        if number not in known:
+            r = dict(zip(RAW, row))
+            found = py_translate(r["language"], py_clean(r[TEXT]), codes, glossary, memory)
+            expected[r["col_index"], r["airline"], py_clean(r[TEXT]), found, label(score_text(found, *lexicon(base))[0])] += 1
+    t = tables(spark, base)
+    topics = {name: corrections.continued(t, source, name, str(tmp_path)) for name, source in (("raw", "review_messages"), ("scored", "scored_messages"))}
+    outbox = Outbox(f"{tmp_path}/outbox", topics)
+
+    def run():
+        return corrections.run_backfill(spark, outbox, t.table("review_export"), glossary_backend(t), t.language_codes(), t.translation_memory(), t.lexicon())
+    got = run().collect()
+    assert Counter((r.col_index, r.airline, r[TEXT], r.text_translated, r.sentiment_result) for r in got) == expected and got
+    assert FileTopic(topics["raw"].path).read(spark).count() == FileTopic(topics["scored"].path).read(spark).count() == len(got)
+    assert run().count() == 0
+
+
+def test_edited_reviews_are_published_again(spark, base, tmp_path):
+    known, rows = published_and_exported(base)
+    expected = {row for row, (number, cells) in rows.items() if number in known and cells not in known[number]}
+    t = tables(spark, base)
+    topic = corrections.continued(t, "review_messages", "raw", str(tmp_path))
+    got = corrections.run_publish_edits(spark, topic, t.table("review_export")).collect()
+    assert {tuple(r[f] for f in RAW) for r in got} == expected and len(got) == len(expected) > 0
+    assert corrections.run_publish_edits(spark, topic, t.table("review_export")).count() == 0
+
+
 SCRIPT = {"greek": r"\p{Greek}", "arabic": r"\p{Arabic}", "indian": r"\p{Devanagari}", "chinese": r"\p{Han}", "japanese": r"\p{Han}\p{Hiragana}\p{Katakana}"}
 
 
