@@ -9,7 +9,9 @@ from pyspark.ml.feature import (HashingTF, IndexToString, NGram, RegexTokenizer,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions import literals as lit
 from contrail.functions.text import WORD_PATTERN, words
+from contrail.operators.aspects import CLAUSE_END
 
 
 def sentiment_classifier(text_col: str = "text", label_col: str = "label", features: int = 1 << 18,
@@ -55,3 +57,24 @@ def term_polarity(labelled: DataFrame, text_col: str, label_col: str, positive:
     p_total, n_total = float(totals.P), float(totals.N)
     weight = (F.log((F.col("positive") + 0.5) / F.lit(p_total + 1.0)) - F.log((F.col("negative") + 0.5) / F.lit(n_total + 1.0)))
     return per_term.select("term", "reviews", "positive", "negative", weight.alias("log_odds"), "mean_polarity")
+
+
+def marking_phrases(df: DataFrame, text_col: str, marked: str, critical: float = 10.83) -> DataFrame:
+    """Phrases of two or three words within a clause that rows with ``marked`` true hold significantly more often than others.
+
+    Gives ``phrase``, ``in_marked`` and ``in_others`` (rows that hold it) and ``g2``, the log-likelihood ratio of the four counts,
+    which exceeds ``critical``; 10.83 is met by chance once in a thousand phrases. Phrases are counted before they are compared.
+    """
+    grams = ", ".join(f"IF(size(_w) < {n}, array(), transform(sequence(1, size(_w) - {n - 1}), _i -> array_join(slice(_w, _i, {n}), ' ')))" for n in (2, 3))
+    phrases = F.expr(f"array_distinct(flatten(transform(transform(split(lower({lit.ident(text_col)}), {lit.string(CLAUSE_END)}), "
+                     f"_c -> regexp_extract_all(_c, {lit.string(WORD_PATTERN)}, 0)), _w -> concat({grams}))))")
+    total = df.agg(F.count_if(marked).alias("marked"), F.count_if(~F.col(marked)).alias("others")).first()
+    counts = (df.select(marked, F.explode(phrases).alias("phrase")).groupBy("phrase")
+              .agg(F.count_if(marked).alias("in_marked"), F.count_if(~F.col(marked)).alias("in_others")))
+    everything, held = F.lit(float(total.marked + total.others)), F.col("in_marked") + F.col("in_others")
+    g2 = F.lit(0.0)
+    for observed, kind, share in (("in_marked", total.marked, held), ("in_others", total.others, held)):
+        for count, rows in ((F.col(observed), share), (F.lit(kind) - F.col(observed), everything - share)):
+            g2 = g2 + F.when(count > 0, 2 * count * F.ln(count * everything / (F.lit(float(kind)) * rows))).otherwise(0.0)
+    more = F.col("in_marked") * total.others > F.col("in_others") * total.marked
+    return counts.where(more).withColumn("g2", g2).where(F.col("g2") > critical)

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators.learning import predict_labels, sentiment_classifier, term_polarity
+from contrail.operators.learning import marking_phrases, predict_labels, sentiment_classifier, term_polarity
 from contrail.operators.quality import label_quality, majority_label
 from contrail.operators.scoring import score_and_label
 from contrail.plans.common import scored_reviews, tables, usable_labels
@@ -45,6 +45,12 @@ def learn_term_polarity(spark: SparkSession, base: str) -> DataFrame:
     return weights.join(lexicon.dropDuplicates(["term"]), "term", "left")
 
 
+def complaint_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """Phrases of two or three words that are significantly more frequent in negative reviews than in others."""
+    reviews = _labelled(spark, base).select("text_translated", (F.col("sentiment_result") == NEGATIVE).alias("negative"))
+    return marking_phrases(reviews, "text_translated", "negative").withColumnsRenamed({"in_marked": "negative_reviews", "in_others": "other_reviews"})
+
+
 def _judged(spark: SparkSession, base: str) -> DataFrame:
     """Texts of labelled reviews with the label that most people chose; ties and reviews without votes are left out."""
     judged = tables(spark, base).table("labelled_reviews").where("text IS NOT NULL")

@@ -67,7 +67,8 @@ class KeyedTable:
     size of the batch, not of the table. Readers take, per key, the row with the greatest
     ``order`` over the latest compacted ``base`` and the batch logs after it, so an older
     record never replaces a newer one whatever order batches arrive in. Every
-    ``compact_every`` batches the logs are folded into a new base.
+    ``compact_every`` batches the logs are folded into a new base. A base knows which earlier logs were not
+    there yet, so a slow writer's rows still count.
     """
 
     def __init__(self, path: str, keys: Sequence[str], order: Sequence[str], compact_every: int = 32):
@@ -77,12 +78,18 @@ class KeyedTable:
         self.compact_every = compact_every
 
     def _parts(self, spark: SparkSession) -> tuple[str | None, list[str]]:
-        """The newest base and the logs after it, by number."""
+        """The newest base and the logs that it lacks, by number."""
         folders = fs.list_dirs(spark, self.path)
         base = max((d for d in folders if d.startswith("base=")), default=None)
-        logs = sorted(d for d in folders if d.startswith("log=") and (base is None or d[4:16] > base[5:17]))
+        lacks = self._lacks(spark, base)
+        logs = sorted(d for d in folders if d.startswith("log=") and (base is None or d[4:16] > base[5:17] or d[4:16] in lacks))
         return base, logs
 
+    def _lacks(self, spark: SparkSession, base: str | None) -> set[str]:
+        """Numbers of logs that were claimed but not published when a base was made."""
+        path = f"{self.path}/_lacks/{base}"
+        return set(fs.read_text(spark, path).split()) if base and fs.exists(spark, path) else set()
+
     def _current(self, spark: SparkSession, schema=None) -> DataFrame | None:
         base, logs = self._parts(spark)
         paths = [f"{self.path}/{name}" for name in ([base] if base else []) + logs]
@@ -126,10 +133,14 @@ class KeyedTable:
         base, logs = self._parts(spark)
         if not logs:
             return
-        number = logs[-1][4:16]
+        number, first = logs[-1][4:16], int(base[5:17]) + 1 if base else 0
         final = f"{self.path}/base={number}"
         if fs.exists(spark, final):
             return
+        claimed = {f"{n:012d}" for n in range(first, int(number))} | self._lacks(spark, base)
         staged = f"{self.path}/_staging/base-{number}-{uuid.uuid4().hex}"
-        self.read(spark).write.parquet(staged)
-        fs.publish(spark, staged, final)
+        paths = [f"{self.path}/{name}" for name in ([base] if base else []) + logs]
+        self.newest(spark.read.parquet(*paths)).write.parquet(staged)
+        # Only the writer that gets to name what the base lacks publishes it.
+        if fs.create_text(spark, f"{self.path}/_lacks/base={number}", " ".join(sorted(claimed - {name[4:16] for name in logs}))):
+            fs.publish(spark, staged, final)

@@ -257,3 +257,26 @@ def test_latency_does_not_depend_on_batches(spark, tmp_path):
     latency.close_topics(spark, *topics)
     jobs.await_all(latency.run_latency(spark, *topics, table, f"{tmp_path}/checkpoint"))
     same_latency(latency.hourly_latency(table.read(spark)).collect(), expected_latency(base))
+
+
+def test_complaint_phrases(spark, base):
+    holds, totals = defaultdict(Counter), Counter()
+    for r in decoded(base, "scored_messages", SCORED):
+        if r["text_translated"] not in (None, "Not translated") and r["sentiment_result"] in LABELS:
+            kind = r["sentiment_result"] == "Negative"
+            totals[kind] += 1
+            found = set()
+            for clause in regex.split("[.,;:!?]", r["text_translated"].lower()):
+                own = regex.findall(r"[\p{L}\p{M}\p{N}]+(?:'\p{L}+)?", clause)
+                found |= {" ".join(own[i:i + n]) for n in (2, 3) for i in range(len(own) - n + 1)}
+            for phrase in found:
+                holds[phrase][kind] += 1
+    expected, n = {}, sum(totals.values())
+    for phrase, own in holds.items():
+        held = own[True] + own[False]
+        cells = [(count, totals[kind] * rows / n) for kind in (True, False) for count, rows in ((own[kind], held), (totals[kind] - own[kind], n - held))]
+        g2 = 2 * sum(o * math.log(o / e) for o, e in cells if o)
+        if own[True] / totals[True] > own[False] / totals[False] and g2 > 10.83:
+            expected[phrase] = (own[True], own[False], pytest.approx(g2))
+    got = learning.complaint_phrases(spark, base).collect()
+    assert {r.phrase: tuple(r[1:]) for r in got} == expected and len(got) == len(expected) > 0

@@ -9,6 +9,7 @@ from contrail.operators.decode import decode
 from contrail.plans import sentiment, streams
 from contrail.plans.common import glossary_backend, tables, topic
 from contrail.schemas import SCORED_FIELDS, TRANSFORMED_FIELDS
+from contrail.sources import fs
 from contrail.sources.stores import DocumentStore, KeyedTable
 from contrail.sources.topics import FileTopic
 from contrail.streaming import jobs
@@ -172,3 +173,23 @@ def test_served_table_tells_empty_months_from_missing_ones(spark):
      .write.partitionBy("flight_month").parquet(path))
     served = streams.served_table(spark, path, "transformed")
     assert {r.col_index: r.flight_month for r in served.collect()} == {"1": "", "2": None, "3": "2024-01"}
+
+
+def test_rows_of_a_slow_writer_count_after_a_new_base(spark, tmp_path, monkeypatch):
+    def rows(key, version):
+        return spark.createDataFrame([(key, version)], "key string, version int")
+    table = KeyedTable(f"{tmp_path}/table", ["key"], ["version"], compact_every=3)
+    publish = fs.publish
+
+    def meanwhile(spark, staged, final):
+        """While the first log waits to be published, others write enough for a new base."""
+        monkeypatch.setattr(fs, "publish", publish)
+        for i in range(1, 5):
+            table.merge_batch(rows("b", i), i)
+        return publish(spark, staged, final)
+    monkeypatch.setattr(fs, "publish", meanwhile)
+    table.merge_batch(rows("a", 1), 0)
+    assert any(d.startswith("base=") for d in fs.list_dirs(spark, table.path))
+    for _ in range(2):
+        assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 1), ("b", 4)]
+        table.compact(spark)
