@@ -49,11 +49,12 @@ def most_hits(hits: str, languages: list[str]) -> tuple[Column, Column]:
 
 
 def language_mismatches(df: DataFrame, text: str, language: str, stop_words: Mapping[str, frozenset[str]]) -> DataFrame:
-    """The rows of ``df`` whose ``text`` is not in the declared ``language``, with ``reason`` and ``likely_language``.
+    """The rows of ``df`` whose ``text`` is not in the declared ``language``, with ``reason``, ``likely_language`` and ``written_language``.
 
     The reason is ``script`` if more than half of the letters are of scripts foreign to the language. Texts in Latin letters are
-    told apart by their words: another language must have two stop words more than the declared one. The text is expected in lower
-    case. Null texts, and ``nan``, are in no language and never differ.
+    told apart by their words: another language must have two stop words more than the declared one, and the likely one has most.
+    ``written_language`` is the best guess in either case, and the declared language where there is none. The text is expected
+    in lower case. Null texts, and ``nan``, are in no language and never differ.
     """
     declared, latin = F.col(language), ~F.col(language).isin(*SCRIPTS)
     foreign = F.coalesce(*(F.when(declared == name, letters(text, scripts, other=True)) for name, scripts in SCRIPTS.items()), letters(text, LATIN, other=True))
@@ -62,5 +63,12 @@ def language_mismatches(df: DataFrame, text: str, language: str, stop_words: Map
     likely, most = most_hits("_hits", list(stop_words))
     own = F.coalesce(*(F.when(declared == name, F.col("_hits")[name]) for name in sorted(stop_words)), F.lit(0))
     reason = F.when(F.col("_foreign"), BY_SCRIPT).when(most - own >= CLEAR_LEAD, BY_WORDS)
+    def mostly(*scripts: str) -> Column:
+        return 2 * letters(text, scripts) > letters(text)
+
+    east_asian = F.when(letters(text, ("Hiragana", "Katakana")) == 0, "chinese").otherwise("japanese")
+    by_script = (F.when(mostly("Greek"), "greek").when(mostly("Arabic"), "arabic").when(mostly("Devanagari"), "indian")
+                 .when(mostly("Han", "Hiragana", "Katakana"), east_asian).when(mostly(*LATIN) & (most > 0), likely).otherwise(declared))
     return (hits.withColumn("reason", reason).where("reason IS NOT NULL")
-            .withColumn("likely_language", F.when(F.col("reason") == BY_WORDS, likely)).drop("_foreign", "_hits"))
+            .withColumn("likely_language", F.when(F.col("reason") == BY_WORDS, likely))
+            .withColumn("written_language", F.when(F.col("reason") == BY_WORDS, likely).otherwise(by_script)).drop("_foreign", "_hits"))

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.language import ENGLISH
+from contrail.functions.text import clean
 from contrail.functions.wire import encode_message, wire_columns
-from contrail.operators.corrections import RECORD, edited_reviews, missing_reviews, recovered_translations, relabelled
+from contrail.operators.corrections import RECORD, edited_reviews, missing_reviews, newest_where, recovered_translations, relabelled
 from contrail.operators.decode import decode
+from contrail.operators.language_id import language_mismatches
 from contrail.operators.stages import sentiment_reviews, transform_reviews
 from contrail.plans.common import glossary_backend, tables, topic
-from contrail.schemas import RAW_FIELDS, SCORED_FIELDS, TRANSFORMED_FIELDS
+from contrail.schemas import RAW_FIELDS, SCORED_FIELDS, TEXT, TRANSFORMED_FIELDS
 from contrail.session import run_dir, saved
 from contrail.sources.outbox import Outbox
 from contrail.sources.tables import Lexicon, LexiconTables, ReviewTables
@@ -95,3 +98,23 @@ def publish_edited_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Reviews of the export that were edited since they were published, published again."""
     t = tables(spark, base)
     return run_publish_edits(spark, continued(t, "review_messages", "reviews-raw", run_dir(spark, "edited")), t.table("review_export"))
+
+
+def run_import(spark: SparkSession, partner: FileTopic, scored: FileTopic, t: ReviewTables) -> DataFrame:
+    """Score the partner's reviews that the topic ``scored`` lacks, each once and in the language that it is written in, and publish them."""
+    known = decode(scored.read(spark), "scored", keep=()).where("col_index IS NOT NULL").select("col_index").distinct()
+    reviews = newest_where(decode(partner.read(spark), "raw", keep=RECORD), F.col("col_index").isNotNull()).join(known, "col_index", "left_anti")
+    texts = (reviews.where(F.col("language").isin(ENGLISH, *sorted(t.language_codes())))
+             .select("partition", "offset", "language", F.inline(F.array(F.struct(clean(TEXT).alias("text"))))))
+    written = language_mismatches(texts, "text", "language", t.stop_words()).select("partition", "offset", "written_language")
+    raw = (reviews.join(written, ["partition", "offset"], "left").withColumn("language", F.coalesce("written_language", "language"))
+           .select(*RAW_FIELDS))
+    found = saved(sentiment_reviews(transform_reviews(raw, glossary_backend(t), t.language_codes(), t.translation_memory()), t.lexicon()), "imported")
+    scored.write(scored_messages(found))
+    return found.select(*SCORED_FIELDS)
+
+
+def import_partner_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """The partner's reviews with wrongly declared languages corrected, translated, scored and published once each."""
+    t = tables(spark, base)
+    return run_import(spark, topic(t, "partner_messages"), continued(t, "scored_messages", "reviews-sentiment", run_dir(spark, "imported")), t)

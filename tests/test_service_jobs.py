@@ -148,35 +148,61 @@ def test_edited_reviews_are_published_again(spark, base, tmp_path):
 SCRIPT = {"greek": r"\p{Greek}", "arabic": r"\p{Arabic}", "indian": r"\p{Devanagari}", "chinese": r"\p{Han}", "japanese": r"\p{Han}\p{Hiragana}\p{Katakana}"}
 
 
-def test_language_mismatches(spark, base):
-    codes = lookups(base)[0]
+def mismatch(text, language, codes, stop):
+    """(reason, likely language, written language) of a cleaned text that is not in its declared language."""
+    if text in (None, "nan") or (language != "english" and language not in codes):
+        return None
+    letters = regex.findall(r"\p{L}", text)
+    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", text)
+    hits = {own: sum(w in stop[own] for w in words) for own in stop}
+    likely = min(hits, key=lambda own: (-hits[own], own))
+    if 2 * sum(not regex.match(f"[{SCRIPT.get(language, chr(92) + 'p{Latin}')}\\p{{Common}}]", c) for c in letters) > len(letters):
+        shares = {name: sum(bool(regex.match(f"[{kind}]", c)) for c in letters) for name, kind in {**SCRIPT, "latin": r"\p{Latin}"}.items()}
+        written = next((name for name in ("greek", "arabic", "indian", "japanese", "latin") if 2 * shares[name] > len(letters)), language)
+        if written == "japanese" and shares["chinese"] == shares["japanese"]:
+            written = "chinese"
+        return "script", None, (likely if hits[likely] else language) if written == "latin" else written
+    if language not in SCRIPT and hits[likely] >= hits.get(language, 0) + 2:
+        return "words", likely, likely
+    return None
+
+
+def stop_words(base):
     stop = defaultdict(set)
     for r in table(base, "stop_words"):
         stop[r["language"]].add(r["word"])
-    expected = {}
+    return stop
+
+
+def test_language_mismatches(spark, base):
+    codes, stop, expected = lookups(base)[0], stop_words(base), {}
     for name in ("review_messages", "partner_messages"):
         for r in decoded(base, name, RAW):
-            text, language = py_clean(r[TEXT]), r["language"]
-            if text in (None, "nan") or (language != "english" and language not in codes):
-                continue
-            letters = regex.findall(r"\p{L}", text)
-            foreign = [c for c in letters if not regex.match(f"[{SCRIPT.get(language, chr(92) + 'p{Latin}')}\\p{{Common}}]", c)]
-            found = None
-            if 2 * len(foreign) > len(letters):
-                found = ("script", None)
-            elif language not in SCRIPT:
-                words = regex.findall(r"[\p{L}\p{M}\p{N}]+", text)
-                hits = {own: sum(w in stop[own] for w in words) for own in stop}
-                likely = min(hits, key=lambda own: (-hits[own], own))
-                if hits[likely] >= hits.get(language, 0) + 2:
-                    found = ("words", likely)
-            if found:
-                expected[r["topic"], r["partition"], r["offset"]] = (language, *found)
+            if found := mismatch(py_clean(r[TEXT]), r["language"], codes, stop):
+                expected[r["topic"], r["partition"], r["offset"]] = (r["language"], *found[:2])
     got = translation.review_language_mismatch(spark, base).collect()
     assert {tuple(r[:3]): tuple(r[3:]) for r in got} == expected and len(got) == len(expected) > 0
     assert {reason for _, reason, _ in expected.values()} == {"script", "words"}
 
 
+def test_imported_partner_reviews(spark, base, tmp_path):
+    codes, glossary, memory = lookups(base)[:3]
+    known = {r["col_index"] for r in decoded(base, "scored_messages", SCORED)}
+    stop, expected = stop_words(base), {}
+    for r in newest(decoded(base, "partner_messages", RAW)):
+        if r["col_index"] not in known:
+            text = py_clean(r[TEXT])
+            found = mismatch(text, r["language"], codes, stop)
+            language = found[2] if found else r["language"]
+            translated = py_translate(language, text, codes, glossary, memory)
+            expected[r["col_index"]] = (r["airline"], language, text, translated, label(score_text(translated, *lexicon(base))[0]))
+    t = tables(spark, base)
+    scored = corrections.continued(t, "scored_messages", "scored", str(tmp_path))
+    got = corrections.run_import(spark, FileTopic(t.path("partner_messages")), scored, t).collect()
+    assert {r.col_index: (r.airline, r.language, r[TEXT], r.text_translated, r.sentiment_result) for r in got} == expected
+    assert len(got) == len(expected) > 0 and corrections.run_import(spark, FileTopic(t.path("partner_messages")), scored, t).count() == 0
+
+
 def test_aspects(spark, base):
     aspects = {"crew", "staff", "seat", "legroom", "food", "meal", "luggage", "boarding", "wifi", "flight"}
     expected = defaultdict(Counter)
