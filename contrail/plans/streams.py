@@ -17,7 +17,7 @@ from contrail.schemas import SCORED_FIELDS, TRANSFORMED_FIELDS, typed_schema
 from contrail.session import run_dir
 from contrail.sources.stores import DocumentStore, KeyedTable
 from contrail.sources.topics import FileTopic
-from contrail.streaming import corrected, jobs, latency
+from contrail.streaming import corrected, jobs, latency, search
 
 RAW_SERVING_VIEW = "raw_reviews_served"
 TRANSLATED_SERVING_VIEW = "translated_reviews_served"
@@ -177,3 +177,11 @@ def stream_corrected_sentiment_statistics(spark: SparkSession, base: str) -> Dat
     store = DocumentStore(f"{run}/partial", format="parquet")
     jobs.await_all(corrected.run_corrected_statistics(spark, topic(tables(spark, base), "scored_messages"), store, f"{run}/checkpoint"))
     return corrected.corrected_statistics(spark, store)
+
+
+def search_reviews(spark: SparkSession, base: str, query: str = "rude crew, dirty seat", limit: int = 20) -> DataFrame:
+    """The reviews most relevant to some words, best first, from a word index that the scored stream keeps."""
+    run = run_dir(spark, "search")
+    index = search.ReviewIndex(f"{run}/index")
+    jobs.await_all(search.run_index(spark, topic(tables(spark, base), "scored_messages"), index, f"{run}/checkpoint"))
+    return search.search_index(spark, index, query, limit)

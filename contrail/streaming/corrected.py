@@ -23,7 +23,6 @@ from contrail.streaming.jobs import DEFAULT_TRIGGER
 
 ORDER = ["micros", "partition", "offset"]
 COUNTED = "airline string, day date, label string, not_translated boolean, polarity double"
-RECORD = f"micros long, partition int, offset long, {COUNTED}"
 COUNTS = ("reviews", "negative", "neutral", "positive", "not_translated", "scored")
 # Scores are added up as decimals, which gives the same sum in any order.
 PARTIAL = f"airline string, day date, {', '.join(f'{c} long' for c in COUNTS)}, polarity decimal(38,18)"
@@ -31,16 +30,24 @@ PARTIAL = f"airline string, day date, {', '.join(f'{c} long' for c in COUNTS)},
 
 def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """What a review's new records change: the record that counted goes (-1), the newest one comes (1)."""
-    newest = pd.concat(list(batches)).sort_values(ORDER).iloc[[-1]]
-    columns = [c for c in newest.columns if c != "col_index"]
-    order = tuple(int(newest[c].iloc[0]) for c in ORDER)
+    columns, newest = [], None
+    for batch in batches:
+        columns = [c for c in batch.columns if c != "col_index"]
+        newest = max((*([newest] if newest else []), *batch[columns].itertuples(index=False, name=None)), key=lambda row: row[:len(ORDER)])
     old = state.getOption
-    if old is not None and tuple(old[:3]) >= order:
+    if old is not None and tuple(old[:len(ORDER)]) >= newest[:len(ORDER)]:
         return
-    row = newest[columns].astype(object).where(newest[columns].notna(), None)
-    state.update(tuple(row.iloc[0]))
-    rows = [(*row.iloc[0][3:], 1)] if old is None else [(*old[3:], -1), (*row.iloc[0][3:], 1)]
-    yield pd.DataFrame(rows, columns=[*columns[3:], "change"])
+    newest = tuple(None if pd.isna(value) else value for value in newest)
+    state.update(newest)
+    rows = [(*newest[len(ORDER):], 1)] if old is None else [(*old[len(ORDER):], -1), (*newest[len(ORDER):], 1)]
+    yield pd.DataFrame(rows, columns=[*columns[len(ORDER):], "change"], dtype=object)
+
+
+def record_changes(records: DataFrame, counted: str) -> DataFrame:
+    """A stream of records (``col_index``, the columns of ``ORDER``, then those of the schema ``counted``) as changes to the
+    newest record of each review: the columns of ``counted`` and ``change``, 1 for a row that comes and -1 for one that goes."""
+    return records.groupBy("col_index").applyInPandasWithState(
+        _changes, f"{counted}, change int", f"micros long, partition int, offset long, {counted}", "append", GroupStateTimeout.NoTimeout)
 
 
 def counted_changes(scored: DataFrame) -> DataFrame:
@@ -50,7 +57,7 @@ def counted_changes(scored: DataFrame) -> DataFrame:
                           F.to_date(flight_ts("flight_date")).alias("day"), F.col("sentiment_result").alias("label"),
                           F.coalesce(F.col("text_translated") == NOT_TRANSLATED, F.lit(False)).alias("not_translated"),
                           F.when(~F.isnan("polarity"), F.col("polarity")).alias("polarity"))
-    return rows.groupBy("col_index").applyInPandasWithState(_changes, f"{COUNTED}, change int", RECORD, "append", GroupStateTimeout.NoTimeout)
+    return record_changes(rows, COUNTED)
 
 
 def run_corrected_statistics(spark: SparkSession, scored, store: DocumentStore, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
