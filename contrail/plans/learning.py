@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from contrail.operators.learning import marking_phrases, predict_labels, sentiment_classifier, term_polarity
 from contrail.operators.quality import label_quality, majority_label
 from contrail.operators.scoring import score_and_label
+from contrail.operators.themes import with_themes
 from contrail.plans.common import scored_reviews, tables, usable_labels
 from contrail.schemas import LABELS, NEGATIVE, POSITIVE
 from contrail.session import run_dir
@@ -51,6 +52,12 @@ def complaint_phrases(spark: SparkSession, base: str) -> DataFrame:
     return marking_phrases(reviews, "text_translated", "negative").withColumnsRenamed({"in_marked": "negative_reviews", "in_others": "other_reviews"})
 
 
+def discover_complaint_themes(spark: SparkSession, base: str, themes: int = 8) -> DataFrame:
+    """Each negative review with the theme it is mostly about, as learned from the words of all negative reviews."""
+    negative = _labelled(spark, base).where(F.col("sentiment_result") == NEGATIVE)
+    return with_themes(negative.select("partition", "offset", "col_index", "airline", "text_translated"), "text_translated", themes)
+
+
 def _judged(spark: SparkSession, base: str) -> DataFrame:
     """Texts of labelled reviews with the label that most people chose; ties and reviews without votes are left out."""
     judged = tables(spark, base).table("labelled_reviews").where("text IS NOT NULL")
