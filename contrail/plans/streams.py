@@ -15,6 +15,7 @@ from contrail.operators.decode import decode
 from contrail.plans.common import glossary_backend, tables, topic
 from contrail.schemas import SCORED_FIELDS, TRANSFORMED_FIELDS, typed_schema
 from contrail.session import run_dir
+from contrail.sources.remembered import RememberingBackend
 from contrail.sources.stores import DocumentStore, KeyedTable
 from contrail.sources.topics import FileTopic
 from contrail.streaming import corrected, jobs, latency, search
@@ -37,7 +38,8 @@ def stream_transform_reviews(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     run = run_dir(spark, "transform")
     dst = FileTopic(f"{run}/topic", "reviews-translated")
-    q = jobs.run_transform(spark, topic(t, "review_messages"), dst, glossary_backend(t), t.language_codes(),
+    backend = RememberingBackend(glossary_backend(t), f"{run}/translations")
+    q = jobs.run_transform(spark, topic(t, "review_messages"), dst, backend, t.language_codes(),
                            t.translation_memory(), f"{run}/checkpoint")
     jobs.await_all(q)
     return decode(dst.read(spark), "transformed", keep=()).select(*TRANSFORMED_FIELDS)

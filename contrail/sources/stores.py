@@ -111,6 +111,13 @@ class KeyedTable:
         current = self._current(spark, schema)
         return None if current is None else self.newest(current)
 
+    def lookup(self, keys: DataFrame, schema) -> DataFrame:
+        """The rows whose keys are in ``keys``. Few keys are sent to the scan, so the table itself is not shuffled."""
+        current = self._current(keys.sparkSession, schema)
+        if current is None:
+            return keys.sparkSession.createDataFrame([], schema)
+        return self.newest(current.join(keys.select(*self.keys), self.keys, "left_semi"))
+
     def merge_batch(self, batch: DataFrame, batch_id: int) -> bool:
         spark = batch.sparkSession
         name = fs.batch_name(spark, batch_id)
