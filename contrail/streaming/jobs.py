@@ -21,12 +21,13 @@ from contrail.functions.wire import encode_message, wire_columns
 from contrail.operators.decode import decode
 from contrail.operators.filters import negatives
 from contrail.operators.stages import sentiment_reviews, transform_reviews
-from contrail.schemas import SCORED_FIELDS, TRANSFORMED_FIELDS
+from contrail.schemas import SCORED_FIELDS, TEXT, TRANSFORMED_FIELDS
 from contrail.sources.stores import DocumentStore, KeyedTable
 from contrail.sources.tables import Lexicon, LexiconTables
 from contrail.sources.topics import spread, value_text
 
 DEFAULT_TRIGGER = {"availableNow": True}
+FILES_PER_MONTH = 8
 
 
 def _for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
@@ -98,10 +99,14 @@ def run_store(spark: SparkSession, src, store: DocumentStore, checkpoint: str, o
 
 def run_serve(spark: SparkSession, src, stage: str, path: str, checkpoint: str,
               trigger: dict | None = None) -> StreamingQuery:
-    """A stage's topic -> Parquet table partitioned by flight_month, with flight_ts."""
+    """A stage's topic -> Parquet table partitioned by flight_month, with flight_ts.
+
+    Rows of a month meet in up to ``FILES_PER_MONTH`` tasks, so a batch adds that many files to a month at most, however
+    many tasks read the topic, and a month with very many rows is still written by several tasks."""
     decoded = decode(src.read_stream(spark), stage, keep=(), typed_scores=(stage == "scored"))
     served = decoded.withColumn("flight_ts", flight_ts("flight_date")).withColumn("flight_month", flight_month("flight_date"))
-    return (served.writeStream.format("parquet").outputMode("append").partitionBy("flight_month")
+    part = F.pmod(F.xxhash64("col_index", TEXT), F.lit(FILES_PER_MONTH))
+    return (served.repartition("flight_month", part).writeStream.format("parquet").outputMode("append").partitionBy("flight_month")
             .option("path", path).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)).start())
 

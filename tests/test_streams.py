@@ -93,6 +93,17 @@ def test_serving_table_is_partitioned_and_viewable(spark, base):
     assert "PartitionFilters: [isnotnull(flight_month" in plan
 
 
+def test_serving_table_has_few_files_a_month(spark, base, tmp_path):
+    records = topic(tables(spark, base), "scored_messages").read(spark)
+    records.repartition(40).write.parquet(f"{tmp_path}/topic")
+    jobs.await_all(jobs.run_serve(spark, FileTopic(f"{tmp_path}/topic"), "scored", f"{tmp_path}/table", f"{tmp_path}/checkpoint"))
+    served = streams.served_table(spark, f"{tmp_path}/table", "scored")
+    assert served.count() == records.count()
+    for month in os.listdir(tmp_path / "table"):
+        if month.startswith("flight_month="):
+            assert len([f for f in os.listdir(tmp_path / "table" / month) if f.endswith(".parquet")]) <= jobs.FILES_PER_MONTH
+
+
 def test_snapshot_replaces_and_single_file(spark, base):
     from contrail.plans import exports
     first = exports.export_scored_snapshot(spark, base).count()
