@@ -18,6 +18,7 @@ from contrail.session import run_dir, saved
 from contrail.sources.outbox import Outbox
 from contrail.sources.tables import Lexicon, LexiconTables, ReviewTables
 from contrail.sources.topics import FileTopic
+from contrail.streaming.search import ReviewIndex
 
 
 def continued(t: ReviewTables, source: str, name: str, run: str) -> FileTopic:
@@ -55,14 +56,24 @@ def retry_failed_translations(spark: SparkSession, base: str) -> DataFrame:
     return run_retry(spark, outbox, glossary_backend(t), t.language_codes(), t.translation_memory(), t.lexicon())
 
 
-def run_rescore(spark: SparkSession, scored: FileTopic, lex: Lexicon | LexiconTables) -> DataFrame:
-    """Publish a corrected record for every stored review whose label changes under ``lex``, and return the changes."""
+def run_rescore(spark: SparkSession, scored: FileTopic, lex: Lexicon | LexiconTables, only: DataFrame | None = None) -> DataFrame:
+    """Publish a corrected record for every stored review whose label changes under ``lex``, and return the changes.
+    With ``only``, a table of ``col_index``, other reviews are neither shuffled nor scored."""
     records = decode(scored.read(spark), "scored", keep=RECORD, typed_scores=True)
+    if only is not None:
+        records = records.join(only.select("col_index").distinct(), "col_index", "left_semi")
     found = saved(relabelled(records, lex), "rescored")
     scored.write(scored_messages(found))
     return found.select("col_index", "old_label", F.col("sentiment_result").alias("new_label"), "polarity", "subjectivity")
 
 
+def run_lexicon_change(spark: SparkSession, scored: FileTopic, index: ReviewIndex, before: Lexicon, after: Lexicon) -> DataFrame:
+    """Correct the labels that a change of the lexicon alters. The word index, which has to be up to date, names the reviews
+    that hold a changed word. If all labels followed ``before``, the result is that of scoring every review again."""
+    touched = index.entries_of(spark, before.changed_terms(after)).select(F.col("id").alias("col_index"))
+    return run_rescore(spark, scored, after, touched)
+
+
 def rescore_stored_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Reviews whose label differs from what the present lexicon says, corrected in the sentiment topic."""
     t = tables(spark, base)

@@ -78,6 +78,13 @@ class Lexicon:
                     intensifiers[r.term] = int(r.percent)
         return cls(terms, frozenset(negators), intensifiers)
 
+    def changed_terms(self, other: Lexicon) -> set[str]:
+        """Words that the two treat differently. A text without any of them has the same score under both."""
+        def meaning(lex: Lexicon, term: str) -> tuple:
+            return lex.terms.get(term), term in lex.negators, lex.intensifiers.get(term)
+        known = {*self.terms, *self.negators, *self.intensifiers, *other.terms, *other.negators, *other.intensifiers}
+        return {term for term in known if meaning(self, term) != meaning(other, term)}
+
 
 @dataclass(frozen=True)
 class LexiconTables:

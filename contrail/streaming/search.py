@@ -8,6 +8,7 @@ and skips the rest by the statistics of the Parquet files.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,11 @@ class ReviewIndex:
         for store in (self.reviews, self.entries, self.totals):
             fs.make_dir(spark, store.path)
 
+    def entries_of(self, spark: SparkSession, terms: Iterable[str]) -> DataFrame:
+        """The reviews that hold any of ``terms`` now: term, id, length of the review in words, times that it holds the term."""
+        return (self.entries.read(spark, ENTRY).where(F.col("term").isin(sorted(terms)))
+                .groupBy("term", "id", "length", "times").agg(F.sum("change").alias("n")).where("n > 0").drop("n"))
+
 
 def run_index(spark: SparkSession, scored, index: ReviewIndex, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Bring ``index`` up to date with the sentiment topic. The checkpoint remembers what is indexed, so a later run adds only
@@ -79,8 +85,7 @@ def search_index(spark: SparkSession, index: ReviewIndex, query: str, limit: int
     total = index.totals.read(spark, TOTAL).agg(F.sum("reviews"), F.sum("words")).first()
     if not terms or not total[0] or not total[1]:
         return nothing
-    entries = (index.entries.read(spark, ENTRY).where(" OR ".join(f"term = {lit.string(t)}" for t in terms))
-               .groupBy("term", "id", "length", "times").agg(F.sum("change").alias("n")).where("n > 0"))
+    entries = index.entries_of(spark, terms)
     holding = {r.term: r["count"] for r in entries.groupBy("term").count().collect()}
     if not holding:
         return nothing

@@ -55,5 +55,5 @@ def test_search_reads_only_entries_of_its_words(spark, small_base, tmp_path):
     index = search.ReviewIndex(str(tmp_path))
     index.create(spark)
     assert search.search_index(spark, index, "seat").collect() == []
-    entries = index.entries.read(spark, search.ENTRY).where("term = 'seat' OR term = 'crew'")
-    assert "PushedFilters: [Or(EqualTo(term,seat),EqualTo(term,crew))]" in entries._jdf.queryExecution().executedPlan().toString()
+    entries = index.entries_of(spark, {"seat", "crew"})
+    assert "In(term, [crew,seat])" in entries._jdf.queryExecution().executedPlan().toString()

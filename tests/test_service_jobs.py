@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 import regex
@@ -18,7 +19,7 @@ from contrail.plans.common import glossary_backend, tables
 from contrail.schemas import LABELS, SCORED_FIELDS, TRANSFORMED_FIELDS
 from contrail.sources.outbox import Outbox
 from contrail.sources.topics import FileTopic
-from contrail.streaming import jobs, latency
+from contrail.streaming import jobs, latency, search
 
 SCORED = list(SCORED_FIELDS)
 TEXT = "customer_review_original_language"
@@ -103,6 +104,24 @@ def test_rescored_reviews(spark, base, tmp_path):
     assert corrections.run_rescore(spark, topic, t.lexicon()).count() == 0
 
 
+def test_lexicon_change_rescores_reviews_with_changed_words(spark, tmp_path):
+    t = tables(spark, base_path("sf0.01"))
+    before = t.lexicon()
+    topic = {name: corrections.continued(t, "scored_messages", "scored", f"{tmp_path}/{name}") for name in ("full", "touched")}
+    for one in topic.values():  # all labels follow the old lexicon
+        corrections.run_rescore(spark, one, before)
+    index = search.ReviewIndex(f"{tmp_path}/index")
+    jobs.await_all(search.run_index(spark, topic["touched"], index, f"{tmp_path}/checkpoint"))
+    intensifier = min(before.intensifiers)
+    after = replace(before, terms={**before.terms, "dirty": (900, 500), "wifi": (-700, 500)} | {"rude": (-1, 0)},
+                    intensifiers={k: v for k, v in before.intensifiers.items() if k != intensifier})
+    assert before.changed_terms(after) == {"dirty", "wifi", "rude", intensifier} and before.changed_terms(before) == set()
+    expected = {tuple(r) for r in corrections.run_rescore(spark, topic["full"], after).collect()}
+    got = corrections.run_lexicon_change(spark, topic["touched"], index, before, after).collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected) > 0
+    assert corrections.run_lexicon_change(spark, topic["touched"], index, before, after).count() == 0
+
+
 def published_and_exported(base):
     """The contents that the raw topic holds under each number, and the different rows of the export that have a number."""
     def cells(r):
