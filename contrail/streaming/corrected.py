@@ -30,17 +30,20 @@ PARTIAL = f"airline string, day date, {', '.join(f'{c} long' for c in COUNTS)},
 
 def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """What a review's new records change: the record that counted goes (-1), the newest one comes (1)."""
-    columns, newest = [], None
+    # Plain lists: a group holds a row or two, for which most pandas operations take longer than the work itself.
+    columns, newest, ids = [], None, len(ORDER)
     for batch in batches:
         columns = [c for c in batch.columns if c != "col_index"]
-        newest = max((*([newest] if newest else []), *batch[columns].itertuples(index=False, name=None)), key=lambda row: row[:len(ORDER)])
+        for row in zip(*(batch[c].tolist() for c in columns), strict=True):
+            if newest is None or row[:ids] > newest[:ids]:
+                newest = row
     old = state.getOption
-    if old is not None and tuple(old[:len(ORDER)]) >= newest[:len(ORDER)]:
+    if old is not None and tuple(old[:ids]) >= newest[:ids]:
         return
     newest = tuple(None if pd.isna(value) else value for value in newest)
     state.update(newest)
-    rows = [(*newest[len(ORDER):], 1)] if old is None else [(*old[len(ORDER):], -1), (*newest[len(ORDER):], 1)]
-    yield pd.DataFrame(rows, columns=[*columns[len(ORDER):], "change"], dtype=object)
+    rows = [(*newest[ids:], 1)] if old is None else [(*old[ids:], -1), (*newest[ids:], 1)]
+    yield pd.DataFrame(dict(zip([*columns[ids:], "change"], map(list, zip(*rows, strict=True)), strict=True)), dtype=object)
 
 
 def record_changes(records: DataFrame, counted: str) -> DataFrame:
