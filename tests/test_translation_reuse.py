@@ -11,7 +11,7 @@ from test_raw_queries import RAW, base_path, bases, lookups, py_clean, py_decode
 from test_service_jobs import SCORED, TEXT, decoded, newest
 
 from contrail.operators.phrases import phrase_table, translate_phrases
-from contrail.operators.similar import common_in_order, most_similar
+from contrail.operators.similar import common_in_order, likely_pairs, most_similar
 from contrail.plans import streams, translation
 from contrail.sources.stores import DocumentStore
 from contrail.sources.topics import FileTopic
@@ -94,6 +94,14 @@ def test_similar_texts_match_a_comparison_of_all_pairs(spark):
     assert {(r.language, r.text): (-r.similarity, r.past_text, r.translation) for r in got} == expected and len(expected) > 40
 
 
+def test_texts_of_few_different_words_make_few_pairs(spark):
+    pick = random.Random(11)
+    past = [(i, "d", pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randint(12, 30))) for i in range(1500)]
+    new = [(i, "d", [*words[:5], "new", *words[6:]]) for i, _, words in past]
+    pairs = likely_pairs(*(spark.createDataFrame(rows, "id long, language string, words array<string>") for rows in (new, past))).collect()
+    assert {(i, i) for i in range(1500)} <= {tuple(r) for r in pairs} and len(pairs) < 2000
+
+
 def test_common_subsequence():
     pick = random.Random(10)
     for _ in range(300):
