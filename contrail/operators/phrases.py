@@ -53,9 +53,15 @@ def _values(codes: pa.Array) -> list[np.ndarray]:
 
 def _places(codes: pa.Array) -> pa.Array:
     """Every (``at``, ``size``, ``key``) of each list of token hashes."""
-    place = pa.struct([("at", pa.int32()), ("size", pa.int32()), ("key", pa.int64())])
-    return pa.array([[{"at": at, "size": size, "key": key} for size, keys in _keys(own) for at, key in enumerate(keys.view(np.int64).tolist())]
-                     for own in _values(codes)], pa.list_(place))
+    found = [_keys(own) for own in _values(codes)]
+    runs = [(size, keys.view(np.int64)) for own in found for size, keys in own]
+    lengths = np.array([len(keys) for _, keys in runs], np.int64)
+    at = np.arange(lengths.sum(), dtype=np.int32) - np.repeat(np.cumsum(lengths) - lengths, lengths).astype(np.int32)
+    size = np.repeat(np.array([size for size, _ in runs], np.int32), lengths)
+    key = np.concatenate([np.zeros(0, np.int64), *(keys for _, keys in runs)])
+    ends = np.cumsum([0, *(sum(len(keys) for _, keys in own) for own in found)])
+    places = pa.StructArray.from_arrays([pa.array(at), pa.array(size), pa.array(key)], ["at", "size", "key"])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), places)
 
 
 def _heads(codes: pa.Array) -> pa.Array:

@@ -1,16 +1,18 @@
 """Phrase translation, similar translations and corrected statistics, against plain Python."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
 from test_raw_queries import RAW, base_path, bases, lookups, py_clean, py_decode, py_flight_ts, records
 from test_service_jobs import SCORED, TEXT, decoded, newest
 
-from contrail.operators.phrases import phrase_table, translate_phrases
+from contrail.operators.phrases import _places, phrase_table, translate_phrases
 from contrail.operators.similar import common_in_order, likely_pairs, most_similar
 from contrail.plans import streams, translation
 from contrail.sources.stores import DocumentStore
@@ -69,6 +71,20 @@ def test_phrases_of_all_lengths(spark):
     assert ("chinese", "航班很很棒", "flight very great") in [tuple(r) for r in got]
 
 
+def test_places_of_many_tokens_take_little_memory():
+    codes = pa.array([list(range(i, i + 40)) for i in range(500)] + [None, []], pa.list_(pa.int64()))
+    tracemalloc.start()
+    try:
+        places = _places(codes)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    count = len(places.flatten())
+    assert count > 250_000 and peak < 60 * count and places[-2:].to_pylist() == [[], []]
+    own = places[7].as_py()
+    assert [p["at"] for p in own if p["size"] == 16] == list(range(25)) and own[1] == {"at": 1, "size": 1, "key": 8}
+
+
 def test_similar_texts_match_a_comparison_of_all_pairs(spark):
     pick = random.Random(9)
     vocabulary = [f"w{i}" for i in range(30)]
