@@ -7,6 +7,7 @@ partial results per airline and day; adding them up gives the statistics.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,6 +23,8 @@ from contrail.sources.stores import DocumentStore
 from contrail.streaming.jobs import DEFAULT_TRIGGER
 
 ORDER = ["micros", "partition", "offset"]
+# Groups in which reviews are remembered, for topics of some ten million reviews.
+GROUPS = 1 << 14
 COUNTED = "airline string, day date, label string, not_translated boolean, polarity double"
 COUNTS = ("reviews", "negative", "neutral", "positive", "not_translated", "scored")
 # Scores are added up as decimals, which gives the same sum in any order.
@@ -29,28 +32,37 @@ PARTIAL = f"airline string, day date, {', '.join(f'{c} long' for c in COUNTS)},
 
 
 def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a review's new records change: the record that counted goes (-1), the newest one comes (1)."""
-    # Plain lists: a group holds a row or two, for which most pandas operations take longer than the work itself.
-    columns, newest, ids = [], None, len(ORDER)
+    """What the new records of a group of reviews change: the record that counted goes (-1), the newest one comes (1)."""
+    # Plain lists: most reviews have a record or two, for which pandas operations take longer than the work itself.
+    columns, newest, ids = [], {}, len(ORDER)
     for batch in batches:
-        columns = [c for c in batch.columns if c != "col_index"]
-        for row in zip(*(batch[c].tolist() for c in columns), strict=True):
-            if newest is None or row[:ids] > newest[:ids]:
-                newest = row
-    old = state.getOption
-    if old is not None and tuple(old[:ids]) >= newest[:ids]:
-        return
-    newest = tuple(None if pd.isna(value) else value for value in newest)
-    state.update(newest)
-    rows = [(*newest[ids:], 1)] if old is None else [(*old[ids:], -1), (*newest[ids:], 1)]
-    yield pd.DataFrame(dict(zip([*columns[ids:], "change"], map(list, zip(*rows, strict=True)), strict=True)), dtype=object)
-
-
-def record_changes(records: DataFrame, counted: str) -> DataFrame:
+        columns = [c for c in batch.columns if c not in ("col_index", "_group")]
+        for review, row in zip(batch["col_index"].tolist(), zip(*(batch[c].tolist() for c in columns), strict=True), strict=True):
+            if review not in newest or row[:ids] > newest[review][:ids]:
+                newest[review] = row
+    counting = pickle.loads(state.get[0]) if state.exists else {}
+    rows = []
+    for review, row in newest.items():
+        old = counting.get(review)
+        if old is not None and old[:ids] >= row[:ids]:
+            continue
+        counting[review] = row = tuple(None if value != value else value for value in row)
+        rows += [(*row[ids:], 1)] if old is None else [(*old[ids:], -1), (*row[ids:], 1)]
+    if rows:
+        state.update((pickle.dumps(counting),))
+        yield pd.DataFrame(dict(zip([*columns[ids:], "change"], map(list, zip(*rows, strict=True)), strict=True)), dtype=object)
+
+
+def record_changes(records: DataFrame, counted: str, groups: int = GROUPS) -> DataFrame:
     """A stream of records (``col_index``, the columns of ``ORDER``, then those of the schema ``counted``) as changes to the
-    newest record of each review: the columns of ``counted`` and ``change``, 1 for a row that comes and -1 for one that goes."""
-    return records.groupBy("col_index").applyInPandasWithState(
-        _changes, f"{counted}, change int", f"micros long, partition int, offset long, {counted}", "append", GroupStateTimeout.NoTimeout)
+    newest record of each review: the columns of ``counted`` and ``change``, 1 for a row that comes and -1 for one that goes.
+
+    Reviews are remembered in ``groups``, since each call of the stateful function costs as much as hundreds of reviews. A batch
+    reads and writes the groups of its reviews, so there should be a group for every few hundred reviews of the topic. The
+    number can't change while a checkpoint is in use.
+    """
+    return records.withColumn("_group", F.pmod(F.xxhash64("col_index"), F.lit(groups))).groupBy("_group").applyInPandasWithState(
+        _changes, f"{counted}, change int", "reviews binary", "append", GroupStateTimeout.NoTimeout)
 
 
 def counted_changes(scored: DataFrame) -> DataFrame:

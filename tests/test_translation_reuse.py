@@ -5,6 +5,7 @@ import tracemalloc
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 import regex
@@ -169,3 +170,23 @@ def test_statistics_do_not_depend_on_the_order_of_batches(spark, base, tmp_path)
         if part != 0:
             jobs.await_all(corrected.run_corrected_statistics(spark, topic, store, f"{tmp_path}/checkpoint"))
     same_statistics(corrected.corrected_statistics(spark, store).collect(), expected_statistics(base))
+
+
+class Remembered:
+    """State of a group, as the stateful function sees it."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_changes_of_many_reviews_in_one_call():
+    def changes(*records):
+        frame = pd.DataFrame(records, columns=["col_index", *corrected.ORDER, "label"])
+        return [tuple(r) for out in corrected._changes((0,), iter([frame]), state) for r in out.itertuples(index=False)]
+
+    state = Remembered()
+    assert changes(("a", 1, 0, 0, "x"), ("b", 5, 0, 1, None), ("a", 2, 0, 2, "y")) == [("y", 1), (None, 1)]
+    assert changes(("a", 1, 0, 3, "late"), ("b", 6, 0, 4, "z"), ("c", 1, 0, 5, "w")) == [(None, -1), ("z", 1), ("w", 1)]
+    assert changes(("b", 6, 0, 4, "z")) == []
