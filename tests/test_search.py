@@ -12,6 +12,7 @@ from test_service_jobs import SCORED, decoded, newest
 from contrail.plans import streams
 from contrail.sources.topics import FileTopic
 from contrail.streaming import jobs, search
+from contrail.streaming.corrected import record_changes
 
 WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+(?:'\p{L}+)?")
 
@@ -51,6 +52,18 @@ def test_index_is_kept_and_extended(spark, base, tmp_path):
         assert search.search_index(spark, index, query).collect() == []
 
 
+def test_reviews_that_are_remembered_together(spark, tmp_path):
+    schema = "col_index string, micros long, partition int, offset long, id string, airline string, text string"
+    for day in range(2):
+        rows = [(str(i), day, 0, i, str(i), None, f"{day} {i}") for i in range(day * 20, 50)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/records")
+    records = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/records")
+    jobs.await_all(record_changes(records, search.REVIEW, groups=3).writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/checkpoint")
+                   .trigger(availableNow=True).start(f"{tmp_path}/changes"))
+    left = spark.read.parquet(f"{tmp_path}/changes").groupBy("id", "text").agg(F.sum("change").alias("n")).where("n != 0").collect()
+    assert {tuple(r) for r in left} == {(str(i), f"{int(i >= 20)} {i}", 1) for i in range(50)}
+
+
 def test_search_reads_only_entries_of_its_words(spark, small_base, tmp_path):
     index = search.ReviewIndex(str(tmp_path))
     index.create(spark)
