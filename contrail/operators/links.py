@@ -168,9 +168,23 @@ def with_shingles(df: DataFrame, text_col: str, shingle: int = 3, out_col: str =
 
 def band_keys(shingles: str, bands: int, rows: int) -> Column:
     """One key per band of ``rows`` MinHash values; texts sharing any key are candidates (the usual LSH
-    amplification)."""
-    value = f"array_min(transform({lit.ident(shingles)}, _h -> xxhash64(_h, _b, _r)))"
-    return F.expr(f"transform(sequence(1, {bands}), _b -> xxhash64(_b, transform(sequence(1, {rows}), _r -> {value})))")
+    amplification). Shingles are hashes already, so multiplying them by an odd number gives each value its own order."""
+    factors = np.multiply.accumulate(np.full(bands * rows, 0x9E3779B97F4A7C15, np.uint64)).reshape(bands, rows)
+
+    def keys(sets: pa.Array) -> pa.Array:
+        held = pc.fill_null(pc.greater(pc.list_value_length(sets), 0), False).to_numpy(zero_copy_only=False)
+        filled = sets.filter(pa.array(held))
+        values = filled.flatten().to_numpy().view(np.uint64)
+        starts = filled.offsets.to_numpy()[:-1] - filled.offsets[0].as_py()
+        found = np.zeros((len(filled), bands), np.uint64)
+        for band, own in enumerate(factors if len(filled) else ()):
+            found[:, band] = band
+            for factor in own:
+                found[:, band] = (found[:, band] ^ found[:, band] >> np.uint64(32)) * factors[0, 0] + np.minimum.reduceat(values * factor, starts)
+        listed = pa.ListArray.from_arrays(pa.array(np.arange(len(filled) + 1, dtype=np.int32) * bands), pa.array(found.ravel().view(np.int64)))
+        return listed.take(pa.array(np.cumsum(held) - 1, mask=~held))
+
+    return F.arrow_udf(keys, "array<long>")(shingles)
 
 
 def near_duplicate_groups(df: DataFrame, text_col: str, node: Column, bands: int = 16, rows: int = 4,

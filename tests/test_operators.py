@@ -125,6 +125,23 @@ def test_near_duplicate_groups(spark):
     assert out == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}
 
 
+def test_band_keys_meet_as_often_as_expected(spark):
+    from contrail.operators.links import band_keys
+    pick = random.Random(3)
+    pairs = []
+    for i in range(600):
+        sets = [pick.getrandbits(64) - (1 << 63) for _ in range(36)]
+        pairs.append((i, sets[:32], sets[4:]))  # 28 of 36 values in common
+    rows = spark.createDataFrame(pairs, "id int, one array<long>, other array<long>").unionAll(spark.sql("SELECT -1, CAST(NULL AS ARRAY<LONG>), array(1L)"))
+    keyed = rows.select("id", band_keys("one", 8, 4).alias("one"), band_keys("other", 8, 4).alias("other"))
+    assert "array_min" not in keyed._jdf.queryExecution().optimizedPlan().toString()
+    keys = {r.id: (r.one, r.other) for r in keyed.collect()}
+    one, other = keys.pop(-1)
+    assert one is None and len(set(other)) == 8
+    met = sum(a == b for own in keys.values() for a, b in zip(*own, strict=True)) / (8 * 600)
+    assert abs(met - (28 / 36) ** 4) < 0.04
+
+
 def test_near_duplicates_need_similar_texts(spark):
     from contrail.operators.links import near_duplicate_groups
     # Made-up texts: a chain of word windows where only neighbours overlap a little, and copies of a two-word text.
