@@ -85,3 +85,10 @@ def test_kafka_options():
     r, w = topic.read_options(), topic.write_options()
     assert r["subscribe"] == "reviews-raw" and r["startingOffsets"] == "earliest" and r["failOnDataLoss"] == "false"
     assert w["topic"] == "reviews-raw" and w["kafka.acks"] == "all" and w["kafka.bootstrap.servers"] == "broker:9092"
+
+
+def test_decoding_parses_each_message_once(spark):
+    records = spark.createDataFrame([(0, 0, b'{"col_index": 1}'), (0, 1, b"{} {}"), (0, 2, None)], "partition int, offset long, value binary")
+    rows = decode(records)
+    assert [r.col_index for r in rows.orderBy("offset").collect()] == ["1", None, None]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
